@@ -1,55 +1,8 @@
--- Conversion attribution fact table, written as one OR join over the bridge
--- so that it checks the tiered single-key joins of the Spark plan independently.
-WITH conversions AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY id
-            ORDER BY created_at DESC NULLS LAST, click_id ASC NULLS LAST,
-                     affiliate_session_id ASC NULLS LAST, firm_id ASC NULLS LAST,
-                     status ASC NULLS LAST, order_price ASC NULLS LAST,
-                     referral_bonus ASC NULLS LAST, coupon_used ASC NULLS LAST,
-                     trading_platform ASC NULLS LAST, first_order ASC NULLS LAST,
-                     user_id ASC NULLS LAST, account_size ASC NULLS LAST) AS rn
-        FROM checkouts) WHERE rn = 1
-),
-bridge AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY affiliate_click_id, posthog_session_id
-            ORDER BY event_at DESC, event_id DESC) AS rn
-        FROM touches
-        WHERE affiliate_click_id IS NOT NULL OR affiliate_session_id IS NOT NULL
-           OR posthog_distinct_id IS NOT NULL) WHERE rn = 1
-),
-candidates AS (
-    SELECT c.id, b.event_id, b.event_at, b.posthog_session_id,
-           CASE WHEN b.affiliate_click_id = c.click_id THEN 1 ELSE 2 END AS tier
-    FROM conversions c
-    JOIN bridge b
-      ON b.affiliate_click_id = c.click_id
-      OR b.affiliate_session_id = c.affiliate_session_id
-),
-winners AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY id ORDER BY tier, event_at DESC, event_id DESC) AS rn
-        FROM candidates) WHERE rn = 1
-),
-sessions AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY session_id
-            ORDER BY events_in_session DESC NULLS LAST, session_start_at DESC NULLS LAST,
-                     distinct_id DESC NULLS LAST, channel DESC NULLS LAST,
-                     gclid DESC NULLS LAST, fbclid DESC NULLS LAST,
-                     utm_source DESC NULLS LAST, utm_medium DESC NULLS LAST,
-                     utm_campaign DESC NULLS LAST, utm_content DESC NULLS LAST) AS rn
-        FROM (
-            SELECT *, CASE WHEN gclid IS NOT NULL THEN 'google'
-                           WHEN fbclid IS NOT NULL THEN 'meta'
-                           ELSE lower(utm_source) END AS channel
-            FROM web_sessions)) WHERE rn = 1
-)
+-- Conversion attribution fact table.  The winners come from one OR join over the
+-- bridge, which checks the tiered single-key joins of the Spark plan independently.
+WITH conversions AS (@include(latest_conversions)),
+winners AS (@include(order_winners)),
+sessions AS (@include(session_lookup))
 SELECT
     c.id AS tracknow_order_id,
     c.created_at AS conversion_at,
