@@ -355,3 +355,24 @@ def duplicate_invoice_versions(raw_invoices: DataFrame) -> DataFrame:
             "statuses",
         )
     )
+
+
+def reconcile_dates(
+    daily: DataFrame,
+    staged_invoices: DataFrame,
+    first: str | _dt.date,
+    last: str | _dt.date,
+) -> DataFrame:
+    """Reconciliation rows dated ``first`` to ``last`` inclusive.
+
+    Because the two sides are joined on equal dates, cutting both inputs to the
+    range first gives exactly the in-range rows of the full reconciliation, and
+    the date filters reach both Parquet scans.
+    """
+    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+    return reconciliation_facts(
+        reconcile_commission(
+            daily.filter(F.col("commission_date").between(lo, hi)),
+            staged_invoices.filter(F.col("invoice_date").between(lo, hi)),
+        )
+    )

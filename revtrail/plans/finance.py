@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtrail.operators import anomalies as anom
 from revtrail.operators import finance_reports as freports
@@ -185,3 +186,48 @@ def firm_scorecard(spark: SparkSession, root: str) -> DataFrame:
         _invoices(spark, root),
         anom.all_anomalies(daily),
     )
+
+
+#: Date range of the default reconciliation refresh.
+REFRESH_FIRST = "2026-05-01"
+REFRESH_LAST = "2026-05-31"
+
+
+def store_reconciliation(facts: DataFrame, path: str) -> None:
+    """Write reconciliation facts as a table partitioned by ``commission_date``."""
+    facts.write.mode("overwrite").partitionBy("commission_date").parquet(path)
+
+
+def refresh_stored_reconciliation(
+    spark: SparkSession, root: str, path: str, first: str, last: str
+) -> DataFrame:
+    """Recompute the stored reconciliation for ``first``..``last`` and replace those dates.
+
+    Only the date partitions in the range are rewritten (dynamic partition
+    overwrite); other dates and the NULL-date partition stay as stored.  A
+    rerun rewrites the same partitions with the same rows.
+    """
+    fresh = recon.reconcile_dates(_daily(spark, root), _invoices(spark, root), first, last)
+    (
+        fresh.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("commission_date")
+        .parquet(path)
+    )
+    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("commission_date").between(lo, hi)).select(
+        *recon.RECONCILIATION_COLUMNS
+    )
+
+
+def refresh_reconciliation_dates(
+    spark: SparkSession, root: str, first: str = REFRESH_FIRST, last: str = REFRESH_LAST
+) -> DataFrame:
+    """Build the stored reconciliation, then refresh the dates of the range.
+
+    Returns the stored rows of the range after the refresh.
+    """
+    path = output_path(spark, "reconciliation_store", None)
+    store_reconciliation(reconciliation_from(spark, root), path)
+    return refresh_stored_reconciliation(spark, root, path, first, last)

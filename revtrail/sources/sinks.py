@@ -48,6 +48,12 @@ def workspace(spark: SparkSession) -> str:
     raise RuntimeError(f"set {_WORKSPACE_KEY} to a folder shared by the cluster")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` writes to the session's shared workspace."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(posixpath.join(workspace(spark), "rdd-checkpoints"))
+
+
 def new_version_id() -> str:
     """Sortable, unique version name: UTC microseconds, then a random suffix."""
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"

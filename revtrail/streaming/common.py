@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revtrail.functions.ordering import pick_one
-from revtrail.sources.sinks import path_exists, workspace
+from revtrail.sources.sinks import ensure_checkpoint_dir, path_exists
 
 BUCKET = "_bucket"
 
@@ -174,12 +174,6 @@ def partition_filter(values: list) -> Column:
     return cond
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure RDD checkpoints go to the session's shared workspace."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(posixpath.join(workspace(spark), "rdd-checkpoints"))
-
-
 def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     """Start a stream that processes everything available now, then stops.
 
