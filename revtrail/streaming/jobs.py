@@ -69,7 +69,9 @@ def _bridge_rows(touches: DataFrame) -> DataFrame:
     return attr.identity_bridge(staging.stage_touches(touches))
 
 
-def identity_bridge_stream(spark: SparkSession, touches_path: str, base: str) -> DataFrame:
+def identity_bridge_stream(
+    spark: SparkSession, touches_path: str, base: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Maintain the identity bridge from a stream of touches; return the table.
 
     A late touch newer than the kept row of its key replaces it; an older one
@@ -80,7 +82,7 @@ def identity_bridge_stream(spark: SparkSession, touches_path: str, base: str) ->
     def apply(batch: DataFrame, _batch_id: int) -> None:
         table.upsert(_bridge_rows(batch))
 
-    writer = stream_source(spark, touches_path, TOUCHES).writeStream.foreachBatch(apply)
+    writer = stream_source(spark, touches_path, TOUCHES, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_bridge"))
     return table.read(spark)
 
@@ -124,14 +126,16 @@ def apply_conversion_updates(table: KeyedTable, raw_rows: DataFrame) -> list:
     return table.upsert(staging.stage_checkouts(raw_rows))
 
 
-def conversion_updates_stream(spark: SparkSession, checkouts_path: str, base: str) -> DataFrame:
+def conversion_updates_stream(
+    spark: SparkSession, checkouts_path: str, base: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Apply a stream of order versions to the canonical conversions table."""
     table = conversions_table(base)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         apply_conversion_updates(table, batch)
 
-    writer = stream_source(spark, checkouts_path, CHECKOUTS).writeStream.foreachBatch(apply)
+    writer = stream_source(spark, checkouts_path, CHECKOUTS, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_conversions"))
     return table.read(spark)
 
@@ -195,14 +199,16 @@ def _typed_invoices(raw: DataFrame) -> DataFrame:
     )
 
 
-def invoice_upsert_stream(spark: SparkSession, invoices_path: str, base: str) -> DataFrame:
+def invoice_upsert_stream(
+    spark: SparkSession, invoices_path: str, base: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Merge a stream of landed invoice versions into the current-invoice table."""
     table = current_invoices_table(base)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         table.upsert(_typed_invoices(batch))
 
-    writer = stream_source(spark, invoices_path, INVOICES).writeStream.foreachBatch(apply)
+    writer = stream_source(spark, invoices_path, INVOICES, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_invoices"))
     return table.read(spark).select(*[f.name for f in CURRENT_INVOICE_SCHEMA.fields[:7]])
 
@@ -237,7 +243,9 @@ def _hour_of(ts: str) -> F.Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
-def touch_counts_stream(spark: SparkSession, touches_path: str, base: str) -> DataFrame:
+def touch_counts_stream(
+    spark: SparkSession, touches_path: str, base: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Hourly events and visitors per event type from a stream of touches.
 
     Events are first deduplicated by ``event_id`` in an event log partitioned
@@ -275,7 +283,7 @@ def touch_counts_stream(spark: SparkSession, touches_path: str, base: str) -> Da
         )
         replace_partitions(counts, counts_path, [BUCKET])
 
-    writer = stream_source(spark, touches_path, TOUCHES).writeStream.foreachBatch(apply)
+    writer = stream_source(spark, touches_path, TOUCHES, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_counts"))
     return read_table(spark, counts_path, _HOURLY_SCHEMA).drop(BUCKET)
 
@@ -295,7 +303,11 @@ def _landed_schema(schema: T.StructType, date_type: T.DataType) -> T.StructType:
 
 
 def reconciliation_stream(
-    spark: SparkSession, ledger_path: str, invoices_path: str, base: str
+    spark: SparkSession,
+    ledger_path: str,
+    invoices_path: str,
+    base: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the reconciliation current as ledger rows and invoice versions arrive.
 
@@ -311,11 +323,11 @@ def reconciliation_stream(
     ledger_schema = _landed_schema(LEDGER, T.DateType())
     invoice_schema = _landed_schema(INVOICES, T.DateType())
 
-    ledger_stream = stream_source(spark, ledger_path, LEDGER).select(
+    ledger_stream = stream_source(spark, ledger_path, LEDGER, files_per_batch).select(
         F.struct(*LEDGER.fieldNames()).alias("ledger"),
         F.lit(None).cast(INVOICES).alias("invoice"),
     )
-    invoice_stream = stream_source(spark, invoices_path, INVOICES).select(
+    invoice_stream = stream_source(spark, invoices_path, INVOICES, files_per_batch).select(
         F.lit(None).cast(LEDGER).alias("ledger"),
         F.struct(*INVOICES.fieldNames()).alias("invoice"),
     )
@@ -398,7 +410,11 @@ ANOMALY_SCHEMA = T.StructType(
 
 
 def anomaly_alert_stream(
-    spark: SparkSession, ledger_path: str, base: str, buckets: int = 64
+    spark: SparkSession,
+    ledger_path: str,
+    base: str,
+    buckets: int = 64,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flag anomalies as ledger rows arrive, revising a firm's flags on late rows.
 
@@ -441,7 +457,7 @@ def anomaly_alert_stream(
             [BUCKET],
         )
 
-    writer = stream_source(spark, ledger_path, LEDGER).writeStream.foreachBatch(apply)
+    writer = stream_source(spark, ledger_path, LEDGER, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_anomalies"))
     return (
         read_table(spark, scored_path, scored_schema)
@@ -491,6 +507,7 @@ def conversion_attribution_stream(
     sessions: DataFrame,
     firms: DataFrame,
     base: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the conversion attribution facts current as orders and touches arrive.
 
@@ -506,11 +523,11 @@ def conversion_attribution_stream(
     facts = KeyedTable(posixpath.join(base, "facts"), FACT_SCHEMA, ["tracknow_order_id"])
     session_attrs = staging.session_attributes(staging.stage_sessions(sessions))
 
-    order_stream = stream_source(spark, checkouts_path, CHECKOUTS).select(
+    order_stream = stream_source(spark, checkouts_path, CHECKOUTS, files_per_batch).select(
         F.struct(*CHECKOUTS.fieldNames()).alias("order"),
         F.lit(None).cast(TOUCHES).alias("touch"),
     )
-    touch_stream = stream_source(spark, touches_path, TOUCHES).select(
+    touch_stream = stream_source(spark, touches_path, TOUCHES, files_per_batch).select(
         F.lit(None).cast(CHECKOUTS).alias("order"),
         F.struct(*TOUCHES.fieldNames()).alias("touch"),
     )
