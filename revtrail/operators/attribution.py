@@ -23,7 +23,7 @@ orders - spread over all tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.functions.ordering import pick_one
@@ -167,22 +167,139 @@ def identity_bridge(
     )
 
 
-def _hit(tier: int, label: str) -> Column:
-    return F.struct(
-        F.lit(tier).alias("tier"),
-        F.lit(label).alias("method"),
-        F.col("event_id"),
-        F.col("event_at"),
-        F.col("posthog_session_id"),
+#: Match tiers: (tier, label, order column, bridge column), strongest first.
+_TIERS = [
+    (1, "exact_click_id", "click_id", "affiliate_click_id"),
+    (2, "exact_affiliate_session", "affiliate_session_id", "affiliate_session_id"),
+]
+_USER_TIER = (3, "user_fallback", "tracknow_user_id")
+#: Key kind of the per-visitor reduction used by the user tier.
+_VISITOR_KIND = 9
+
+
+def best_links(bridge: DataFrame, with_visitors: bool = False) -> DataFrame:
+    """Newest bridge row per match key, for every tier at once.
+
+    Each bridge row is stacked once per identifier it carries - as
+    ``(tier, key)`` - and a single ``pick_one`` keeps the newest row (ties to
+    the largest event ID) per ``(tier, key)``.  The bridge is therefore read
+    and shuffled once however many tiers probe it.  With ``with_visitors`` the
+    web visitor is stacked too (as kind 9), for the user-fallback tier.
+    Columns: ``tier``, ``key``, ``event_id``, ``event_at``, ``posthog_session_id``.
+    """
+    kinds = [F.struct(F.lit(t).alias("tier"), F.col(b).alias("key")) for t, _, _, b in _TIERS]
+    if with_visitors:
+        kinds.append(
+            F.struct(F.lit(_VISITOR_KIND).alias("tier"), F.col("posthog_distinct_id").alias("key"))
+        )
+    stacked = bridge.select(
+        F.explode(F.array(*kinds)).alias("_k"), "event_id", "event_at", "posthog_session_id"
+    ).select("_k.tier", "_k.key", "event_id", "event_at", "posthog_session_id")
+    return pick_one(stacked.filter(F.col("key").isNotNull()), ["tier", "key"], _NEWEST_FIRST)
+
+
+def user_fallback_links(best: DataFrame, identity_links: DataFrame) -> DataFrame:
+    """Best link per affiliate user through identity links, as tier-3 rows.
+
+    ``best`` comes from ``best_links(..., with_visitors=True)``.  Links are
+    deduplicated first and the bridge is already one row per visitor, so a
+    visitor linked to many users, or a user to many visitors, adds at most one
+    row per distinct link before the per-user reduction.
+    """
+    visitors = best.filter(F.col("tier") == _VISITOR_KIND).select(
+        F.col("key").alias("posthog_distinct_id"), "event_id", "event_at", "posthog_session_id"
+    )
+    links = (
+        identity_links.select("tracknow_user_id", "posthog_distinct_id")
+        .filter(F.col("tracknow_user_id").isNotNull() & F.col("posthog_distinct_id").isNotNull())
+        .distinct()
+    )
+    per_user = pick_one(
+        links.join(visitors, "posthog_distinct_id").drop("posthog_distinct_id"),
+        ["tracknow_user_id"],
+        _NEWEST_FIRST,
+    )
+    return per_user.select(
+        F.lit(_USER_TIER[0]).alias("tier"),
+        F.col("tracknow_user_id").alias("key"),
+        "event_id",
+        "event_at",
+        "posthog_session_id",
+    )
+
+
+def attach_winners(
+    conversions: DataFrame, bridge: DataFrame, identity_links: DataFrame | None = None
+) -> DataFrame:
+    """Conversions with their winning bridge row as a struct column ``winner``.
+
+    Every order probes each tier with one ``(tier, key)`` row; all probes meet
+    the stacked best links in a single equi-join, and the lowest matching tier
+    wins per order.  Within a tier the best link is already the newest touch, so
+    this picks the same touch as ranking all candidates together, and the whole
+    struct is taken so fields of two touches never mix.  A probe whose key is
+    NULL carries a negative tier and the order ID as key: it matches nothing and
+    hashes with its order instead of piling into one NULL bucket.  ``winner``
+    holds ``tier``, ``method``, ``event_id``, ``event_at`` and
+    ``posthog_session_id``; it is NULL for an order with no candidate.
+    """
+    tiers = [(t, label, col) for t, label, col, _ in _TIERS]
+    best = best_links(bridge, with_visitors=identity_links is not None)
+    if identity_links is not None:
+        tiers.append(_USER_TIER)
+        best = best.filter(F.col("tier") != _VISITOR_KIND).unionByName(
+            user_fallback_links(best, identity_links)
+        )
+    order_cols = conversions.columns
+    probes = conversions.select(
+        "*",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.when(F.col(c).isNotNull(), F.lit(t)).otherwise(F.lit(-t)).alias("tier"),
+                        F.coalesce(F.col(c), F.col("tracknow_order_id")).alias("key"),
+                    )
+                    for t, _, c in tiers
+                ]
+            )
+        ).alias("_probe"),
+    ).select(*order_cols, F.col("_probe.tier").alias("tier"), F.col("_probe.key").alias("key"))
+    method = F.lit(None).cast("string")
+    for t, label, _ in reversed(tiers):
+        method = F.when(F.col("tier") == t, F.lit(label)).otherwise(method)
+    hits = probes.join(best, ["tier", "key"], "left").select(
+        *order_cols,
+        F.when(
+            F.col("event_id").isNotNull(),
+            F.struct(
+                F.col("tier").alias("tier"),
+                method.alias("method"),
+                "event_id",
+                "event_at",
+                "posthog_session_id",
+            ),
+        ).alias("winner"),
+    )
+    keys = ["tracknow_order_id"]
+    ordered = hits.withColumn("_winner_tier", F.col("winner.tier"))
+    picked = pick_one(
+        ordered,
+        keys,
+        [("_winner_tier", "asc")],
+        columns=[c for c in order_cols if c not in keys] + ["winner"],
     )
+    return picked.select(*order_cols, "winner")
 
 
-def _best_touch_per(bridge: DataFrame, key: str) -> DataFrame:
-    """Newest bridge row per non-NULL ``key``: key, event_id, event_at, session."""
-    rows = bridge.filter(F.col(key).isNotNull()).select(
-        key, "event_id", "event_at", "posthog_session_id"
+def winning_touches(
+    conversions: DataFrame, bridge: DataFrame, identity_links: DataFrame | None = None
+) -> DataFrame:
+    """Per order, ``tracknow_order_id`` and the winning bridge row ``winner``."""
+    orders = conversions.select(
+        "tracknow_order_id", "click_id", "affiliate_session_id", "tracknow_user_id"
     )
-    return pick_one(rows, [key], _NEWEST_FIRST)
+    return attach_winners(orders, bridge, identity_links).select("tracknow_order_id", "winner")
 
 
 def lookup_by_key(
@@ -207,62 +324,6 @@ def lookup_by_key(
     return lhs.join(rhs, [flag, key], "left").drop(flag, key)
 
 
-def user_fallback_touches(bridge: DataFrame, identity_links: DataFrame) -> DataFrame:
-    """Newest bridge row reachable from each affiliate user through identity links.
-
-    Returns ``tracknow_user_id`` with ``event_id``, ``event_at`` and
-    ``posthog_session_id`` of the winning row.  Repeated links change nothing.
-    The bridge is first cut to one row per visitor, so a visitor linked to many
-    users, or a user linked to many visitors, adds no more than one row per link.
-    """
-    per_visitor = _best_touch_per(bridge, "posthog_distinct_id")
-    links = (
-        identity_links.select("tracknow_user_id", "posthog_distinct_id")
-        .filter(F.col("tracknow_user_id").isNotNull() & F.col("posthog_distinct_id").isNotNull())
-        .distinct()
-    )
-    reach = links.join(per_visitor, "posthog_distinct_id").drop("posthog_distinct_id")
-    return pick_one(reach, ["tracknow_user_id"], _NEWEST_FIRST)
-
-
-def winning_touches(
-    conversions: DataFrame, bridge: DataFrame, identity_links: DataFrame | None = None
-) -> DataFrame:
-    """Per order, the winning bridge row as a struct column ``winner``.
-
-    ``winner`` holds ``tier``, ``method``, ``event_id``, ``event_at`` and
-    ``posthog_session_id``; it is NULL for an order with no candidate.  The
-    result has ``tracknow_order_id`` and ``winner``, one row per order.  A click
-    match outranks every session match and a session match every user match, so
-    taking the first non-NULL tier picks the same touch as ranking all
-    candidates together, and the whole struct is taken so fields of two touches
-    never mix.
-    """
-    orders = conversions.select(
-        "tracknow_order_id", "click_id", "affiliate_session_id", "tracknow_user_id"
-    )
-    by_click = _best_touch_per(bridge, "affiliate_click_id").select(
-        "affiliate_click_id", _hit(1, "exact_click_id").alias("_click_hit")
-    )
-    by_session = _best_touch_per(bridge, "affiliate_session_id").select(
-        F.col("affiliate_session_id").alias("_aff_session"),
-        _hit(2, "exact_affiliate_session").alias("_session_hit"),
-    )
-    step = lookup_by_key(orders, "click_id", by_click, "affiliate_click_id", "tracknow_order_id")
-    step = lookup_by_key(
-        step, "affiliate_session_id", by_session, "_aff_session", "tracknow_order_id"
-    )
-    hits = [F.col("_click_hit"), F.col("_session_hit")]
-    if identity_links is not None:
-        by_user = user_fallback_touches(bridge, identity_links).select(
-            F.col("tracknow_user_id").alias("_user"),
-            _hit(3, "user_fallback").alias("_user_hit"),
-        )
-        step = lookup_by_key(step, "tracknow_user_id", by_user, "_user", "tracknow_order_id")
-        hits.append(F.col("_user_hit"))
-    return step.select("tracknow_order_id", F.coalesce(*hits).alias("winner"))
-
-
 def session_lookup(session_attrs: DataFrame) -> DataFrame:
     """One row per web session with the nine web fields.
 
@@ -292,8 +353,7 @@ def attribute_conversions(
     all nine NULL.  Orders with no candidate are ``unattributed`` with a NULL
     method.  Pass ``identity_links`` to add the user-fallback tier.
     """
-    winners = winning_touches(conversions, bridge, identity_links)
-    step = conversions.join(winners, "tracknow_order_id")
+    step = attach_winners(conversions, bridge, identity_links)
     step = step.withColumn("_winner_session", F.col("winner.posthog_session_id"))
     step = lookup_by_key(
         step,
