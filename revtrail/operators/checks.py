@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from revtrail.functions.columns import (
     date_literal,
     hours_between,
+    sum_or_zero,
     utc_date,
     utc_timestamp_literal,
 )
 from revtrail.operators.quality import ORDER_STATUSES, check_unique
-from revtrail.operators.reconciliation import CHECK_COLUMNS, run_time
+from revtrail.operators.reconciliation import CHECK_COLUMNS, live_invoices, run_time
 
 def quarantine_rules() -> dict[str, Column]:
     """Row rules applied to raw orders before staging: name -> broken-when."""
@@ -213,3 +214,59 @@ def orphan_firm_references(sources: Mapping[str, DataFrame], firms: DataFrame) -
     return counted.join(known.distinct(), "firm_id", "left_anti").select(
         "source", "firm_id", "rows"
     )
+
+
+def foreign_currency_invoices(staged_invoices: DataFrame) -> DataFrame:
+    """Live invoices not in GBP, per invoice date, firm and currency.
+
+    Reconciliation sums invoice amounts as GBP whatever their currency, so these
+    rows show where a firm-day total mixes currencies.  Currency is the staged,
+    upper-cased text; NULL currency is reported as its own group.
+    """
+    foreign = live_invoices(staged_invoices).filter(
+        F.col("currency").isNull() | (F.col("currency") != "GBP")
+    )
+    return foreign.groupBy("invoice_date", "firm_id", "currency").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        sum_or_zero("invoice_amount_gbp").alias("amount"),
+    )
+
+
+def identity_link_fanout(identity_links: DataFrame) -> DataFrame:
+    """Visitors linked to several users, and users linked to several visitors.
+
+    One row per identifier with two or more distinct partners: ``side`` is
+    ``visitor`` or ``user``, ``partners`` the number of distinct partners and
+    ``links`` the link rows, repeats included.  A visitor shared by many users
+    is a monitor or a shared device; user-fallback attribution through it
+    should be read with care.
+    """
+    pairs = identity_links.filter(
+        F.col("tracknow_user_id").isNotNull() & F.col("posthog_distinct_id").isNotNull()
+    )
+    by_visitor = pairs.groupBy(F.col("posthog_distinct_id").alias("identifier")).agg(
+        F.count_distinct("tracknow_user_id").alias("partners"), F.count(F.lit(1)).alias("links")
+    ).select(F.lit("visitor").alias("side"), "identifier", "partners", "links")
+    by_user = pairs.groupBy(F.col("tracknow_user_id").alias("identifier")).agg(
+        F.count_distinct("posthog_distinct_id").alias("partners"), F.count(F.lit(1)).alias("links")
+    ).select(F.lit("user").alias("side"), "identifier", "partners", "links")
+    return by_visitor.unionByName(by_user).filter(F.col("partners") >= 2)
+
+
+def click_session_splits(staged_touches: DataFrame) -> DataFrame:
+    """Affiliate clicks seen in two or more web sessions, with their touch span.
+
+    The bridge keeps one row per click and web session, so such a click has
+    several candidate touches; attribution credits the newest.
+    """
+    clicks = staged_touches.filter(F.col("affiliate_click_id").isNotNull())
+    return (
+        clicks.groupBy("affiliate_click_id")
+        .agg(
+            F.count_distinct("posthog_session_id").alias("web_sessions"),
+            F.count(F.lit(1)).alias("touches"),
+            F.min("event_at").alias("first_event_at"),
+            F.max("event_at").alias("last_event_at"),
+        )
+        .filter(F.col("web_sessions") >= 2)
+    )

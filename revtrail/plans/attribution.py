@@ -16,6 +16,7 @@ from revtrail.operators import staging
 from revtrail.plans.common import (
     attribution_models,
     conversion_facts_from,
+    order_facts_from,
     output_path,
     publish,
     run_and_report,
@@ -50,7 +51,9 @@ def build_conversion_attribution(
     models = attribution_models(raw)
     path = output_path(spark, "f_conversion_attribution", out)
     facts = publish(models["conversion_facts"], path)
-    tested = dict(models, conversion_facts=facts)
+    # conversions, attribution and facts share one row per order and the same
+    # order and firm columns, so their tests read the published table
+    tested = dict(models, conversion_facts=facts, attribution=facts, conversions=facts)
     run_and_report(tested, _TESTED_MODELS, sibling(path, "f_conversion_attribution_tests"))
     return facts
 
@@ -125,7 +128,7 @@ def channel_commission_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def refund_rate_by_firm(spark: SparkSession, root: str) -> DataFrame:
     """Refunded and denied shares of orders per firm, newest version of each order."""
-    return reports.refund_rate_by_firm(conversion_facts_from(spark, root))
+    return reports.refund_rate_by_firm(order_facts_from(spark, root))
 
 
 def campaign_performance(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtrail.operators import attribution as attr
 from revtrail.operators import staging
@@ -44,6 +45,27 @@ def conversion_facts_from(spark: SparkSession, root: str) -> DataFrame:
     return attribution_models(raw)["conversion_facts"]
 
 
+def order_facts_from(spark: SparkSession, root: str) -> DataFrame:
+    """Per-order commercial columns of the fact table, without attribution.
+
+    The fact table has one row per order, carrying the newest version's firm,
+    time, status and commission unchanged; reports that need only those
+    columns read them from the newest versions directly and skip the bridge
+    and session joins.
+    """
+    conversions = attr.latest_conversions(
+        staging.stage_checkouts(read_sources(spark, root, ["checkouts"])["checkouts"])
+    )
+    return conversions.select(
+        "tracknow_order_id",
+        F.col("created_at").alias("conversion_at"),
+        "firm_id",
+        "order_price",
+        F.col("referral_bonus").alias("commission_gbp"),
+        F.col("status").alias("conversion_status"),
+    )
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as a new version at ``path`` and return the committed table."""
     publish_table(df, path, partition_by)

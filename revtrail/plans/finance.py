@@ -17,7 +17,7 @@ from revtrail.operators import finance_reports as freports
 from revtrail.operators import reconciliation as recon
 from revtrail.operators import staging
 from revtrail.plans.common import (
-    conversion_facts_from,
+    order_facts_from,
     output_path,
     publish,
     run_and_report,
@@ -141,7 +141,7 @@ def monthly_reconciliation_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def three_way_commission_check(spark: SparkSession, root: str) -> DataFrame:
     """Per firm-day: active order commission, ledger commission, live invoices."""
-    facts = conversion_facts_from(spark, root)
+    facts = order_facts_from(spark, root)
     ledger = staging.stage_ledger(read_source(spark, root, "ledger"))
     return recon.three_way_commission_check(facts, ledger, _invoices(spark, root))
 
@@ -181,7 +181,7 @@ def firm_scorecard(spark: SparkSession, root: str) -> DataFrame:
     daily = _daily(spark, root)
     return freports.firm_scorecard(
         read_source(spark, root, "firms"),
-        conversion_facts_from(spark, root),
+        order_facts_from(spark, root),
         daily,
         _invoices(spark, root),
         anom.all_anomalies(daily),

@@ -156,3 +156,18 @@ def orphan_firm_references(spark: SparkSession, root: str) -> DataFrame:
         {"checkouts": raw["checkouts"], "ledger": raw["ledger"], "invoices": raw["invoices"]},
         raw["firms"],
     )
+
+
+def foreign_currency_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Live invoices not in GBP that reconciliation sums as GBP."""
+    return checks.foreign_currency_invoices(staging.stage_invoices(read_source(spark, root, "invoices")))
+
+
+def identity_link_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors and users linked to several partners in the identity links."""
+    return checks.identity_link_fanout(read_source(spark, root, "identity_links"))
+
+
+def click_session_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Affiliate clicks seen in two or more web sessions."""
+    return checks.click_session_splits(staging.stage_touches(read_source(spark, root, "touches")))
