@@ -133,6 +133,20 @@ class KeyedTable:
         ensure_checkpoint_dir(merged.sparkSession)
         replace_partitions(merged.checkpoint(), self.path, [BUCKET])
 
+    def stored_matching(self, batch: DataFrame) -> DataFrame:
+        """Stored rows whose key (NULL-safe) appears in ``batch``.
+
+        Only the partitions the batch's keys fall in are read.
+        """
+        spark = batch.sparkSession
+        staged, touched = self._stage(batch)
+        stored = self.read_partitions(spark, touched)
+        cond = None
+        for k in self.keys:
+            eq = stored[k].eqNullSafe(staged[k])
+            cond = eq if cond is None else cond & eq
+        return stored.join(staged.select(*self.keys), cond, "left_semi").drop(BUCKET)
+
     def upsert(self, batch: DataFrame) -> list:
         """Merge ``batch`` (rows of ``schema``) by ``order``; returns touched partitions.
 

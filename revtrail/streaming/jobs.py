@@ -538,13 +538,7 @@ def conversion_attribution_stream(
             batch.filter(F.col("order").isNotNull()).select("order.*")
         )
         new_links = _bridge_rows(batch.filter(F.col("touch").isNotNull()).select("touch.*"))
-        keys = ["affiliate_click_id", "posthog_session_id"]
-        cond = None
-        stored = bridge.read(spark)
-        for k in keys:
-            eq = stored[k].eqNullSafe(new_links[k])
-            cond = eq if cond is None else cond & eq
-        displaced = stored.join(new_links.select(*keys), cond, "left_semi")
+        displaced = bridge.stored_matching(new_links)
         touched_links = new_links.select("affiliate_click_id", "affiliate_session_id").unionByName(
             displaced.select("affiliate_click_id", "affiliate_session_id")
         ).checkpoint()
