@@ -70,59 +70,90 @@ def check_count(df: DataFrame, expected: int) -> DataFrame:
     )
 
 
+def _label(i: int, r: Rule):
+    return [
+        F.lit(i).alias("seq"),
+        F.lit(r.model).alias("model"),
+        F.lit(r.column).alias("column_name"),
+        F.lit(r.rule).alias("rule"),
+    ]
+
+
+def _grouped_pass(df: DataFrame, key: str, indexed: list[tuple[int, Rule]]) -> DataFrame:
+    """Unique and not-null rules of one frame from a single grouped count.
+
+    Grouping by the unique key gives each key's row count (duplicates) and,
+    per group, the NULL counts of the other tested columns; one global
+    aggregate then sums them.  The grouped count combines map-side, so a key
+    holding a third of all rows adds no skew.
+    """
+    null_cols = sorted({r.column for _, r in indexed if r.rule == "not_null" and r.column != key})
+    groups = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in null_cols],
+    )
+    sums = {
+        "unique": F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)),
+        f"not_null:{key}": F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)),
+    }
+    for c in null_cols:
+        sums[f"not_null:{c}"] = F.coalesce(F.sum(f"_null_{c}"), F.lit(0))
+    cells = []
+    for i, r in indexed:
+        name = "unique" if r.rule == "unique" else f"not_null:{r.column}"
+        cells.append(F.struct(*_label(i, r), sums[name].cast("long").alias("failures")))
+    return groups.agg(F.array(*cells).alias("_r")).select(F.explode("_r").alias("_r")).select("_r.*")
+
+
+def _flat_pass(df: DataFrame, indexed: list[tuple[int, Rule]]) -> DataFrame:
+    """Not-null and accepted-value rules of one frame from a single aggregate."""
+    cells = []
+    for i, r in indexed:
+        c = F.col(r.column)
+        if r.rule == "not_null":
+            n = F.count_if(c.isNull())
+        else:
+            n = F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(r.values)), c))
+        cells.append(F.struct(*_label(i, r), n.cast("long").alias("failures")))
+    return df.agg(F.array(*cells).alias("_r")).select(F.explode("_r").alias("_r")).select("_r.*")
+
+
 def contract_results(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Evaluate ``rules`` on ``models``: one row per rule, in rule order.
 
     ``failures`` counts NULL rows (not_null), non-NULL values seen twice or more
     (unique) or distinct non-NULL values outside the list (accepted_values);
     ``result`` is FAIL when failures > 0, else PASS.
+
+    Rules are fused per frame: models that are the same DataFrame object share
+    their passes.  A frame with a uniqueness rule answers it and its not-null
+    rules from one grouped count; its remaining rules take one more aggregate.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[tuple[int, Rule]]] = {}
+    frames: dict[int, tuple[DataFrame, list[tuple[int, Rule]]]] = {}
     for i, r in enumerate(rules):
-        by_model.setdefault(r.model, []).append((i, r))
-    for model, indexed in by_model.items():
-        df = models[model]
-        fused = []
-        for i, r in indexed:
-            c = F.col(r.column)
-            label = F.struct(
-                F.lit(i).alias("seq"),
-                F.lit(r.model).alias("model"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.rule).alias("rule"),
-            )
-            if r.rule == "not_null":
-                fused.append(F.struct(label.alias("label"), F.count_if(c.isNull()).alias("n")))
-            elif r.rule == "accepted_values":
-                outside = F.when(c.isNotNull() & ~c.isin(list(r.values)), c)
-                fused.append(
-                    F.struct(label.alias("label"), F.count_distinct(outside).alias("n"))
-                )
-            elif r.rule == "unique":
-                dupes = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(
-                    dupes.select(
-                        F.lit(i).alias("seq"),
-                        F.lit(r.model).alias("model"),
-                        F.lit(r.column).alias("column_name"),
-                        F.lit(r.rule).alias("rule"),
-                        "failures",
-                    )
-                )
-            else:
-                raise ValueError(f"unknown rule {r.rule}")
-        if fused:
-            agg = df.agg(F.array(*fused).alias("_r")).select(F.explode("_r").alias("_r"))
-            parts.append(
-                agg.select(
-                    F.col("_r.label.seq").alias("seq"),
-                    F.col("_r.label.model").alias("model"),
-                    F.col("_r.label.column_name").alias("column_name"),
-                    F.col("_r.label.rule").alias("rule"),
-                    F.col("_r.n").cast("long").alias("failures"),
-                )
-            )
+        if r.rule not in ("not_null", "unique", "accepted_values"):
+            raise ValueError(f"unknown rule {r.rule}")
+        df = models[r.model]
+        frames.setdefault(id(df), (df, []))[1].append((i, r))
+    parts: list[DataFrame] = []
+    for df, indexed in frames.values():
+        unique_keys = sorted({r.column for _, r in indexed if r.rule == "unique"})
+        grouped: list[tuple[int, Rule]] = []
+        if unique_keys:
+            key = unique_keys[0]
+            grouped = [
+                (i, r)
+                for i, r in indexed
+                if (r.rule == "unique" and r.column == key) or r.rule == "not_null"
+            ]
+            parts.append(_grouped_pass(df, key, grouped))
+        rest = [(i, r) for i, r in indexed if (i, r) not in grouped]
+        for other in unique_keys[1:]:
+            own = [(i, r) for i, r in rest if r.rule == "unique" and r.column == other]
+            parts.append(_grouped_pass(df, other, own))
+            rest = [(i, r) for i, r in rest if (i, r) not in own]
+        if rest:
+            parts.append(_flat_pass(df, rest))
     stacked = reduce(DataFrame.unionByName, parts)
     return (
         stacked.withColumn(
