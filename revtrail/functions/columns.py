@@ -142,3 +142,8 @@ def sum_or_zero(c: str | Column) -> Column:
 def decimal_text(c: str | Column) -> Column:
     """Money as plain text with exactly three decimals and no exponent."""
     return money(c).cast("string")
+
+
+def matches(c: str | Column, text: str) -> Column:
+    """Case-insensitive substring test; NULL is false."""
+    return F.coalesce(F.lower(_col(c)).contains(text.lower()), F.lit(False))

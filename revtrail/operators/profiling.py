@@ -319,3 +319,18 @@ def sample_assertions(
         "result",
         F.when(F.col("observed") == F.col("expected"), F.lit("PASS")).otherwise(F.lit("FAIL")),
     )
+
+
+def distribution_table(long: DataFrame, flag_name: str = "missing_affiliate_session") -> DataFrame:
+    """The long output of ``distribution_by_flag`` pivoted to one column per flag value.
+
+    The flag has two values, so the pivot list is given explicitly and Spark
+    needs no extra pass to discover it.
+    """
+    return (
+        long.groupBy("dimension", "category")
+        .pivot(flag_name, [True, False])
+        .agg(F.first("pct"))
+        .withColumnRenamed("true", f"{flag_name}_pct")
+        .withColumnRenamed("false", f"not_{flag_name}_pct")
+    )

@@ -124,3 +124,13 @@ def read_published(
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(_versions_folder(path, version))
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a temporary view for SQL users; returns ``df``.
+
+    Views stay lazy: every query against the view re-plans from the sources,
+    as a view model would.
+    """
+    df.createOrReplaceTempView(name)
+    return df
