@@ -194,8 +194,12 @@ REFRESH_LAST = "2026-05-31"
 
 
 def store_reconciliation(facts: DataFrame, path: str) -> None:
-    """Write reconciliation facts as a table partitioned by ``commission_date``."""
-    facts.write.mode("overwrite").partitionBy("commission_date").parquet(path)
+    """Create a stored reconciliation table partitioned by ``commission_date``.
+
+    The path must not exist yet; later changes go through
+    ``refresh_stored_reconciliation``, which replaces only the refreshed dates.
+    """
+    facts.write.mode("errorifexists").partitionBy("commission_date").parquet(path)
 
 
 def refresh_stored_reconciliation(

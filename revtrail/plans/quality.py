@@ -33,7 +33,7 @@ from revtrail.plans.common import (
 from revtrail.plans.finance import RUN_AT, reconciliation_from
 from revtrail.sources.tables import read_source, read_sources
 
-#: Time the freshness check is judged at.
+#: Time the freshness check is evaluated at.
 FRESHNESS_AS_OF = "2026-06-01 00:00:00"
 #: Reporting range of the ledger completeness check.
 COMPLETENESS_START = "2026-02-01"
