@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revtrail.functions.ordering import pick_one
-from revtrail.sources.sinks import ensure_checkpoint_dir, path_exists
+from revtrail.sources.sinks import path_exists
 
 BUCKET = "_bucket"
 
@@ -57,10 +57,30 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite exactly the partitions of ``path`` that ``df`` has rows for."""
+#: Session setting: writer tasks per rewritten partition (default 1).  Raise it
+#: when a partition of a big table - a busy day, a bucket of a large bridge - is
+#: more than one task should write.
+SLICES_SETTING = "revtrail.write.slicesPerPartition"
+
+
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], spread: Sequence[str] = ()
+) -> None:
+    """Overwrite exactly the partitions of ``path`` that ``df`` has rows for.
+
+    Rows are shuffled by the partition columns first, so each partition is
+    written as a few files rather than one small file per task; with
+    ``revtrail.write.slicesPerPartition`` above 1, a hash of ``spread`` (default:
+    every column) splits each partition over that many writers.
+    """
+    slices = int(df.sparkSession.conf.get(SLICES_SETTING, "1"))
+    by = [F.col(c) for c in partition_by]
+    if slices > 1:
+        cols = list(spread) or [c for c in df.columns if c not in partition_by]
+        by.append(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(slices)))
     (
-        df.write.mode("overwrite")
+        df.repartition(*by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -130,8 +150,10 @@ class KeyedTable:
         return staged, touched
 
     def _write(self, merged: DataFrame) -> None:
-        ensure_checkpoint_dir(merged.sparkSession)
-        replace_partitions(merged.checkpoint(), self.path, [BUCKET])
+        # Dynamic partition overwrite stages the new files and swaps each
+        # partition only at job commit, after every task has finished reading
+        # the old files, so the merge may read the partitions it replaces.
+        replace_partitions(merged, self.path, [BUCKET], self.keys)
 
     def stored_matching(self, batch: DataFrame) -> DataFrame:
         """Stored rows whose key (NULL-safe) appears in ``batch``.
@@ -150,9 +172,7 @@ class KeyedTable:
     def upsert(self, batch: DataFrame) -> list:
         """Merge ``batch`` (rows of ``schema``) by ``order``; returns touched partitions.
 
-        Only the touched partitions are read and rewritten.  The merged rows are
-        checkpointed before the write, so the write never reads the files it
-        replaces.
+        Only the touched partitions are read and rewritten.
         """
         spark = batch.sparkSession
         staged, touched = self._stage(batch)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from revtrail.plans import reference_sql
 from revtrail.sources.tables import read_source
 from revtrail.streaming import jobs
+from revtrail.streaming.common import SLICES_SETTING
 from tests.conftest import data_dir
 from tests.support import assert_same_rows, duck_rows, spark_rows
 
@@ -61,8 +62,13 @@ def test_bridge_ignores_a_resent_file(spark, odd, scratch):
     base = os.path.join(scratch, "job")
     land(spark, odd, "touches", "event_id", landing)
     land(spark, odd, "touches", "event_id", landing, range(0, 1))
-    got = jobs.identity_bridge_stream(spark, landing, base, files_per_batch=2)
-    assert_same_rows(spark_rows(got), expected(odd, "identity_bridge"))
+    # several writers per rewritten partition must not change the table
+    spark.conf.set(SLICES_SETTING, "3")
+    try:
+        got = jobs.identity_bridge_stream(spark, landing, base, files_per_batch=2)
+        assert_same_rows(spark_rows(got), expected(odd, "identity_bridge"))
+    finally:
+        spark.conf.unset(SLICES_SETTING)
 
 
 def test_conversion_updates_in_batches(spark, odd, scratch):
