@@ -177,25 +177,38 @@ _USER_TIER = (3, "user_fallback", "tracknow_user_id")
 _VISITOR_KIND = 9
 
 
-def best_links(bridge: DataFrame, with_visitors: bool = False) -> DataFrame:
-    """Newest bridge row per match key, for every tier at once.
+def stack_links(
+    bridge: DataFrame, with_visitors: bool = False, keep_bridge_key: bool = False
+) -> DataFrame:
+    """Bridge rows stacked once per match key they carry, as ``(tier, key)`` rows.
 
-    Each bridge row is stacked once per identifier it carries - as
-    ``(tier, key)`` - and a single ``pick_one`` keeps the newest row (ties to
-    the largest event ID) per ``(tier, key)``.  The bridge is therefore read
-    and shuffled once however many tiers probe it.  With ``with_visitors`` the
-    web visitor is stacked too (as kind 9), for the user-fallback tier.
-    Columns: ``tier``, ``key``, ``event_id``, ``event_at``, ``posthog_session_id``.
+    Columns: ``tier``, ``key``, ``event_id``, ``event_at``, ``posthog_session_id``
+    and, with ``keep_bridge_key``, the row's ``affiliate_click_id`` (with
+    ``posthog_session_id`` the bridge key).  With ``with_visitors`` the web
+    visitor is stacked too (as kind 9), for the user-fallback tier.
     """
     kinds = [F.struct(F.lit(t).alias("tier"), F.col(b).alias("key")) for t, _, _, b in _TIERS]
     if with_visitors:
         kinds.append(
             F.struct(F.lit(_VISITOR_KIND).alias("tier"), F.col("posthog_distinct_id").alias("key"))
         )
+    extra = ["affiliate_click_id"] if keep_bridge_key else []
     stacked = bridge.select(
-        F.explode(F.array(*kinds)).alias("_k"), "event_id", "event_at", "posthog_session_id"
-    ).select("_k.tier", "_k.key", "event_id", "event_at", "posthog_session_id")
-    return pick_one(stacked.filter(F.col("key").isNotNull()), ["tier", "key"], _NEWEST_FIRST)
+        F.explode(F.array(*kinds)).alias("_k"), "event_id", "event_at", "posthog_session_id", *extra
+    ).select("_k.tier", "_k.key", "event_id", "event_at", "posthog_session_id", *extra)
+    return stacked.filter(F.col("key").isNotNull())
+
+
+def best_links(bridge: DataFrame, with_visitors: bool = False) -> DataFrame:
+    """Newest bridge row per match key, for every tier at once.
+
+    Each bridge row is stacked once per identifier it carries (``stack_links``)
+    and a single ``pick_one`` keeps the newest row (ties to the largest event
+    ID) per ``(tier, key)``.  The bridge is therefore read and shuffled once
+    however many tiers probe it.  Columns: ``tier``, ``key``, ``event_id``,
+    ``event_at``, ``posthog_session_id``.
+    """
+    return pick_one(stack_links(bridge, with_visitors), ["tier", "key"], _NEWEST_FIRST)
 
 
 def user_fallback_links(best: DataFrame, identity_links: DataFrame) -> DataFrame:
@@ -228,30 +241,20 @@ def user_fallback_links(best: DataFrame, identity_links: DataFrame) -> DataFrame
     )
 
 
-def attach_winners(
-    conversions: DataFrame, bridge: DataFrame, identity_links: DataFrame | None = None
-) -> DataFrame:
-    """Conversions with their winning bridge row as a struct column ``winner``.
+def _tiers(with_users: bool) -> list[tuple[int, str, str]]:
+    tiers = [(t, label, col) for t, label, col, _ in _TIERS]
+    return tiers + [_USER_TIER] if with_users else tiers
 
-    Every order probes each tier with one ``(tier, key)`` row; all probes meet
-    the stacked best links in a single equi-join, and the lowest matching tier
-    wins per order.  Within a tier the best link is already the newest touch, so
-    this picks the same touch as ranking all candidates together, and the whole
-    struct is taken so fields of two touches never mix.  A probe whose key is
-    NULL carries a negative tier and the order ID as key: it matches nothing and
-    hashes with its order instead of piling into one NULL bucket.  ``winner``
-    holds ``tier``, ``method``, ``event_id``, ``event_at`` and
-    ``posthog_session_id``; it is NULL for an order with no candidate.
+
+def order_probes(conversions: DataFrame, with_users: bool = False) -> DataFrame:
+    """One ``(tier, key)`` probe row per order and tier, with the order's columns.
+
+    A probe whose key is NULL carries a negative tier and the order ID as key:
+    it matches nothing and hashes with its order instead of piling into one
+    NULL bucket.
     """
-    tiers = [(t, label, col) for t, label, col, _ in _TIERS]
-    best = best_links(bridge, with_visitors=identity_links is not None)
-    if identity_links is not None:
-        tiers.append(_USER_TIER)
-        best = best.filter(F.col("tier") != _VISITOR_KIND).unionByName(
-            user_fallback_links(best, identity_links)
-        )
     order_cols = conversions.columns
-    probes = conversions.select(
+    return conversions.select(
         "*",
         F.explode(
             F.array(
@@ -260,15 +263,26 @@ def attach_winners(
                         F.when(F.col(c).isNotNull(), F.lit(t)).otherwise(F.lit(-t)).alias("tier"),
                         F.coalesce(F.col(c), F.col("tracknow_order_id")).alias("key"),
                     )
-                    for t, _, c in tiers
+                    for t, _, c in _tiers(with_users)
                 ]
             )
         ).alias("_probe"),
     ).select(*order_cols, F.col("_probe.tier").alias("tier"), F.col("_probe.key").alias("key"))
+
+
+def winners_from_best(
+    conversions: DataFrame, best: DataFrame, with_users: bool = False
+) -> DataFrame:
+    """Conversions with ``winner``: the best link of their lowest matching tier.
+
+    ``best`` holds one row per ``(tier, key)`` (``best_links``).  All probes of
+    all orders meet it in a single equi-join.
+    """
+    order_cols = conversions.columns
     method = F.lit(None).cast("string")
-    for t, label, _ in reversed(tiers):
+    for t, label, _ in reversed(_tiers(with_users)):
         method = F.when(F.col("tier") == t, F.lit(label)).otherwise(method)
-    hits = probes.join(best, ["tier", "key"], "left").select(
+    hits = order_probes(conversions, with_users).join(best, ["tier", "key"], "left").select(
         *order_cols,
         F.when(
             F.col("event_id").isNotNull(),
@@ -282,9 +296,8 @@ def attach_winners(
         ).alias("winner"),
     )
     keys = ["tracknow_order_id"]
-    ordered = hits.withColumn("_winner_tier", F.col("winner.tier"))
     picked = pick_one(
-        ordered,
+        hits.withColumn("_winner_tier", F.col("winner.tier")),
         keys,
         [("_winner_tier", "asc")],
         columns=[c for c in order_cols if c not in keys] + ["winner"],
@@ -292,6 +305,28 @@ def attach_winners(
     return picked.select(*order_cols, "winner")
 
 
+def attach_winners(
+    conversions: DataFrame, bridge: DataFrame, identity_links: DataFrame | None = None
+) -> DataFrame:
+    """Conversions with their winning bridge row as a struct column ``winner``.
+
+    Every order probes each tier with one ``(tier, key)`` row; all probes meet
+    the stacked best links in a single equi-join, and the lowest matching tier
+    wins per order.  Within a tier the best link is already the newest touch, so
+    this picks the same touch as ranking all candidates together, and the whole
+    struct is taken so fields of two touches never mix.  ``winner`` holds
+    ``tier``, ``method``, ``event_id``, ``event_at`` and ``posthog_session_id``;
+    it is NULL for an order with no candidate.
+    """
+    with_users = identity_links is not None
+    best = best_links(bridge, with_visitors=with_users)
+    if with_users:
+        best = best.filter(F.col("tier") != _VISITOR_KIND).unionByName(
+            user_fallback_links(best, identity_links)
+        )
+    return winners_from_best(conversions, best, with_users)
+
+
 def winning_touches(
     conversions: DataFrame, bridge: DataFrame, identity_links: DataFrame | None = None
 ) -> DataFrame:
@@ -353,15 +388,14 @@ def attribute_conversions(
     all nine NULL.  Orders with no candidate are ``unattributed`` with a NULL
     method.  Pass ``identity_links`` to add the user-fallback tier.
     """
-    step = attach_winners(conversions, bridge, identity_links)
-    step = step.withColumn("_winner_session", F.col("winner.posthog_session_id"))
-    step = lookup_by_key(
-        step,
-        "_winner_session",
-        session_lookup(session_attrs),
-        "_web_session",
-        "tracknow_order_id",
-    )
+    winners = attach_winners(conversions, bridge, identity_links)
+    return credit_sessions(winners, session_lookup(session_attrs))
+
+
+def credit_sessions(winners: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Attribution rows from conversions with ``winner`` and a ``session_lookup``."""
+    step = winners.withColumn("_winner_session", F.col("winner.posthog_session_id"))
+    step = lookup_by_key(step, "_winner_session", sessions, "_web_session", "tracknow_order_id")
     return step.select(
         "tracknow_order_id",
         "created_at",

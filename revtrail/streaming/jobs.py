@@ -28,10 +28,14 @@ from revtrail.operators import attribution as attr
 from revtrail.operators import reconciliation as recon
 from revtrail.operators import staging
 from revtrail.sources.schemas import CHECKOUTS, INVOICES, LEDGER, TOUCHES
+from revtrail.functions.ordering import pick_one
+from revtrail.sources.sinks import ensure_checkpoint_dir, path_exists
 from revtrail.streaming.common import (
     BUCKET,
+    DEFAULT_BUCKETS,
     KeyedTable,
     bucket_of,
+    partition_filter,
     read_table,
     replace_partitions,
     run_available,
@@ -493,11 +497,40 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def _ids_matching(conversions: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Order IDs whose ``column`` equals one of ``keys.k``."""
-    return conversions.join(
-        keys.withColumnRenamed("k", column), column, "left_semi"
-    ).select("tracknow_order_id")
+LINK_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("tier", T.IntegerType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("event_id", T.StringType(), True),
+        T.StructField("event_at", T.TimestampType(), True),
+        T.StructField("posthog_session_id", T.StringType(), True),
+        T.StructField("affiliate_click_id", T.StringType(), True),
+    ]
+)
+
+ORDER_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("tier", T.IntegerType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("tracknow_order_id", T.StringType(), True),
+    ]
+)
+
+def _buckets(df: DataFrame, cols: list[str]) -> list:
+    """Distinct key buckets of ``df`` (at most ``DEFAULT_BUCKETS`` values)."""
+    return [r[0] for r in df.select(bucket_of(cols, DEFAULT_BUCKETS).alias("b")).distinct().collect()]
+
+
+def _sessions_index(spark: SparkSession, sessions: DataFrame, base: str) -> tuple[str, T.StructType]:
+    """Session lookup rows partitioned by a bucket of the session ID, written once."""
+    path = posixpath.join(base, "sessions_index")
+    lookup = attr.session_lookup(staging.session_attributes(staging.stage_sessions(sessions)))
+    schema = T.StructType(lookup.schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
+    if not path_exists(spark, path):
+        replace_partitions(
+            lookup.withColumn(BUCKET, bucket_of(["_web_session"], DEFAULT_BUCKETS)), path, [BUCKET]
+        )
+    return path, schema
 
 
 def conversion_attribution_stream(
@@ -515,13 +548,34 @@ def conversion_attribution_stream(
     canonical conversions and the bridge, then re-credits exactly the orders the
     batch can affect: its own orders, and every order whose click or affiliate
     session appears on a bridge row the batch added or displaced.  Those orders
-    are attributed against the whole stored bridge, with no lookback limit, and
-    their fact rows replaced.
+    are attributed with no lookback limit and their fact rows replaced.
+
+    Every lookup reads only the partitions its keys hash to: an order index
+    (match key -> orders) finds the affected orders, a link index (match key ->
+    bridge rows) finds their candidate touches, and a bucketed copy of the
+    session lookup supplies the web fields.  Index entries are only ever added;
+    a link entry counts only while the bridge still holds its row, so entries
+    of displaced rows are ignored rather than deleted.  The work per batch is
+    therefore bounded by the keys the batch touches, not by the tables' size.
     """
     conversions = conversions_table(base)
     bridge = bridge_table(base)
     facts = KeyedTable(posixpath.join(base, "facts"), FACT_SCHEMA, ["tracknow_order_id"])
-    session_attrs = staging.session_attributes(staging.stage_sessions(sessions))
+    links = KeyedTable(
+        posixpath.join(base, "link_index"),
+        LINK_INDEX_SCHEMA,
+        ["tier", "key", "affiliate_click_id", "posthog_session_id", "event_id"],
+        [("event_at", "desc")],
+        partition=bucket_of(["tier", "key"], DEFAULT_BUCKETS),
+    )
+    order_keys = KeyedTable(
+        posixpath.join(base, "order_index"),
+        ORDER_INDEX_SCHEMA,
+        ["tier", "key", "tracknow_order_id"],
+        [("tracknow_order_id", "asc")],
+        partition=bucket_of(["tier", "key"], DEFAULT_BUCKETS),
+    )
+    sessions_path, sessions_schema = _sessions_index(spark, sessions, base)
 
     order_stream = stream_source(spark, checkouts_path, CHECKOUTS, files_per_batch).select(
         F.struct(*CHECKOUTS.fieldNames()).alias("order"),
@@ -533,43 +587,86 @@ def conversion_attribution_stream(
     )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        ensure_checkpoint_dir(spark)
         batch = batch.persist()
         orders = staging.stage_checkouts(
             batch.filter(F.col("order").isNotNull()).select("order.*")
         )
         new_links = _bridge_rows(batch.filter(F.col("touch").isNotNull()).select("touch.*"))
-        displaced = bridge.stored_matching(new_links)
-        touched_links = new_links.select("affiliate_click_id", "affiliate_session_id").unionByName(
-            displaced.select("affiliate_click_id", "affiliate_session_id")
-        ).checkpoint()
+
+        # Orders and their match keys.
         conversions.upsert(orders)
+        order_keys.upsert(
+            attr.order_probes(orders).filter(F.col("tier") > 0).select(
+                "tier", "key", "tracknow_order_id"
+            )
+        )
+
+        # Bridge rows: remember what the batch may displace, then merge.
+        before = bridge.stored_matching(new_links).checkpoint()
         bridge.upsert(new_links)
+        links.upsert(attr.stack_links(new_links, keep_bridge_key=True))
+        touched = (
+            attr.stack_links(before.unionByName(new_links))
+            .select("tier", "key")
+            .distinct()
+            .checkpoint()
+        )
 
-        current = conversions.read(spark)
-        clicks = touched_links.select(F.col("affiliate_click_id").alias("k")).filter(
-            F.col("k").isNotNull()
-        ).distinct()
-        sessions_hit = touched_links.select(F.col("affiliate_session_id").alias("k")).filter(
-            F.col("k").isNotNull()
-        ).distinct()
+        # Orders the batch can affect.
+        linked = order_keys.read_partitions(spark, _buckets(touched, ["tier", "key"])).join(
+            touched, ["tier", "key"], "left_semi"
+        )
         affected_ids = (
             orders.select("tracknow_order_id")
-            .unionByName(_ids_matching(current, clicks, "click_id"))
-            .unionByName(_ids_matching(current, sessions_hit, "affiliate_session_id"))
+            .unionByName(linked.select("tracknow_order_id"))
             .distinct()
+            .checkpoint()
+        )
+        affected = (
+            conversions.read_partitions(spark, _buckets(affected_ids, ["tracknow_order_id"]))
+            .drop(BUCKET)
+            .join(affected_ids, "tracknow_order_id", "left_semi")
+            .checkpoint()
+        )
+
+        # Their candidate links, kept only while the bridge still holds the row.
+        probes = (
+            attr.order_probes(affected).filter(F.col("tier") > 0).select("tier", "key").distinct()
+        )
+        candidates = (
+            links.read_partitions(spark, _buckets(probes, ["tier", "key"]))
+            .drop(BUCKET)
+            .join(probes, ["tier", "key"], "left_semi")
+            .checkpoint()
+        )
+        held = bridge.read_partitions(
+            spark, _buckets(candidates, ["affiliate_click_id", "posthog_session_id"])
+        ).select(
+            F.col("affiliate_click_id").alias("_c"),
+            F.col("posthog_session_id").alias("_s"),
+            F.col("event_id").alias("_e"),
+        )
+        live = candidates.join(
+            held,
+            candidates["affiliate_click_id"].eqNullSafe(held["_c"])
+            & candidates["posthog_session_id"].eqNullSafe(held["_s"])
+            & (candidates["event_id"] == held["_e"]),
+            "left_semi",
+        )
+        best = pick_one(
+            live.select("tier", "key", "event_id", "event_at", "posthog_session_id"),
+            ["tier", "key"],
+            _NEWEST_EVENT,
         )
-        affected = current.join(affected_ids, "tracknow_order_id", "left_semi")
-        all_links = bridge.read(spark)
-        order_clicks = affected.select(F.col("click_id").alias("affiliate_click_id")).filter(
-            F.col("affiliate_click_id").isNotNull()
-        ).distinct()
-        order_sessions = affected.select(
-            F.col("affiliate_session_id").alias("affiliate_session_id")
-        ).filter(F.col("affiliate_session_id").isNotNull()).distinct()
-        relevant = all_links.join(order_clicks, "affiliate_click_id", "left_semi").unionByName(
-            all_links.join(order_sessions, "affiliate_session_id", "left_semi")
-        ).distinct()
-        attributed = attr.attribute_conversions(affected, relevant, session_attrs)
+        winners = attr.winners_from_best(affected, best).checkpoint()
+
+        # Web fields from the bucketed session lookup.
+        winner_sessions = winners.select(F.col("winner.posthog_session_id").alias("_web_session"))
+        session_rows = read_table(spark, sessions_path, sessions_schema).filter(
+            partition_filter(_buckets(winner_sessions.filter(F.col("_web_session").isNotNull()), ["_web_session"]))
+        ).drop(BUCKET)
+        attributed = attr.credit_sessions(winners, session_rows)
         facts.replace(attr.conversion_facts(attributed, firms))
         batch.unpersist()
 

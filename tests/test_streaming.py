@@ -131,3 +131,25 @@ def test_conversion_attribution_recredits_orders(spark, odd, scratch):
         files_per_batch=1,
     )
     assert_same_rows(spark_rows(got), expected(odd, "conversion_attribution"))
+
+
+def test_displaced_bridge_row_uncredits_an_order(spark, scratch):
+    """A newer click-less touch of the same web session displaces the bridge row
+    an order matched on, so the order loses its credit.  Rows are made up."""
+    from tests.builders import order, table, touch, web_session
+
+    orders = os.path.join(scratch, "checkouts")
+    touches = os.path.join(scratch, "touches")
+    table(spark, "checkouts", [order("o1", "2026-05-02 12:00", aff="a_old")]).write.parquet(orders)
+    table(spark, "touches", [touch("e1", "2026-05-01 09:00", aff="a_old", session="s1")]).write.parquet(touches)
+    sessions = table(spark, "web_sessions", [web_session("s1", utm_source="Bing")])
+    firms = table(spark, "firms", [{"id": "f1", "name": "Firm One"}])
+    base = os.path.join(scratch, "job")
+    first = jobs.conversion_attribution_stream(spark, orders, touches, sessions, firms, base).first()
+    assert first.attribution_method == "exact_affiliate_session"
+    table(spark, "touches", [touch("e2", "2026-05-01 10:00", aff="a_new", session="s1")]).write.mode(
+        "append"
+    ).parquet(touches)
+    after = jobs.conversion_attribution_stream(spark, orders, touches, sessions, firms, base).first()
+    assert after.attribution_status == "unattributed"
+    assert after.posthog_session_id is None
