@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revtrail.functions.columns import date_literal
+
 
 def firm_commission_forecast(
     daily: DataFrame,
@@ -75,3 +77,43 @@ def firm_commission_forecast(
             F.col("history_days").cast("int").alias("history_days"),
         )
     )
+
+
+def forecast_backtest(
+    daily: DataFrame, cutoff: str, horizon: int = 14, **model: int | float
+) -> DataFrame:
+    """Score the forecast on held-out ledger days against a last-value forecast.
+
+    The model is fitted on ledger rows dated before ``cutoff`` and compared with
+    the firm-day totals of the ``horizon`` days from ``cutoff``.  Returns per
+    firm the number of scored days, the mean absolute error of the forecast and
+    of a naive forecast repeating the firm's last known day.
+    """
+    day = date_literal(cutoff)
+    train = daily.filter(F.col("commission_date") < day)
+    predicted = firm_commission_forecast(train, horizon=horizon, **model)
+    actual = (
+        daily.filter(F.col("commission_date") >= day)
+        .groupBy("firm_id", "commission_date")
+        .agg(F.sum("commission_amount").cast("double").alias("actual"))
+        .filter(F.col("actual").isNotNull())
+    )
+    last_known = (
+        train.groupBy("firm_id", "commission_date")
+        .agg(F.sum("commission_amount").cast("double").alias("amount"))
+        .filter(F.col("amount").isNotNull())
+        .groupBy("firm_id")
+        .agg(F.max_by("amount", "commission_date").alias("naive"))
+    )
+    scored = (
+        predicted.join(
+            actual.withColumnRenamed("commission_date", "forecast_date"),
+            ["firm_id", "forecast_date"],
+        )
+        .join(last_known, "firm_id")
+    )
+    return scored.groupBy("firm_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("expected_commission") - F.col("actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+    )

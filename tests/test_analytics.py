@@ -120,3 +120,16 @@ def test_forecast_follows_a_weekly_pattern(spark):
         want = 70 if r.forecast_date.weekday() >= 5 else 10
         assert r.expected_commission == pytest.approx(want)
         assert r.lower_bound <= r.expected_commission <= r.upper_bound
+
+
+def test_forecast_beats_last_value_on_held_out_days(spark):
+    # a made-up firm with a weekly pattern and a little noise
+    start = dt.date(2026, 2, 2)
+    rows = []
+    for i in range(84):
+        day = start + dt.timedelta(days=i)
+        amount = (70 if day.weekday() >= 5 else 10) + (i % 3)
+        rows.append({"commission_date": day, "firm_id": "f1", "commission_amount": money(amount)})
+    scores = forecast.forecast_backtest(table(spark, "ledger", rows), "2026-04-13", horizon=14).first()
+    assert scores.days == 14
+    assert scores.forecast_mae < scores.naive_mae
