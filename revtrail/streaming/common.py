@@ -221,8 +221,3 @@ def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     )
     query.awaitTermination()
     return query
-
-
-def job_paths(base: str, *names: str) -> list[str]:
-    """Sub-paths of a job folder."""
-    return [posixpath.join(base, n) for n in names]
