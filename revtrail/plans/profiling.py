@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtrail.functions.columns import utc_date
 from revtrail.operators import profiling as prof
@@ -37,7 +38,7 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
             prof.null_profile(_orders(spark, root), "checkouts"),
             prof.null_profile(_sessions(spark, root), "web_sessions"),
         ],
-    )
+    ).orderBy("source", F.desc("null_count"), "column_name")
 
 
 def identifier_completeness(spark: SparkSession, root: str) -> DataFrame:
