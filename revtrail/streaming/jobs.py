@@ -589,6 +589,14 @@ def conversion_attribution_stream(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         ensure_checkpoint_dir(spark)
         batch = batch.persist()
+        cached = [batch]
+
+        def keep(df: DataFrame) -> DataFrame:
+            # Batch-local results reused below.  Their inputs are not rewritten
+            # later in the batch, so a lost cache block is recomputed exactly.
+            cached.append(df.persist())
+            return df
+
         orders = staging.stage_checkouts(
             batch.filter(F.col("order").isNotNull()).select("order.*")
         )
@@ -602,43 +610,38 @@ def conversion_attribution_stream(
             )
         )
 
-        # Bridge rows: remember what the batch may displace, then merge.
+        # Bridge rows: snapshot what the batch may displace (a reliable
+        # checkpoint, as the merge below rewrites those partitions), then merge.
         before = bridge.stored_matching(new_links).checkpoint()
         bridge.upsert(new_links)
         links.upsert(attr.stack_links(new_links, keep_bridge_key=True))
-        touched = (
-            attr.stack_links(before.unionByName(new_links))
-            .select("tier", "key")
-            .distinct()
-            .checkpoint()
+        touched = keep(
+            attr.stack_links(before.unionByName(new_links)).select("tier", "key").distinct()
         )
 
         # Orders the batch can affect.
         linked = order_keys.read_partitions(spark, _buckets(touched, ["tier", "key"])).join(
             touched, ["tier", "key"], "left_semi"
         )
-        affected_ids = (
+        affected_ids = keep(
             orders.select("tracknow_order_id")
             .unionByName(linked.select("tracknow_order_id"))
             .distinct()
-            .checkpoint()
         )
-        affected = (
+        affected = keep(
             conversions.read_partitions(spark, _buckets(affected_ids, ["tracknow_order_id"]))
             .drop(BUCKET)
             .join(affected_ids, "tracknow_order_id", "left_semi")
-            .checkpoint()
         )
 
         # Their candidate links, kept only while the bridge still holds the row.
         probes = (
             attr.order_probes(affected).filter(F.col("tier") > 0).select("tier", "key").distinct()
         )
-        candidates = (
+        candidates = keep(
             links.read_partitions(spark, _buckets(probes, ["tier", "key"]))
             .drop(BUCKET)
             .join(probes, ["tier", "key"], "left_semi")
-            .checkpoint()
         )
         held = bridge.read_partitions(
             spark, _buckets(candidates, ["affiliate_click_id", "posthog_session_id"])
@@ -659,7 +662,7 @@ def conversion_attribution_stream(
             ["tier", "key"],
             _NEWEST_EVENT,
         )
-        winners = attr.winners_from_best(affected, best).checkpoint()
+        winners = keep(attr.winners_from_best(affected, best))
 
         # Web fields from the bucketed session lookup.
         winner_sessions = winners.select(F.col("winner.posthog_session_id").alias("_web_session"))
@@ -668,7 +671,8 @@ def conversion_attribution_stream(
         ).drop(BUCKET)
         attributed = attr.credit_sessions(winners, session_rows)
         facts.replace(attr.conversion_facts(attributed, firms))
-        batch.unpersist()
+        for df in cached:
+            df.unpersist()
 
     writer = order_stream.unionByName(touch_stream).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_attribution"))
