@@ -143,16 +143,15 @@ def pre_coverage_gap(
 ) -> DataFrame:
     """Orders before web-session coverage begins, and how many lack ``id_col``.
 
-    The cutoff is the earliest session date, as midnight UTC; it is a one-row
-    aggregate joined to the orders as a broadcast scalar.
+    The cutoff is the earliest session date, as midnight UTC; it is a scalar
+    subquery computed once and compared with every order.
     """
-    cutoff = sessions.agg(F.min(date_col).alias("cutoff"))
-    before = F.col(ts_col) < utc_midnight("cutoff")
-    counted = orders.select(ts_col, id_col).crossJoin(F.broadcast(cutoff)).agg(
+    cutoff = sessions.agg(F.min(date_col)).scalar()
+    before = F.col(ts_col) < utc_midnight(cutoff)
+    return orders.agg(
         F.count_if(before).alias("orders_before"),
         F.count_if(before & F.col(id_col).isNull()).alias("missing_before"),
-    )
-    return cutoff.crossJoin(counted).select("cutoff", "orders_before", "missing_before")
+    ).select(cutoff.alias("cutoff"), "orders_before", "missing_before")
 
 
 def missingness_patterns(
@@ -198,13 +197,14 @@ def distribution_by_flag(
         per_category = rows.groupBy("category").agg(
             F.count_if(F.col("_flag")).alias("_t"), F.count_if(~F.col("_flag")).alias("_f")
         )
-        totals = per_category.agg(F.sum("_t").alias("_tt"), F.sum("_f").alias("_ft"))
-        long = per_category.crossJoin(F.broadcast(totals)).select(
+        flagged_total = per_category.agg(F.sum("_t")).scalar()
+        other_total = per_category.agg(F.sum("_f")).scalar()
+        long = per_category.select(
             "category",
             F.explode(
                 F.array(
-                    F.struct(F.lit(True).alias("flag"), F.col("_t").alias("n"), F.col("_tt").alias("total")),
-                    F.struct(F.lit(False).alias("flag"), F.col("_f").alias("n"), F.col("_ft").alias("total")),
+                    F.struct(F.lit(True).alias("flag"), F.col("_t").alias("n"), flagged_total.alias("total")),
+                    F.struct(F.lit(False).alias("flag"), F.col("_f").alias("n"), other_total.alias("total")),
                 )
             ).alias("_cell"),
         )
@@ -257,27 +257,20 @@ def affected_rows(df: DataFrame, id_col: str = "affiliate_session_id") -> DataFr
 
 def integrity_summary(checkouts: DataFrame, sessions: DataFrame) -> DataFrame:
     """One-row integrity summary of the order and session sources."""
-    orders = checkouts.agg(
+    overlap = key_overlap(checkouts, "click_id", sessions, "click_id_from_url")
+    return checkouts.agg(
         F.count(F.lit(1)).alias("checkout_rows"),
         F.count_if(F.col("affiliate_session_id").isNull()).alias("missing_affiliate_session"),
         F.count_if(F.col("click_id").isNull()).alias("missing_click_id"),
-    )
-    visits = sessions.agg(
-        F.count(F.lit(1)).alias("session_rows"),
-        F.count_if(F.col("has_tracknow_conversion")).alias("converting_sessions"),
-    )
-    overlap = key_overlap(checkouts, "click_id", sessions, "click_id_from_url")
-    return (
-        orders.crossJoin(visits)
-        .crossJoin(overlap)
-        .select(
-            "checkout_rows",
-            "session_rows",
-            "missing_affiliate_session",
-            "missing_click_id",
-            "converting_sessions",
-            F.col("shared_keys").alias("exact_click_matches"),
-        )
+    ).select(
+        "checkout_rows",
+        sessions.agg(F.count(F.lit(1))).scalar().alias("session_rows"),
+        "missing_affiliate_session",
+        "missing_click_id",
+        sessions.agg(F.count_if(F.col("has_tracknow_conversion"))).scalar().alias(
+            "converting_sessions"
+        ),
+        overlap.select("shared_keys").scalar().alias("exact_click_matches"),
     )
 
 
