@@ -1,4 +1,4 @@
-"""Pick one row per key by an ordering, as a hash aggregate.
+"""Pick one row per key by an ordering, as an aggregate combined map-side.
 
 ``pick_one`` is the building block for "newest version per order", "newest
 event per click and web session" and "best candidate per order".  A window

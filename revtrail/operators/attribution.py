@@ -14,7 +14,7 @@ after the order may win.
 
 Scale notes.  The obvious SQL form - one left join on ``click = click OR
 session = session`` - plans as a nested-loop join costing orders x bridge rows.
-Here each tier is reduced to one best row per key first (a hash aggregate with
+Here each tier is reduced to one best row per key first (an aggregate with
 map-side combine), so every join is a single-key equi-join that cannot add
 rows.  Orders whose key is NULL are routed to a per-order dummy key instead of
 one NULL hash bucket, so the orders without a click - a large share of all
