@@ -80,16 +80,21 @@ def firm_commission_forecast(
 
 
 def forecast_backtest(
-    daily: DataFrame, cutoff: str, horizon: int = 14, **model: int | float
+    daily: DataFrame, cutoff: str | None = None, horizon: int = 14, **model: int | float
 ) -> DataFrame:
     """Score the forecast on held-out ledger days against a last-value forecast.
 
     The model is fitted on ledger rows dated before ``cutoff`` and compared with
-    the firm-day totals of the ``horizon`` days from ``cutoff``.  Returns per
-    firm the number of scored days, the mean absolute error of the forecast and
-    of a naive forecast repeating the firm's last known day.
+    the firm-day totals of the ``horizon`` days from ``cutoff``; by default the
+    cutoff holds out the last ``horizon`` days of the ledger.  Returns per firm
+    the number of scored days, the mean absolute error of the forecast and of a
+    naive forecast repeating the firm's last known day.
     """
-    day = date_literal(cutoff)
+    if cutoff is None:
+        newest = daily.agg(F.max("commission_date")).scalar()
+        day = F.date_sub(newest, horizon - 1)
+    else:
+        day = date_literal(cutoff)
     train = daily.filter(F.col("commission_date") < day)
     predicted = firm_commission_forecast(train, horizon=horizon, **model)
     actual = (
