@@ -1,4 +1,4 @@
-"""Whole jobs: publishing, reruns, ingestion, quarantine and refresh laws."""
+"""Whole jobs: publishing, reruns, ingestion, quarantine, refresh and tier laws."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from revtrail.operators import checks
-from revtrail.plans import finance, marts, quality
-from revtrail.sources.exports import ingest_exports
+from revtrail.plans import attribution, finance, marts, quality
+from revtrail.sources.exports import EXPORT_TIMESTAMP_FORMAT, ingest_exports
+from revtrail.sources.schemas import EXPORT_RENAMES
 from revtrail.sources.sinks import current_version, publish_table, read_published
 from revtrail.sources.tables import read_source
 from tests.support import assert_same_rows, spark_rows
@@ -97,3 +98,33 @@ def test_refresh_twice_equals_once_and_leaves_other_dates(spark, small_root):
     table = spark.read.parquet(path)
     assert table.filter("firm_id = 'stale'").count() == 0
     assert table.filter("firm_id = 'kept'").count() == 1
+
+
+def test_sessions_export_round_trip(spark, odd_root):
+    folder = tempfile.mkdtemp(prefix="export-")
+    raw = read_source(spark, odd_root, "web_sessions")
+    back = {r: h for h, r in EXPORT_RENAMES["web_sessions"].items()}
+    raw.withColumnsRenamed(back).write.option("timestampFormat", EXPORT_TIMESTAMP_FORMAT).option(
+        "ignoreNullFields", "false"
+    ).json(os.path.join(folder, "sessions"))
+    out = tempfile.mkdtemp(prefix="raw-")
+    written = ingest_exports(spark, {"web_sessions": os.path.join(folder, "sessions")}, out)
+    assert_same_rows(spark_rows(written["web_sessions"]), spark_rows(raw))
+
+
+def test_user_fallback_only_adds_a_tier(spark, odd_root):
+    base = {r.tracknow_order_id: r for r in attribution.build_conversion_attribution(spark, odd_root).collect()}
+    with_users = {r.tracknow_order_id: r for r in attribution.attribute_with_user_fallback(spark, odd_root).collect()}
+    assert base.keys() == with_users.keys()
+    web = ["posthog_session_id", "posthog_distinct_id", "channel", "gclid", "fbclid",
+           "utm_source", "utm_medium", "utm_campaign", "ad_id"]
+    promoted = 0
+    for order_id, row in with_users.items():
+        if row.attribution_method == "user_fallback":
+            promoted += 1
+            undone = row.asDict() | {c: None for c in web} | {
+                "attribution_method": None, "attribution_status": "unattributed"}
+            assert undone == base[order_id].asDict()
+        else:
+            assert row == base[order_id]
+    assert promoted > 0
