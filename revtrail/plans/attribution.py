@@ -8,6 +8,7 @@ the committed table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.operators import attribution as attr
@@ -49,12 +50,18 @@ def build_conversion_attribution(
     """
     raw = read_sources(spark, root, _ATTRIBUTION_SOURCES)
     models = attribution_models(raw)
-    path = output_path(spark, "f_conversion_attribution", out)
-    facts = publish(models["conversion_facts"], path)
-    # conversions, attribution and facts share one row per order and the same
-    # order and firm columns, so their tests read the published table
-    tested = dict(models, conversion_facts=facts, attribution=facts, conversions=facts)
-    run_and_report(tested, _TESTED_MODELS, sibling(path, "f_conversion_attribution_tests"))
+    # The bridge - the largest aggregation, over the touches - feeds both the
+    # facts and its own tests; keep it for the second use instead of rebuilding.
+    bridge = models["bridge"].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = output_path(spark, "f_conversion_attribution", out)
+        facts = publish(models["conversion_facts"], path)
+        # conversions, attribution and facts share one row per order and the
+        # same order and firm columns, so their tests read the published table
+        tested = dict(models, conversion_facts=facts, attribution=facts, conversions=facts)
+        run_and_report(tested, _TESTED_MODELS, sibling(path, "f_conversion_attribution_tests"))
+    finally:
+        bridge.unpersist()
     return facts
 
 

@@ -13,6 +13,7 @@ import datetime as _dt
 import posixpath
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,37 +52,42 @@ def build_all_marts(
     models["stg_ledger"] = staging.stage_ledger(raw["ledger"])
     stg_invoices = staging.stage_invoices(raw["invoices"])
 
-    written = {}
-    written["f_conversion_attribution"] = publish(
-        models["conversion_facts"], posixpath.join(base, "f_conversion_attribution")
-    )
-    written["f_commission_daily"] = publish(
-        recon.commission_daily(models["stg_ledger"]), posixpath.join(base, "f_commission_daily")
-    )
-    written["f_commission_reconciliation"] = publish(
-        recon.reconciliation_facts(
-            recon.reconcile_commission(written["f_commission_daily"], stg_invoices)
-        ),
-        posixpath.join(base, "f_commission_reconciliation"),
-    )
-    written["f_dq_commission_checks"] = publish(
-        recon.reconciliation_checks(written["f_commission_reconciliation"], run_at),
-        posixpath.join(base, "f_dq_commission_checks"),
-    )
+    # The bridge feeds both the facts and its own tests; keep it for the second use.
+    bridge = models["bridge"].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = {}
+        written["f_conversion_attribution"] = publish(
+            models["conversion_facts"], posixpath.join(base, "f_conversion_attribution")
+        )
+        written["f_commission_daily"] = publish(
+            recon.commission_daily(models["stg_ledger"]), posixpath.join(base, "f_commission_daily")
+        )
+        written["f_commission_reconciliation"] = publish(
+            recon.reconciliation_facts(
+                recon.reconcile_commission(written["f_commission_daily"], stg_invoices)
+            ),
+            posixpath.join(base, "f_commission_reconciliation"),
+        )
+        written["f_dq_commission_checks"] = publish(
+            recon.reconciliation_checks(written["f_commission_reconciliation"], run_at),
+            posixpath.join(base, "f_dq_commission_checks"),
+        )
 
-    # conversions and attribution share the published facts' order grain and
-    # order and firm columns, so their tests read the published table
-    tested = dict(
-        models,
-        conversions=written["f_conversion_attribution"],
-        attribution=written["f_conversion_attribution"],
-        conversion_facts=written["f_conversion_attribution"],
-        commission_daily=written["f_commission_daily"],
-        dq_checks=written["f_dq_commission_checks"],
-    )
-    run_and_report(
-        tested, sorted({r.model for r in PROJECT_RULES}), posixpath.join(base, "contract_tests")
-    )
+        # conversions and attribution share the published facts' order grain and
+        # order and firm columns, so their tests read the published table
+        tested = dict(
+            models,
+            conversions=written["f_conversion_attribution"],
+            attribution=written["f_conversion_attribution"],
+            conversion_facts=written["f_conversion_attribution"],
+            commission_daily=written["f_commission_daily"],
+            dq_checks=written["f_dq_commission_checks"],
+        )
+        run_and_report(
+            tested, sorted({r.model for r in PROJECT_RULES}), posixpath.join(base, "contract_tests")
+        )
+    finally:
+        bridge.unpersist()
     counts = [
         written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
