@@ -33,6 +33,9 @@ PREFIXES = {
     "user": "user:",
 }
 
+#: Keys over which the edges of each node are dealt in joins.
+SPREAD = 8
+
 
 def node(kind: str, c: str | Column) -> Column:
     """Typed node text of an identifier column; NULL when the ID is NULL."""
@@ -90,6 +93,17 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
+def _with_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Join each edge with ``lowest`` (one row per ``u``), spreading every node's edges.
+
+    A node can hold a large share of all edges, so the edges of each node are
+    dealt over ``SPREAD`` keys and its one row is sent to all of them.
+    """
+    spread = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)))
+    everywhere = lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return spread.join(everywhere.withColumn("part", F.col("part").cast("long")), ["u", "part"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the node's neighbourhood minimum."""
     adjacent = edges.select("u", "v").unionByName(
@@ -97,8 +111,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     lowest = adjacent.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     return (
-        adjacent.join(lowest, "u")
-        .filter(F.col("v") > F.col("u"))
+        _with_lowest(adjacent.filter(F.col("v") > F.col("u")), lowest)
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
@@ -109,7 +122,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
     own = lowest.select("u", F.col("m").alias("v"))
     others = (
-        edges.join(lowest, "u")
+        _with_lowest(edges, lowest)
         .filter(F.col("v") != F.col("m"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -117,10 +130,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Component label (smallest node text) of every node.
+    """Component label (smallest node) of every node.
 
     ``edges`` holds undirected edges as ``u``, ``v``; ``nodes`` the node list,
-    isolated nodes included.  Returns ``node`` and ``component``.
+    isolated nodes included.  Nodes may be of any type that has an order.  Returns ``node`` and ``component``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = (
