@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """
     documents = read(spark, root, "documents").select("doc_id", "text", "source")
     mixed = source_mixing.mix_sources(documents, ranked_weights(documents), share=1.5)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "_mix.*", "source")
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:

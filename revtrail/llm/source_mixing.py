@@ -65,10 +65,11 @@ def mix_sources(
     ``weights`` has one row per source, with columns ``source`` and ``weight``;
     its NULL source stands for documents without one.  ``share`` is the size of
     the mix as a multiple of all words.  Returns the input's columns and
-    ``size`` (words of the text, 0 for NULL), ``source_size``, ``target`` (words
-    that the source should give) and ``taken`` (words that the document gives,
-    repetitions counted; never over ``max_epochs`` times its size).  Input
-    columns of these names are replaced.
+    ``_mix``, a struct of ``size`` (words of the text, 0 for NULL),
+    ``source_size``, ``target`` (words that the source should give) and ``taken``
+    (words that the document gives, repetitions counted; never over
+    ``max_epochs`` times its size).  Apart from names with a leading underscore,
+    the input may have any other columns.
 
     The fractional pass runs separately in slices of about ``docs_per_slice``
     documents of a source, so a large source isn't one task's work.  Documents
@@ -77,10 +78,9 @@ def mix_sources(
     seed always give the same mix.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    added = ["size", "source_size", "target", "taken"]
-    sized = documents.drop(*added).withColumn("size", word_count(F.col(text_column)))
+    sized = documents.withColumn("_size", word_count(F.col(text_column)))
     totals = sized.groupBy(F.col(source_column).alias("source")).agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("documents")
+        F.sum("_size").alias("source_size"), F.count("*").alias("documents")
     )
     known = weights.select(F.col("source").alias("of"), F.col("weight").cast("double"))
     sources = (
@@ -107,37 +107,45 @@ def mix_sources(
         .withColumn("_slice", F.pmod(F.xxhash64("_order"), F.col("_plan.slices")))
     )
     in_slice = Window.partitionBy("_source", "_slice")
-    before = in_slice.orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = in_slice.orderBy("_order", "_size").rowsBetween(Window.unboundedPreceding, -1)
     fraction = F.col("_plan.epochs") - F.floor("_plan.epochs")
-    left = F.round(fraction * F.sum("size").over(in_slice)) - F.coalesce(
-        F.sum("size").over(before), F.lit(0)
+    left = F.round(fraction * F.sum("_size").over(in_slice)) - F.coalesce(
+        F.sum("_size").over(before), F.lit(0)
     )
-    partly = F.greatest(F.lit(0), F.least(F.col("size"), left)).cast("long")
+    partly = F.greatest(F.lit(0), F.least(F.col("_size"), left)).cast("long")
     return planned.select(
-        *[c for c in documents.columns if c not in added],
-        "size",
-        F.col("_plan.source_size").alias("source_size"),
-        F.col("_plan.target").alias("target"),
-        (F.floor("_plan.epochs") * F.col("size") + partly).alias("taken"),
+        *documents.columns,
+        F.struct(
+            F.col("_size").alias("size"),
+            F.col("_plan.source_size").alias("source_size"),
+            F.col("_plan.target").alias("target"),
+            (F.floor("_plan.epochs") * F.col("_size") + partly).alias("taken"),
+        ).alias("_mix"),
     )
 
 
 def repeat_texts(mixed: DataFrame, text_column: str = "text") -> DataFrame:
-    """Turn ``taken`` into rows: a text as often as the mix takes it whole, and its rest.
+    """Turn what a mix takes into rows: a text as often as the mix takes it whole, and its rest.
 
     The rest of a text is its first words, with the white space between them.
     Texts of which nothing is taken go, but for those that have no words: these
     stay as they are.
     """
-    words = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(1)
-    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
-    blank = r"[\x20\x09-\x0D]"
-    pieces = F.split(F.col(text_column), f"(?<!{blank})(?={blank})|(?<=^)(?={blank})", -1)
-    cut = F.array_join(F.slice(pieces, F.lit(1), rest.cast("int")), "")
+    size, taken = F.col("_mix.size"), F.col("_mix.taken")
+    whole = F.when(size > 0, F.floor(taken / size)).otherwise(1)
+    rest = F.when(size > 0, taken % size).otherwise(0)
+    first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), rest, F.lit("}+"))
     copies = F.concat(
-        F.array_repeat(F.col(text_column), words.cast("int")),
-        F.when(rest > 0, F.array(cut)).otherwise(F.array().cast("array<string>")),
+        F.array_repeat(F.col(text_column), whole.cast("int")),
+        F.when(rest > 0, F.array(F.regexp_substr(F.col(text_column), first_words))).otherwise(
+            F.array().cast("array<string>")
+        ),
+    )
+    exploded = mixed.withColumn("_copy", F.explode(copies))
+    return exploded.select(
+        *[
+            F.col("_copy").alias(text_column) if c == text_column else F.col(c)
+            for c in mixed.columns
+            if c != "_mix"
+        ]
     )
-    others = [c for c in mixed.columns if c not in (text_column, "size", "source_size", "target", "taken")]
-    exploded = mixed.select(*others, F.explode(copies).alias(text_column))
-    return exploded.select(*[c for c in mixed.columns if c in exploded.columns])
