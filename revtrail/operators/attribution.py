@@ -23,6 +23,8 @@ orders - spread over all tasks instead of landing in one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,9 +133,21 @@ def latest_conversions(staged_checkouts: DataFrame) -> DataFrame:
     return picked.select(*staged_checkouts.columns)
 
 
+#: Touch columns from which orders are matched.
+LINK_COLUMNS = [
+    "event_id",
+    "event_at",
+    "affiliate_click_id",
+    "affiliate_session_id",
+    "posthog_session_id",
+    "posthog_distinct_id",
+]
+
+
 def identity_bridge(
     staged_touches: DataFrame,
     keys: tuple[str, ...] = ("affiliate_click_id", "posthog_session_id"),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Link affiliate clicks and sessions to web sessions and visitors.
 
@@ -142,9 +156,12 @@ def identity_bridge(
     NULL equal to NULL.  With the default keys all click-less events of one web
     session collapse to one row even when their affiliate sessions differ, so
     some affiliate sessions never reach the bridge; ``bridge_lost_links`` lists
-    them.  Each row is labelled with its strongest identifier.
+    them.  Each row is labelled with its strongest identifier.  ``columns``
+    (default: all) limits what is read and sorted of the touches; matching orders
+    needs ``LINK_COLUMNS`` only.
     """
-    usable = staged_touches.filter(
+    columns = list(columns or BRIDGE_COLUMNS[:-2])
+    usable = staged_touches.select(*columns).filter(
         F.col("affiliate_click_id").isNotNull()
         | F.col("affiliate_session_id").isNotNull()
         | F.col("posthog_distinct_id").isNotNull()
@@ -161,7 +178,7 @@ def identity_bridge(
         .otherwise(F.lit(3))
     )
     return kept.select(
-        *BRIDGE_COLUMNS[:-2],
+        *columns,
         method.alias("match_method"),
         priority.cast("int").alias("match_priority"),
     )

@@ -11,7 +11,7 @@ order volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.functions.columns import date_literal
@@ -23,8 +23,12 @@ def firm_commission_forecast(
     level_days: int = 28,
     history_days: int = 56,
     z: float = 1.96,
+    after: Column | None = None,
 ) -> DataFrame:
-    """Expected commission per firm for the ``horizon`` days after its last ledger day.
+    """Expected commission per firm for the ``horizon`` days after the ledger ends.
+
+    The forecast begins the day after ``after``, by default the newest date of the
+    whole ledger; a firm without recent rows is forecast from its own last ones.
 
     Returns ``firm_id``, ``forecast_date``, ``expected_commission``,
     ``lower_bound``, ``upper_bound``, ``weekday_factor`` and ``history_days``
@@ -37,6 +41,8 @@ def firm_commission_forecast(
         .agg(F.sum("commission_amount").cast("double").alias("amount"))
         .filter(F.col("amount").isNotNull())
     )
+    if after is None:
+        after = per_day.agg(F.max("commission_date")).scalar()
     last = per_day.groupBy("firm_id").agg(F.max("commission_date").alias("last_date"))
     recent = per_day.join(last, "firm_id").filter(
         F.col("commission_date") > F.date_sub("last_date", history_days)
@@ -57,7 +63,7 @@ def firm_commission_forecast(
     future = firm_stats.select(
         "*",
         F.explode(
-            F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))
+            F.sequence(F.date_add(after, 1), F.date_add(after, horizon))
         ).alias("forecast_date"),
     ).withColumn("dow", F.dayofweek("forecast_date"))
     joined = future.join(weekday, ["firm_id", "dow"], "left")
@@ -96,7 +102,9 @@ def forecast_backtest(
     else:
         day = date_literal(cutoff)
     train = daily.filter(F.col("commission_date") < day)
-    predicted = firm_commission_forecast(train, horizon=horizon, **model)
+    predicted = firm_commission_forecast(
+        train, horizon=horizon, after=F.date_sub(day, 1), **model
+    )
     actual = (
         daily.filter(F.col("commission_date") >= day)
         .groupBy("firm_id", "commission_date")

@@ -17,7 +17,7 @@ import datetime as _dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from revtrail.functions.columns import acquisition_channel, date_literal
 from revtrail.functions.ordering import pick_one
 
 CATEGORICAL = ["channel"]
+#: Slots that category values are hashed to.
+HASH_WIDTH = 1024
 NUMERIC = [
     "log_events",
     "events_missing",
@@ -59,9 +61,9 @@ def session_examples(web_sessions: DataFrame) -> DataFrame:
         "session_id",
         "session_date",
         _category(acquisition_channel()).alias("channel"),
-        F.log1p(
-            F.least(F.greatest(F.coalesce(F.col("events_in_session"), F.lit(0)), F.lit(0)), F.lit(50))
-        ).alias("log_events"),
+        F.log1p(F.greatest(F.coalesce(F.col("events_in_session"), F.lit(0)), F.lit(0))).alias(
+            "log_events"
+        ),
         F.col("events_in_session").isNull().cast("double").alias("events_missing"),
         F.col("gclid").isNotNull().cast("double").alias("has_gclid"),
         F.col("fbclid").isNotNull().cast("double").alias("has_fbclid"),
@@ -72,24 +74,14 @@ def session_examples(web_sessions: DataFrame) -> DataFrame:
 
 def conversion_pipeline(reg_param: float = 0.05, max_iter: int = 100) -> Pipeline:
     """The feature and model stages, unfitted."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                      stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL],
-        outputCols=[f"{c}_vec" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features"
-    )
+    # Campaign tags are free text: hashing keeps the model's width fixed.
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASH_WIDTH)
+    assembler = VectorAssembler(inputCols=["categories", *NUMERIC], outputCol="features")
     model = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
         standardization=True,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def train_conversion_model(examples: DataFrame) -> PipelineModel:

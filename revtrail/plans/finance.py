@@ -23,6 +23,7 @@ from revtrail.plans.common import (
     run_and_report,
     sibling,
 )
+from revtrail.sources.sinks import publish_table, read_published
 from revtrail.sources.tables import read_source
 
 #: Report date of the anomaly report (the live report uses today).
@@ -194,12 +195,8 @@ REFRESH_LAST = "2026-05-31"
 
 
 def store_reconciliation(facts: DataFrame, path: str) -> None:
-    """Create a stored reconciliation table partitioned by ``commission_date``.
-
-    The path must not exist yet; later changes go through
-    ``refresh_stored_reconciliation``, which replaces only the refreshed dates.
-    """
-    facts.write.mode("errorifexists").partitionBy("commission_date").parquet(path)
+    """Publish a stored reconciliation table; ``refresh_stored_reconciliation`` keeps it current."""
+    publish_table(facts, path)
 
 
 def refresh_stored_reconciliation(
@@ -207,22 +204,17 @@ def refresh_stored_reconciliation(
 ) -> DataFrame:
     """Recompute the stored reconciliation for ``first``..``last`` and replace those dates.
 
-    Only the date partitions in the range are rewritten (dynamic partition
-    overwrite); other dates and the NULL-date partition stay as stored.  A
-    rerun rewrites the same partitions with the same rows.
+    Stored rows of the range go, whether or not their dates have fresh rows; rows
+    of other dates and without a date stay as stored.  The table is published as a
+    new version, so readers see the old rows or the new ones and never a mix.
     """
     fresh = recon.reconcile_dates(_daily(spark, root), _invoices(spark, root), first, last)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("commission_date")
-        .parquet(path)
-    )
-    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-    stored = spark.read.parquet(path)
-    return stored.filter(F.col("commission_date").between(lo, hi)).select(
-        *recon.RECONCILIATION_COLUMNS
+    in_range = F.col("commission_date").between(
+        F.lit(first).cast("date"), F.lit(last).cast("date")
     )
+    others = read_published(spark, path).filter(~F.coalesce(in_range, F.lit(False)))
+    publish_table(others.unionByName(fresh.select(*others.columns)), path)
+    return read_published(spark, path).filter(in_range).select(*recon.RECONCILIATION_COLUMNS)
 
 
 def refresh_reconciliation_dates(

@@ -73,12 +73,8 @@ def build_all_marts(
             posixpath.join(base, "f_dq_commission_checks"),
         )
 
-        # conversions and attribution share the published facts' order grain and
-        # order and firm columns, so their tests read the published table
         tested = dict(
             models,
-            conversions=written["f_conversion_attribution"],
-            attribution=written["f_conversion_attribution"],
             conversion_facts=written["f_conversion_attribution"],
             commission_daily=written["f_commission_daily"],
             dq_checks=written["f_dq_commission_checks"],

@@ -52,9 +52,6 @@ def project_models(spark: SparkSession, root: str, run_at=RUN_AT) -> dict[str, D
         recon.reconcile_commission(models["commission_daily"], staging.stage_invoices(raw["invoices"]))
     )
     models["dq_checks"] = recon.reconciliation_checks(facts, run_at)
-    # newest versions, attribution and facts share one row per order with the
-    # same order and firm columns, so their tests run on one frame in one pass
-    models["conversions"] = models["attribution"] = models["conversion_facts"]
     return models
 
 

@@ -84,14 +84,16 @@ def publish_table(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
+    version: str | None = None,
 ) -> str:
     """Write ``df`` as a new committed version of the table at ``path``.
 
-    Returns the version id.  The commit marker is created only after Spark has
+    Readers see the version whose id sorts last; ``version`` is a new id by
+    default.  Returns the id.  The commit marker is created only after Spark has
     committed every task of the write.
     """
     spark = df.sparkSession
-    version = new_version_id()
+    version = version or new_version_id()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

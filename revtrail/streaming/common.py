@@ -1,18 +1,18 @@
 """Building blocks of the incremental jobs.
 
 State that must survive restarts lives in two places only: Structured
-Streaming checkpoints (offsets and state stores) and Parquet tables partitioned
-by a hash bucket of their key.  A micro-batch rewrites only the buckets its
-rows touch, using Spark's dynamic partition overwrite, and every rewrite is a
-pure function of the batch and the stored rows: replaying a batch after a
-failure writes the same partitions again, so the result is exactly-once even
-though the file sink itself is not transactional.
+Streaming checkpoints (offsets) and Parquet tables partitioned by micro-batch.
+A batch writes folders of its own and never those of another, and what it writes
+is a pure function of the batch and of the rows stored before it.  Replaying a
+batch after a failure therefore writes the same folders again, so the result is
+exactly-once even though the file sink itself is not transactional.
 """
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revtrail.functions.ordering import pick_one
-from revtrail.sources.sinks import path_exists
+from revtrail.sources.sinks import (
+    current_version,
+    new_version_id,
+    path_exists,
+    publish_table,
+    read_published,
+)
 
 BUCKET = "_bucket"
+BATCH = "_batch"
 
 #: Default number of key buckets of an upsert table.
 DEFAULT_BUCKETS = 64
@@ -95,14 +102,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 class KeyedTable:
-    """A Parquet table holding one row per key, rewritten partition by partition.
-
-    Rows are partitioned by ``partition`` - by default a hash bucket of the
-    key, or any column that is a function of the key (such as the day of an
-    event) - so a micro-batch rewrites only the partitions its keys fall in.
-    ``upsert`` keeps, per key, the first row under ``order`` among the stored
-    and the new rows: late rows, replays and resent copies all converge to the
-    same table.  ``replace`` lets new rows win outright.
+    """A table of one row per key, kept as the rows that each micro-batch added.
+
+    A batch writes only folders of its own, so nothing stored before it is ever
+    overwritten: a batch that stops half-way is simply written again, and a
+    replay still finds the table as it stood before (``before``).  Reading keeps,
+    per key, the first row under ``order``, or with no ``order`` the row of the
+    newest batch, so late rows, replays and resent copies all converge.
+
+    ``compact`` publishes the merged rows as a new version; later reads start
+    from it and skip the batches it covers.  Rows are spread over partitions by
+    ``partition``: a hash bucket of the key, or any column that is a function of
+    the key, such as the day of an event.
     """
 
     def __init__(
@@ -115,88 +126,83 @@ class KeyedTable:
         partition_type: T.DataType = T.IntegerType(),
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self.path = path
+        self.log = posixpath.join(path, "batches")
+        self.compacted = posixpath.join(path, "compacted")
         self.schema = schema
         self.keys = list(keys)
-        self.order = list(order)
-        self.buckets = buckets
-        self.partition = partition
+        self.order = list(order) or [(BATCH, "desc")]
+        self.partition = partition if partition is not None else bucket_of(self.keys, buckets)
         self.stored_schema = T.StructType(
-            list(schema.fields) + [T.StructField(BUCKET, partition_type, True)]
+            [
+                *schema.fields,
+                T.StructField(BATCH, T.LongType(), True),
+                T.StructField(BUCKET, partition_type, True),
+            ]
         )
 
-    def _partition_expr(self) -> Column:
-        if self.partition is not None:
-            return self.partition
-        return bucket_of(self.keys, self.buckets)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, without the partition column."""
-        return self.read_partitions(spark, None).drop(BUCKET)
-
-    def read_partitions(self, spark: SparkSession, values: list | None) -> DataFrame:
-        """Stored rows of the given partitions (all when None), with the partition column."""
-        stored = read_table(spark, self.path, self.stored_schema)
-        if values is None:
-            return stored
-        return stored.filter(partition_filter(values))
-
-    def _stage(self, batch: DataFrame) -> tuple[DataFrame, list]:
-        staged = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._partition_expr())
-        touched = sorted(
-            (r[0] for r in staged.select(BUCKET).distinct().collect()),
-            key=lambda v: (v is None, v),
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch; adding it again changes nothing."""
+        staged = (
+            batch.select(*self.schema.fieldNames())
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .withColumn(BUCKET, self.partition)
         )
-        return staged, touched
+        replace_partitions(self._merged(staged), self.log, [BATCH, BUCKET], self.keys)
 
-    def _write(self, merged: DataFrame) -> None:
-        # Dynamic partition overwrite stages the new files and swaps each
-        # partition only at job commit, after every task has finished reading
-        # the old files, so the merge may read the partitions it replaces.
-        replace_partitions(merged, self.path, [BUCKET], self.keys)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        picked = pick_one(rows, [*self.keys, BUCKET], self.order)
+        return picked.select(*self.stored_schema.fieldNames())
 
-    def stored_matching(self, batch: DataFrame) -> DataFrame:
-        """Stored rows whose key (NULL-safe) appears in ``batch``.
+    def _stored(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """Every stored row of batches below ``before``, the compacted ones first."""
+        added = read_table(spark, self.log, self.stored_schema)
+        version = current_version(spark, self.compacted)
+        if version is not None:
+            merged = read_published(spark, self.compacted, self.stored_schema)
+            added = merged.unionByName(added.filter(F.col(BATCH) > int(version.split("-")[0])))
+        return added if before is None else added.filter(F.col(BATCH) < before)
 
-        Only the partitions the batch's keys fall in are read.
-        """
-        spark = batch.sparkSession
-        staged, touched = self._stage(batch)
-        stored = self.read_partitions(spark, touched)
-        cond = None
-        for k in self.keys:
-            eq = stored[k].eqNullSafe(staged[k])
-            cond = eq if cond is None else cond & eq
-        return stored.join(staged.select(*self.keys), cond, "left_semi").drop(BUCKET)
-
-    def upsert(self, batch: DataFrame) -> list:
-        """Merge ``batch`` (rows of ``schema``) by ``order``; returns touched partitions.
-
-        Only the touched partitions are read and rewritten.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows."""
+        return self.read_partitions(spark, None)
+
+    def read_partitions(
+        self, spark: SparkSession, values: list | None, before: int | None = None
+    ) -> DataFrame:
+        """Rows of the given partitions (all when None), as of just before a batch."""
+        stored = self._stored(spark, before)
+        if values is not None:
+            stored = stored.filter(partition_filter(values))
+        return self._merged(stored).drop(BATCH, BUCKET)
+
+    def touched(self, spark: SparkSession, batch_id: int) -> list:
+        """Partitions that a batch added rows to."""
+        added = read_table(spark, self.log, self.stored_schema).filter(F.col(BATCH) == batch_id)
+        return [row[0] for row in added.select(BUCKET).distinct().collect()]
+
+    def stored_matching(self, batch: DataFrame, before: int) -> DataFrame:
+        """Rows as of just before a batch whose key (NULL-safe) appears in ``batch``."""
+        stored = self.read_partitions(batch.sparkSession, None, before)
+        same_key = reduce(Column.__and__, (stored[k].eqNullSafe(batch[k]) for k in self.keys))
+        return stored.join(batch.select(*self.keys), same_key, "left_semi")
+
+    def next_batch(self, spark: SparkSession) -> int:
+        """A batch number above every stored one, for rows that come from no stream."""
+        newest = self._stored(spark, None).agg(F.max(BATCH)).first()[0]
+        return 0 if newest is None else newest + 1
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge all batches into a new version.  Run it between runs of the stream.
+
+        Batches stay in place; the owner may remove those that a version covers.
         """
-        spark = batch.sparkSession
-        staged, touched = self._stage(batch)
-        if not touched:
-            return []
-        stored = self.read_partitions(spark, touched)
-        merged = pick_one(stored.unionByName(staged), self.keys + [BUCKET], self.order)
-        self._write(merged.select(*self.stored_schema.fieldNames()))
-        return touched
-
-    def replace(self, batch: DataFrame) -> list:
-        """Store ``batch`` rows in place of stored rows with the same key (NULL-safe)."""
-        spark = batch.sparkSession
-        staged, touched = self._stage(batch)
-        if not touched:
-            return []
-        stored = self.read_partitions(spark, touched)
-        cond = None
-        for k in self.keys:
-            eq = stored[k].eqNullSafe(staged[k])
-            cond = eq if cond is None else cond & eq
-        kept = stored.join(staged.select(*self.keys), cond, "left_anti")
-        self._write(kept.unionByName(staged))
-        return touched
+        through = self.next_batch(spark) - 1
+        if through >= 0:
+            publish_table(
+                self._merged(self._stored(spark, None)),
+                self.compacted,
+                version=f"{through:020d}-{new_version_id()}",
+            )
 
 
 def partition_filter(values: list) -> Column:

@@ -29,13 +29,11 @@ from revtrail.operators import reconciliation as recon
 from revtrail.operators import staging
 from revtrail.sources.schemas import CHECKOUTS, INVOICES, LEDGER, TOUCHES
 from revtrail.functions.ordering import pick_one
-from revtrail.sources.sinks import ensure_checkpoint_dir, path_exists
 from revtrail.streaming.common import (
     BUCKET,
     DEFAULT_BUCKETS,
     KeyedTable,
     bucket_of,
-    partition_filter,
     read_table,
     replace_partitions,
     run_available,
@@ -83,8 +81,8 @@ def identity_bridge_stream(
     """
     table = bridge_table(base)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(_bridge_rows(batch))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(_bridge_rows(batch), batch_id)
 
     writer = stream_source(spark, touches_path, TOUCHES, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_bridge"))
@@ -121,13 +119,17 @@ def conversions_table(base: str) -> KeyedTable:
     )
 
 
-def apply_conversion_updates(table: KeyedTable, raw_rows: DataFrame) -> list:
+def apply_conversion_updates(
+    table: KeyedTable, raw_rows: DataFrame, batch_id: int | None = None
+) -> None:
     """Merge new and changed raw order rows into the canonical conversions table.
 
     Re-applying a batch changes nothing: the kept version of an order depends
     only on the set of versions seen.
     """
-    return table.upsert(staging.stage_checkouts(raw_rows))
+    if batch_id is None:
+        batch_id = table.next_batch(raw_rows.sparkSession)
+    table.append(staging.stage_checkouts(raw_rows), batch_id)
 
 
 def conversion_updates_stream(
@@ -136,8 +138,8 @@ def conversion_updates_stream(
     """Apply a stream of order versions to the canonical conversions table."""
     table = conversions_table(base)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        apply_conversion_updates(table, batch)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_conversion_updates(table, batch, batch_id)
 
     writer = stream_source(spark, checkouts_path, CHECKOUTS, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_conversions"))
@@ -209,8 +211,8 @@ def invoice_upsert_stream(
     """Merge a stream of landed invoice versions into the current-invoice table."""
     table = current_invoices_table(base)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(_typed_invoices(batch))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(_typed_invoices(batch), batch_id)
 
     writer = stream_source(spark, invoices_path, INVOICES, files_per_batch).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_invoices"))
@@ -269,16 +271,18 @@ def touch_counts_stream(
     )
     counts_path = posixpath.join(base, "hourly_counts")
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         events = batch.select(
             "event_id", "event_at", _hour_of("event_at").alias("window_start"),
             "event_type", "posthog_distinct_id",
         )
-        days = log.upsert(events)
+        log.append(events, batch_id)
+        days = log.touched(spark, batch_id)
         if not days:
             return
         counts = (
             log.read_partitions(spark, days)
+            .withColumn(BUCKET, log.partition)
             .groupBy(BUCKET, "window_start", "event_type")
             .agg(
                 F.count_distinct("event_id").alias("events"),
@@ -474,29 +478,6 @@ def anomaly_alert_stream(
 # Conversion attribution
 # --------------------------------------------------------------------------
 
-FACT_SCHEMA = T.StructType(
-    [
-        T.StructField("tracknow_order_id", T.StringType(), True),
-        T.StructField("conversion_at", T.TimestampType(), True),
-        T.StructField("firm_id", T.StringType(), True),
-        T.StructField("firm_name", T.StringType(), True),
-        *[
-            T.StructField(c, T.StringType(), True)
-            for c in [
-                "click_id", "affiliate_session_id", "tracknow_user_id", "posthog_session_id",
-                "posthog_distinct_id", "channel", "gclid", "fbclid", "utm_source",
-                "utm_medium", "utm_campaign", "ad_id",
-            ]
-        ],
-        T.StructField("order_price", T.DecimalType(18, 3), True),
-        T.StructField("commission_gbp", T.DecimalType(18, 3), True),
-        T.StructField("conversion_status", T.StringType(), True),
-        T.StructField("attribution_status", T.StringType(), True),
-        T.StructField("attribution_method", T.StringType(), True),
-    ]
-)
-
-
 LINK_INDEX_SCHEMA = T.StructType(
     [
         T.StructField("tier", T.IntegerType(), True),
@@ -521,18 +502,6 @@ def _buckets(df: DataFrame, cols: list[str]) -> list:
     return [r[0] for r in df.select(bucket_of(cols, DEFAULT_BUCKETS).alias("b")).distinct().collect()]
 
 
-def _sessions_index(spark: SparkSession, sessions: DataFrame, base: str) -> tuple[str, T.StructType]:
-    """Session lookup rows partitioned by a bucket of the session ID, written once."""
-    path = posixpath.join(base, "sessions_index")
-    lookup = attr.session_lookup(staging.session_attributes(staging.stage_sessions(sessions)))
-    schema = T.StructType(lookup.schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
-    if not path_exists(spark, path):
-        replace_partitions(
-            lookup.withColumn(BUCKET, bucket_of(["_web_session"], DEFAULT_BUCKETS)), path, [BUCKET]
-        )
-    return path, schema
-
-
 def conversion_attribution_stream(
     spark: SparkSession,
     checkouts_path: str,
@@ -548,19 +517,23 @@ def conversion_attribution_stream(
     canonical conversions and the bridge, then re-credits exactly the orders the
     batch can affect: its own orders, and every order whose click or affiliate
     session appears on a bridge row the batch added or displaced.  Those orders
-    are attributed with no lookback limit and their fact rows replaced.
+    are attributed with no lookback limit and their winning links replaced.  What the
+    table says of a web session or a firm is looked up when it is returned, so a
+    session exported after its order was credited counts too.
 
     Every lookup reads only the partitions its keys hash to: an order index
-    (match key -> orders) finds the affected orders, a link index (match key ->
-    bridge rows) finds their candidate touches, and a bucketed copy of the
-    session lookup supplies the web fields.  Index entries are only ever added;
+    (match key -> orders) finds the affected orders and a link index (match key ->
+    bridge rows) their candidate touches.  Index entries are only ever added;
     a link entry counts only while the bridge still holds its row, so entries
     of displaced rows are ignored rather than deleted.  The work per batch is
     therefore bounded by the keys the batch touches, not by the tables' size.
     """
     conversions = conversions_table(base)
     bridge = bridge_table(base)
-    facts = KeyedTable(posixpath.join(base, "facts"), FACT_SCHEMA, ["tracknow_order_id"])
+    unmatched = attr.winners_from_best(
+        spark.createDataFrame([], CONVERSION_SCHEMA), spark.createDataFrame([], LINK_INDEX_SCHEMA)
+    )
+    credits = KeyedTable(posixpath.join(base, "credits"), unmatched.schema, ["tracknow_order_id"])
     links = KeyedTable(
         posixpath.join(base, "link_index"),
         LINK_INDEX_SCHEMA,
@@ -575,7 +548,6 @@ def conversion_attribution_stream(
         [("tracknow_order_id", "asc")],
         partition=bucket_of(["tier", "key"], DEFAULT_BUCKETS),
     )
-    sessions_path, sessions_schema = _sessions_index(spark, sessions, base)
 
     order_stream = stream_source(spark, checkouts_path, CHECKOUTS, files_per_batch).select(
         F.struct(*CHECKOUTS.fieldNames()).alias("order"),
@@ -586,8 +558,7 @@ def conversion_attribution_stream(
         F.struct(*TOUCHES.fieldNames()).alias("touch"),
     )
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        ensure_checkpoint_dir(spark)
+    def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         cached = [batch]
 
@@ -603,18 +574,18 @@ def conversion_attribution_stream(
         new_links = _bridge_rows(batch.filter(F.col("touch").isNotNull()).select("touch.*"))
 
         # Orders and their match keys.
-        conversions.upsert(orders)
-        order_keys.upsert(
+        conversions.append(orders, batch_id)
+        order_keys.append(
             attr.order_probes(orders).filter(F.col("tier") > 0).select(
                 "tier", "key", "tracknow_order_id"
-            )
+            ),
+            batch_id,
         )
 
-        # Bridge rows: snapshot what the batch may displace (a reliable
-        # checkpoint, as the merge below rewrites those partitions), then merge.
-        before = bridge.stored_matching(new_links).checkpoint()
-        bridge.upsert(new_links)
-        links.upsert(attr.stack_links(new_links, keep_bridge_key=True))
+        # Bridge rows, and those of earlier batches that they may displace.
+        before = bridge.stored_matching(new_links, batch_id)
+        bridge.append(new_links, batch_id)
+        links.append(attr.stack_links(new_links, keep_bridge_key=True), batch_id)
         touched = keep(
             attr.stack_links(before.unionByName(new_links)).select("tier", "key").distinct()
         )
@@ -630,7 +601,6 @@ def conversion_attribution_stream(
         )
         affected = keep(
             conversions.read_partitions(spark, _buckets(affected_ids, ["tracknow_order_id"]))
-            .drop(BUCKET)
             .join(affected_ids, "tracknow_order_id", "left_semi")
         )
 
@@ -640,7 +610,6 @@ def conversion_attribution_stream(
         )
         candidates = keep(
             links.read_partitions(spark, _buckets(probes, ["tier", "key"]))
-            .drop(BUCKET)
             .join(probes, ["tier", "key"], "left_semi")
         )
         held = bridge.read_partitions(
@@ -662,18 +631,11 @@ def conversion_attribution_stream(
             ["tier", "key"],
             _NEWEST_EVENT,
         )
-        winners = keep(attr.winners_from_best(affected, best))
-
-        # Web fields from the bucketed session lookup.
-        winner_sessions = winners.select(F.col("winner.posthog_session_id").alias("_web_session"))
-        session_rows = read_table(spark, sessions_path, sessions_schema).filter(
-            partition_filter(_buckets(winner_sessions.filter(F.col("_web_session").isNotNull()), ["_web_session"]))
-        ).drop(BUCKET)
-        attributed = attr.credit_sessions(winners, session_rows)
-        facts.replace(attr.conversion_facts(attributed, firms))
+        credits.append(attr.winners_from_best(affected, best), batch_id)
         for df in cached:
             df.unpersist()
 
     writer = order_stream.unionByName(touch_stream).writeStream.foreachBatch(apply)
     run_available(writer, posixpath.join(base, "_checkpoint_attribution"))
-    return facts.read(spark)
+    lookup = attr.session_lookup(staging.session_attributes(staging.stage_sessions(sessions)))
+    return attr.conversion_facts(attr.credit_sessions(credits.read(spark), lookup), firms)

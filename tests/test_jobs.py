@@ -91,11 +91,15 @@ def test_refresh_twice_equals_once_and_leaves_other_dates(spark, small_root):
         "firm_id", F.lit("kept")
     )
     inside = stale.withColumn("commission_date", F.lit("2026-05-15").cast("date"))
-    finance.store_reconciliation(stored.unionByName(inside).unionByName(outside), path)
-    once = spark_rows(finance.refresh_stored_reconciliation(spark, small_root, path, "2026-05-01", "2026-05-31"))
-    twice = spark_rows(finance.refresh_stored_reconciliation(spark, small_root, path, "2026-05-01", "2026-05-31"))
+    # a date of the range for which nothing can be computed any more
+    gone = stale.withColumn("commission_date", F.lit("2026-06-10").cast("date"))
+    finance.store_reconciliation(
+        stored.unionByName(inside).unionByName(outside).unionByName(gone), path
+    )
+    once = spark_rows(finance.refresh_stored_reconciliation(spark, small_root, path, "2026-05-01", "2026-06-30"))
+    twice = spark_rows(finance.refresh_stored_reconciliation(spark, small_root, path, "2026-05-01", "2026-06-30"))
     assert_same_rows(once, twice)
-    table = spark.read.parquet(path)
+    table = read_published(spark, path)
     assert table.filter("firm_id = 'stale'").count() == 0
     assert table.filter("firm_id = 'kept'").count() == 1
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revtrail.plans import reference_sql
 from revtrail.sources.tables import read_source
 from revtrail.streaming import jobs
-from revtrail.streaming.common import SLICES_SETTING
+from revtrail.streaming.common import SLICES_SETTING, KeyedTable
 from tests.conftest import data_dir
 from tests.support import assert_same_rows, duck_rows, spark_rows
 
@@ -133,7 +133,7 @@ def test_conversion_attribution_recredits_orders(spark, odd, scratch):
     assert_same_rows(spark_rows(got), expected(odd, "conversion_attribution"))
 
 
-def test_displaced_bridge_row_uncredits_an_order(spark, scratch):
+def test_displaced_bridge_row_uncredits_an_order(spark, scratch, monkeypatch):
     """A newer click-less touch of the same web session displaces the bridge row
     an order matched on, so the order loses its credit.  Rows are made up."""
     from tests.builders import order, table, touch, web_session
@@ -150,6 +150,52 @@ def test_displaced_bridge_row_uncredits_an_order(spark, scratch):
     table(spark, "touches", [touch("e2", "2026-05-01 10:00", aff="a_new", session="s1")]).write.mode(
         "append"
     ).parquet(touches)
+    # Stop the run after each of its writes in turn, then let it finish.
+    append = KeyedTable.append
+    for writes in range(6):
+        left = [writes]
+
+        def stopping(self, batch, batch_id):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            append(self, batch, batch_id)
+
+        monkeypatch.setattr(KeyedTable, "append", stopping)
+        if writes < 5:
+            with pytest.raises(Exception, match="stopped"):
+                jobs.conversion_attribution_stream(spark, orders, touches, sessions, firms, base)
+    monkeypatch.setattr(KeyedTable, "append", append)
     after = jobs.conversion_attribution_stream(spark, orders, touches, sessions, firms, base).first()
     assert after.attribution_status == "unattributed"
     assert after.posthog_session_id is None
+
+
+def test_sessions_exported_later_fill_web_fields(spark, scratch):
+    """The order is credited before its web session is exported.  Rows are made up."""
+    from tests.builders import order, table, touch, web_session
+
+    orders, touches = os.path.join(scratch, "checkouts"), os.path.join(scratch, "touches")
+    table(spark, "checkouts", [order("o1", "2026-05-02 12:00", aff="a1")]).write.parquet(orders)
+    table(spark, "touches", [touch("e1", "2026-05-01 09:00", aff="a1", session="s1")]).write.parquet(touches)
+    firms = table(spark, "firms", [{"id": "f1", "name": "Firm One"}])
+    found = []
+    for sessions in ([], [web_session("s1", utm_source="Bing")]):
+        found.append(
+            jobs.conversion_attribution_stream(
+                spark, orders, touches, table(spark, "web_sessions", sessions), firms,
+                os.path.join(scratch, "job"),
+            ).first()
+        )
+    assert [r.posthog_session_id for r in found] == [None, "s1"]
+    assert {r.attribution_status for r in found} == {"attributed"}
+
+
+def test_compaction_changes_nothing(spark, odd, scratch):
+    landing, base = os.path.join(scratch, "touches"), os.path.join(scratch, "job")
+    land(spark, odd, "touches", "event_id", landing, range(0, 3))
+    jobs.identity_bridge_stream(spark, landing, base, files_per_batch=1)
+    jobs.bridge_table(base).compact(spark)
+    land(spark, odd, "touches", "event_id", landing, range(3, PARTS))
+    got = jobs.identity_bridge_stream(spark, landing, base, files_per_batch=1)
+    assert_same_rows(spark_rows(got), expected(odd, "identity_bridge"))
