@@ -52,11 +52,11 @@ def build_conversion_attribution(
     models = attribution_models(raw)
     # The bridge - the largest aggregation, over the touches - feeds both the
     # facts and its own tests; keep it for the second use instead of rebuilding.
-    bridge = models["bridge"].persist(StorageLevel.MEMORY_AND_DISK)
+    bridge = models["links"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         path = output_path(spark, "f_conversion_attribution", out)
         facts = publish(models["conversion_facts"], path)
-        tested = dict(models, conversion_facts=facts)
+        tested = dict(models, conversion_facts=facts, bridge=bridge)
         run_and_report(tested, _TESTED_MODELS, sibling(path, "f_conversion_attribution_tests"))
     finally:
         bridge.unpersist()
@@ -73,7 +73,7 @@ def attribute_with_user_fallback(spark: SparkSession, root: str) -> DataFrame:
     raw = read_sources(spark, root, _ATTRIBUTION_SOURCES + ["identity_links"])
     m = attribution_models(raw)
     attributed = attr.attribute_conversions(
-        m["conversions"], m["bridge"], m["session_attributes"], raw["identity_links"]
+        m["conversions"], m["links"], m["session_attributes"], raw["identity_links"]
     )
     return attr.conversion_facts(attributed, raw["firms"])
 

@@ -30,10 +30,12 @@ def attribution_models(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     m["stg_touches"] = staging.stage_touches(raw["touches"])
     m["stg_sessions"] = staging.stage_sessions(raw["web_sessions"])
     m["conversions"] = attr.latest_conversions(m["stg_checkouts"])
-    m["bridge"] = attr.identity_bridge(m["stg_touches"], columns=attr.LINK_COLUMNS)
+    m["bridge"] = attr.identity_bridge(m["stg_touches"])
+    # The same rows with only the columns that matching orders needs.
+    m["links"] = attr.identity_bridge(m["stg_touches"], columns=attr.LINK_COLUMNS)
     m["session_attributes"] = staging.session_attributes(m["stg_sessions"])
     m["attribution"] = attr.attribute_conversions(
-        m["conversions"], m["bridge"], m["session_attributes"]
+        m["conversions"], m["links"], m["session_attributes"]
     )
     m["conversion_facts"] = attr.conversion_facts(m["attribution"], raw["firms"])
     return m

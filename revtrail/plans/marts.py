@@ -53,7 +53,7 @@ def build_all_marts(
     stg_invoices = staging.stage_invoices(raw["invoices"])
 
     # The bridge feeds both the facts and its own tests; keep it for the second use.
-    bridge = models["bridge"].persist(StorageLevel.MEMORY_AND_DISK)
+    bridge = models["links"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = {}
         written["f_conversion_attribution"] = publish(
@@ -75,6 +75,7 @@ def build_all_marts(
 
         tested = dict(
             models,
+            bridge=bridge,
             conversion_facts=written["f_conversion_attribution"],
             commission_daily=written["f_commission_daily"],
             dq_checks=written["f_dq_commission_checks"],

@@ -46,6 +46,7 @@ def project_models(spark: SparkSession, root: str, run_at=RUN_AT) -> dict[str, D
     """Every model the project's contract tests cover, built from ``root``."""
     raw = read_sources(spark, root, _ALL)
     models = attribution_models(raw)
+    models["bridge"] = models["links"]
     models["stg_ledger"] = staging.stage_ledger(raw["ledger"])
     models["commission_daily"] = recon.commission_daily(models["stg_ledger"])
     facts = recon.reconciliation_facts(
