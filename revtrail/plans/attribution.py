@@ -81,14 +81,16 @@ def attribute_with_user_fallback(spark: SparkSession, root: str) -> DataFrame:
 def bridge_lost_links(spark: SparkSession, root: str) -> DataFrame:
     """Affiliate sessions seen in touches that the bridge drops."""
     touches = staging.stage_touches(read_source(spark, root, "touches"))
-    return reports.bridge_lost_links(touches, attr.identity_bridge(touches))
+    return reports.bridge_lost_links(touches, attr.identity_bridge(touches, columns=attr.LINK_COLUMNS))
 
 
 def attributed_missing_session(spark: SparkSession, root: str) -> DataFrame:
     """Attributed orders whose winning touch names no known web session."""
     raw = read_sources(spark, root, ["checkouts", "touches", "web_sessions"])
     staged = staging.stage_checkouts(raw["checkouts"])
-    bridge = attr.identity_bridge(staging.stage_touches(raw["touches"]))
+    bridge = attr.identity_bridge(
+        staging.stage_touches(raw["touches"]), columns=attr.LINK_COLUMNS
+    )
     winners = attr.winning_touches(attr.latest_conversions(staged), bridge)
     return reports.attributed_missing_session(winners, raw["web_sessions"])
 
@@ -97,7 +99,9 @@ def touch_to_order_lag(spark: SparkSession, root: str) -> DataFrame:
     """Hours from the winning touch to the order, per attribution method."""
     raw = read_sources(spark, root, ["checkouts", "touches"])
     conversions = attr.latest_conversions(staging.stage_checkouts(raw["checkouts"]))
-    bridge = attr.identity_bridge(staging.stage_touches(raw["touches"]))
+    bridge = attr.identity_bridge(
+        staging.stage_touches(raw["touches"]), columns=attr.LINK_COLUMNS
+    )
     return reports.touch_to_order_lag(conversions, attr.winning_touches(conversions, bridge))
 
 

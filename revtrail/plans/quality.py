@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.columns import utc_midnight
 from revtrail.operators import checks, staging
-from revtrail.operators.attribution import identity_bridge
+from revtrail.operators.attribution import LINK_COLUMNS, identity_bridge
 from revtrail.operators import reconciliation as recon
 from revtrail.operators.quality import (
     BRIDGE_METHODS,
@@ -89,7 +89,7 @@ def unique_violations(spark: SparkSession, root: str) -> DataFrame:
 def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the declared lists of status, bridge labels and check results."""
     raw = read_sources(spark, root, ["checkouts", "touches"])
-    bridge = identity_bridge(staging.stage_touches(raw["touches"]))
+    bridge = identity_bridge(staging.stage_touches(raw["touches"]), columns=LINK_COLUMNS)
     dq = recon.reconciliation_checks(reconciliation_from(spark, root), RUN_AT)
     return checks.accepted_value_violations(
         [
