@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from corpus import by_id, documents, odd_texts, varied_texts
+from corpus import by_id, documents, varied_texts
 from revtrail.llm.exact_duplicates import exact_duplicates
 from revtrail.llm.near_duplicates import near_duplicates
 from revtrail.llm.near_vectors import band_plan, near_vectors
