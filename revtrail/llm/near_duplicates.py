@@ -7,10 +7,13 @@ of a bin that is not empty, taken in an order of its own (optimal
 densification), so short texts get full signatures too.
 
 Signatures are cut into bands.  Documents that agree on a band share a bucket,
-and every bucket proposes links from its smallest document to each of the
-others: a star, whose size is that of the bucket however many copies it holds.
-Proposed links are confirmed on the full shingle sets, and documents joined by
-confirmed links form a group.
+and every bucket proposes links from one of its documents to each of the others:
+a star, whose size is that of the bucket however many copies it holds.  The
+centre is the document that meets the most others over all its buckets.  Copies
+edited in different places are often too far from each other and near enough
+only to the text that they come from, and that text meets more of them than they
+do.  Proposed links are confirmed on the full shingle sets, and documents joined
+by confirmed links form a group.
 
 Documents with equal shingle sets are one node of the search, so thousands of
 copies cost no more than one document after the first aggregate.
@@ -153,14 +156,17 @@ def near_duplicates(
     # Copies have equal bands, so any row's will do.
     sets = usable.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     placed = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
+    crowds = placed.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = placed.join(crowds, "band").checkpoint()
+    reach = shared.groupBy("id").agg(F.sum("members").alias("reach"))
     centres = (
-        placed.groupBy("band")
-        .agg(F.min(F.struct("id", "n_shingles")).alias("centre"), F.count("*").alias("members"))
-        .filter("members > 1")
+        shared.join(reach, "id")
+        .groupBy("band")
+        .agg(F.min(F.struct(-F.col("reach"), "id", "n_shingles")).alias("centre"))
     )
     # A smaller set than `percent` of the larger can't overlap it by that much.
     proposed = (
-        placed.join(centres, "band")
+        shared.join(centres, "band")
         .filter("id != centre.id")
         .filter(
             F.least("n_shingles", "centre.n_shingles") * 100

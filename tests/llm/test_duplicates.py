@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from corpus import by_id, documents, varied_texts
+from corpus import by_id, documents, varied_texts, words
 from revtrail.llm.exact_duplicates import exact_duplicates
 from revtrail.llm.near_duplicates import near_duplicates
 from revtrail.llm.near_vectors import band_plan, near_vectors
@@ -51,6 +52,22 @@ def test_near_duplicates_match_brute_force(spark, width, percent):
     assert all(r["kept"] == (i == expected[i]) for i, r in found.items())
 
 
+def test_copies_that_are_near_to_their_original_alone_are_found(spark):
+    original = words(5, 300)
+    texts = []
+    for k in range(60):
+        copy = list(original)
+        for place in random.Random(k).sample(range(10, 290, 10), 5):
+            copy[place] = f"edit{k}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t, 5) for t in texts]
+    apart = [100 * len(a & b) < 80 * len(a | b) for a, b in combinations(sets, 2)]
+    assert sum(apart) > 0.9 * len(apart)
+    texts.insert(40, " ".join(original))
+    found = by_id(near_duplicates(documents(spark, texts)))
+    assert {r["component_id"] for r in found.values()} == {0}
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     text = "the same few words in a row"
     rows = near_duplicates(documents(spark, [text] * 4, [None, 7, 5, 5])).collect()
