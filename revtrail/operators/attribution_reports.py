@@ -268,3 +268,40 @@ def session_channel_mix(web_sessions: DataFrame) -> DataFrame:
             F.when(F.col("has_tracknow_conversion"), F.col("session_id"))
         ).alias("converting_sessions"),
     )
+
+
+def locate_identifier_loss(conversions: DataFrame, touches: DataFrame) -> DataFrame:
+    """Where orders without an affiliate session lost it, and whether it can be recovered.
+
+    An order's touches are those with its click ID.  ``loss_stage`` is ``no_click``,
+    ``click_not_tracked`` (no touches), ``session_not_captured`` (touches without
+    an affiliate session) or ``lost_after_capture``.  ``recovered_session_id`` is the
+    touches' affiliate session where they agree on one.
+    """
+    # The smallest and largest ID tell whether there is one, several or none.
+    tracked = (
+        touches.filter(F.col("affiliate_click_id").isNotNull())
+        .groupBy("affiliate_click_id")
+        .agg(
+            F.min("affiliate_session_id").alias("_lowest"),
+            F.max("affiliate_session_id").alias("_highest"),
+            F.lit(True).alias("_tracked"),
+        )
+    )
+    lost = conversions.filter(F.col("affiliate_session_id").isNull()).select(
+        "tracknow_order_id", "click_id", F.col("referral_bonus").alias("commission_gbp")
+    )
+    found = attr.lookup_by_key(lost, "click_id", tracked, "affiliate_click_id", "tracknow_order_id")
+    return found.select(
+        "tracknow_order_id",
+        "click_id",
+        "commission_gbp",
+        F.when(F.col("click_id").isNull(), F.lit("no_click"))
+        .when(F.col("_tracked").isNull(), F.lit("click_not_tracked"))
+        .when(F.col("_lowest").isNull(), F.lit("session_not_captured"))
+        .otherwise(F.lit("lost_after_capture"))
+        .alias("loss_stage"),
+        F.when(F.col("_lowest") == F.col("_highest"), F.col("_lowest")).alias(
+            "recovered_session_id"
+        ),
+    )

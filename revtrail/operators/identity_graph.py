@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtrail.functions.columns import utc_date
+from revtrail.functions.columns import acquisition_channel
 from revtrail.sources.sinks import ensure_checkpoint_dir
 
 #: Node prefixes by identifier kind.
@@ -93,14 +93,14 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def _with_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Join each edge with ``lowest`` (one row per ``u``), spreading every node's edges.
+def spread_join(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Join ``rows`` (``u``, ``v``) with ``values``, one row per ``u``.
 
-    A node can hold a large share of all edges, so the edges of each node are
-    dealt over ``SPREAD`` keys and its one row is sent to all of them.
+    One ``u`` can hold a large share of all rows, so the rows of each are dealt
+    by ``v`` over ``SPREAD`` keys and its one value is sent to all of them.
     """
-    spread = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)))
-    everywhere = lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = rows.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)))
+    everywhere = values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     return spread.join(everywhere.withColumn("part", F.col("part").cast("long")), ["u", "part"])
 
 
@@ -111,7 +111,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     lowest = adjacent.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     return (
-        _with_lowest(adjacent.filter(F.col("v") > F.col("u")), lowest)
+        spread_join(adjacent.filter(F.col("v") > F.col("u")), lowest)
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
@@ -122,7 +122,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
     own = lowest.select("u", F.col("m").alias("v"))
     others = (
-        _with_lowest(edges, lowest)
+        spread_join(edges, lowest)
         .filter(F.col("v") != F.col("m"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -133,7 +133,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     """Component label (smallest node) of every node.
 
     ``edges`` holds undirected edges as ``u``, ``v``; ``nodes`` the node list,
-    isolated nodes included.  Nodes may be of any type that has an order.  Returns ``node`` and ``component``.
+    isolated nodes included.  Nodes may be of any type that has an order.  Returns
+    ``node`` and ``component``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = (
@@ -160,7 +161,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
 def with_component_size(labels: DataFrame) -> DataFrame:
     """Add ``component_size``: the number of nodes sharing the component."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("node", "component", "component_size")
+    members = labels.select(F.col("component").alias("u"), F.col("node").alias("v"))
+    return spread_join(members, sizes.withColumnRenamed("component", "u")).select(
+        F.col("v").alias("node"), F.col("u").alias("component"), "component_size"
+    )
 
 
 def identity_components(
@@ -171,6 +175,53 @@ def identity_components(
     return with_component_size(connected_components(edges, nodes))
 
 
+def latest_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The latest session at or before each order, among those of the order's groups.
+
+    ``orders`` has ``group``, ``ts`` and ``tracknow_order_id``; ``sessions`` has
+    ``group``, ``ts`` and ``session``, a struct that begins with the start and the
+    session ID, so the largest ID wins among sessions of one start.  Returns
+    ``group``, ``tracknow_order_id`` and ``session`` where there is one.
+
+    Rows are put in order within a minute of a group.  Earlier minutes count
+    through one row each, so a group that holds most of all sessions is spread
+    over as many tasks as it has minutes, and only those single rows meet.
+    """
+    minute = F.date_trunc("minute", "ts").alias("minute")
+    no_session = F.lit(None).cast(sessions.schema["session"].dataType).alias("session")
+    no_order = F.lit(None).cast("string").alias("tracknow_order_id")
+    rows = sessions.select(
+        "group", minute, "ts", F.lit(0).alias("kind"), "session", no_order
+    ).unionByName(
+        orders.select(
+            "group", minute, "ts", F.lit(1).alias("kind"), no_session, "tracknow_order_id"
+        )
+    )
+    within = Window.partitionBy("group", "minute").orderBy("ts", "kind")
+    same_minute = rows.select(
+        "group",
+        "minute",
+        "kind",
+        "tracknow_order_id",
+        F.max("session").over(within).alias("same_minute"),
+    ).filter("kind = 1")
+    before = Window.partitionBy("group").orderBy("minute").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier = (
+        rows.groupBy("group", "minute")
+        .agg(F.max("session").alias("session"))
+        .select("group", "minute", F.max("session").over(before).alias("earlier"))
+    )
+    return (
+        same_minute.join(earlier, ["group", "minute"])
+        .select(
+            "group", "tracknow_order_id", F.coalesce("same_minute", "earlier").alias("session")
+        )
+        .filter(F.col("session").isNotNull())
+    )
+
+
 def graph_attribution(
     facts: DataFrame,
     conversions: DataFrame,
@@ -180,13 +231,14 @@ def graph_attribution(
 ) -> DataFrame:
     """Credit orders through the multi-hop identity graph.
 
-    Orders keep their direct (click or affiliate-session) attribution.  An
-    order without one is credited to the latest web session that started at or
-    before the order in the order's identity component, where the order row
-    itself links its click, affiliate session and affiliate user.  The as-of
-    lookup is split by day: the latest session of earlier days comes from a
-    per-component running maximum over day summaries, and only same-day rows
-    are ordered together, so a busy component never lands in one task whole.
+    Orders matched by click or affiliate session keep the session that earned
+    them.  Any other order is credited to the latest web session at or before it,
+    looked for near the order first:
+
+    * ``linked_visitor`` - sessions of the affiliate user's own visitors.  A visitor
+      shared by several users, such as a monitor, belongs to the one linked last.
+    * ``identity_group`` - sessions anywhere in the order's identity component,
+      where the order row itself links its click, affiliate session and user.
     """
     order_nodes = [
         node("click", "click_id"),
@@ -196,101 +248,88 @@ def graph_attribution(
     rows = identity_rows(touches, web_sessions, identity_links).unionByName(
         row_nodes(conversions, order_nodes)
     )
-    edges, nodes = edges_and_nodes(rows)
-    labels = connected_components(edges, nodes)
+    labels = connected_components(*edges_and_nodes(rows)).select(
+        F.col("node").alias("u"), F.struct(F.lit(2).alias("tier"), "component").alias("group")
+    )
 
-    orders = conversions.select(
+    open_orders = conversions.join(
+        facts.filter(F.col("attribution_method").isNull()).select("tracknow_order_id"),
         "tracknow_order_id",
+        "left_semi",
+    ).select(
+        F.col("tracknow_order_id").alias("v"),
         F.col("created_at").alias("ts"),
-        F.array_min(F.array_compact(F.array(*order_nodes))).alias("node"),
-    ).join(labels, "node")
-    sessions = (
-        web_sessions.filter(F.col("session_start_at").isNotNull())
-        .select(
-            node("session", "session_id").alias("node"),
-            F.col("session_start_at").alias("ts"),
-            F.struct(
-                F.col("session_start_at").alias("start"),
-                F.col("session_id").alias("session_id"),
-                (
-                    F.when(F.col("gclid").isNotNull(), F.lit("google"))
-                    .when(F.col("fbclid").isNotNull(), F.lit("meta"))
-                    .otherwise(F.lower("utm_source"))
-                ).alias("channel"),
-                "utm_source",
-                "utm_medium",
-                "utm_campaign",
-            ).alias("session"),
-        )
-        .join(labels, "node")
+        node("user", "tracknow_user_id").alias("user"),
+        F.array_min(F.array_compact(F.array(*order_nodes))).alias("u"),
     )
-    day = utc_date("ts").alias("day")
-    newest = F.struct(F.col("session.start"), F.col("session.session_id"))
-    per_day = sessions.groupBy("component", day).agg(
-        F.max_by("session", newest).alias("session")
-    )
-    same_day = sessions.select(
-        "component", day, "ts", F.lit(0).alias("kind"), "session",
-        F.lit(None).cast("string").alias("tracknow_order_id"),
-    ).unionByName(
-        orders.select(
-            "component", day, "ts", F.lit(1).alias("kind"),
-            F.lit(None).cast(sessions.schema["session"].dataType).alias("session"),
-            "tracknow_order_id",
+    own = F.struct(F.lit(1).alias("tier"), F.col("user").alias("component")).alias("group")
+    orders = (
+        spread_join(open_orders, labels)
+        .select("group", "ts", F.col("v").alias("tracknow_order_id"))
+        .unionByName(
+            open_orders.filter(F.col("user").isNotNull()).select(
+                own, "ts", F.col("v").alias("tracknow_order_id")
+            )
         )
     )
-    within = Window.partitionBy("component", "day").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, 0
+
+    owners = (
+        identity_links.filter(F.col("posthog_distinct_id").isNotNull())
+        .filter(F.col("tracknow_user_id").isNotNull())
+        .groupBy(F.col("posthog_distinct_id").alias("u"))
+        .agg(F.max(F.struct("linked_at", "tracknow_user_id")).alias("last"))
+        .select("u", node("user", F.col("last.tracknow_user_id")).alias("user"))
     )
-    asof = same_day.select(
-        "component", "day", "kind", "tracknow_order_id",
-        F.last("session", ignorenulls=True).over(within).alias("same_day"),
-    ).filter(F.col("kind") == 1)
-    # Latest session of any earlier day: a running maximum over one row per
-    # session-day and order-day of a component; order-days sort before the
-    # session-day of the same date, so only earlier days count.
-    day_rows = per_day.select("component", "day", F.lit(1).alias("kind"), "session").unionByName(
-        asof.select("component", "day").distinct().select(
-            "component", "day", F.lit(0).alias("kind"),
-            F.lit(None).cast(sessions.schema["session"].dataType).alias("session"),
-        )
+    sessions = web_sessions.filter(
+        F.col("session_start_at").isNotNull() & F.col("session_id").isNotNull()
+    ).select(
+        F.col("session_id").alias("v"),
+        F.col("distinct_id").alias("u"),
+        F.col("session_start_at").alias("ts"),
+        F.struct(
+            F.col("session_start_at").alias("start"),
+            "session_id",
+            acquisition_channel().alias("channel"),
+            "utm_source",
+            "utm_medium",
+            "utm_campaign",
+        ).alias("session"),
     )
-    running = Window.partitionBy("component").orderBy("day", "kind").rowsBetween(
-        Window.unboundedPreceding, 0
+    grouped = (
+        sessions.withColumn("u", node("session", "v"))
+        .join(labels, "u")
+        .select("group", "ts", "session")
+        .unionByName(spread_join(sessions, owners).select(own, "ts", "session"))
     )
-    key = F.when(F.col("session").isNotNull(), newest)
-    earlier = day_rows.select(
-        "component", "day", "kind", F.max_by("session", key).over(running).alias("earlier")
-    ).filter(F.col("kind") == 0).drop("kind")
-    credited = asof.join(earlier, ["component", "day"], "left").select(
-        "tracknow_order_id",
-        "component",
-        F.coalesce("same_day", "earlier").alias("graph_session"),
+    credited = (
+        latest_sessions(orders, grouped)
+        .groupBy("tracknow_order_id")
+        .agg(F.min_by(F.struct("group.tier", "session"), "group.tier").alias("credit"))
+        .select("tracknow_order_id", "credit.tier", "credit.session")
     )
-    direct = facts.select(
-        "tracknow_order_id", "conversion_at", "firm_id", "commission_gbp",
-        F.col("attribution_method").alias("direct_method"),
-    )
-    out = direct.join(credited, "tracknow_order_id", "left")
     method = F.coalesce(
-        F.col("direct_method"),
-        F.when(F.col("graph_session").isNotNull(), F.lit("identity_graph")),
+        "attribution_method",
+        F.when(F.col("tier") == 1, F.lit("linked_visitor")).when(
+            F.col("tier") == 2, F.lit("identity_group")
+        ),
     )
-    return out.select(
+    web = {
+        "posthog_session_id": "session_id",
+        "channel": "channel",
+        "utm_source": "utm_source",
+        "utm_medium": "utm_medium",
+        "utm_campaign": "utm_campaign",
+    }
+    joined = facts.join(credited, "tracknow_order_id", "left")
+    return joined.select(
         "tracknow_order_id",
         "conversion_at",
         "firm_id",
         "commission_gbp",
-        "direct_method",
-        F.col("component").alias("graph_component"),
-        F.col("graph_session.session_id").alias("graph_session_id"),
-        F.col("graph_session.start").alias("graph_session_start_at"),
-        F.col("graph_session.channel").alias("graph_channel"),
-        F.col("graph_session.utm_source").alias("graph_utm_source"),
-        F.col("graph_session.utm_medium").alias("graph_utm_medium"),
-        F.col("graph_session.utm_campaign").alias("graph_utm_campaign"),
-        method.alias("attribution_method"),
+        # An order has either a direct match or a credited session.
+        *[F.coalesce(F.col(own_name), F.col(f"session.{c}")).alias(own_name) for own_name, c in web.items()],
         F.when(method.isNotNull(), F.lit("attributed"))
         .otherwise(F.lit("unattributed"))
         .alias("attribution_status"),
+        method.alias("attribution_method"),
     )

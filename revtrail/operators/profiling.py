@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.columns import (
@@ -185,38 +185,44 @@ def distribution_by_flag(
 
     For a dimension, rows with a NULL category are left out; the flag is
     ``flag_col IS NULL``.  Every category occurring is reported under every
-    flag value occurring, a pair that never occurs giving 0.  Counts are kept
-    per category with one column per flag value, so zero cells need no join.
+    flag value occurring, a pair that never occurs giving 0.  All dimensions are
+    counted in one pass over the rows, with one column per flag value, so zero
+    cells need no join.
     """
-    flag = F.col(flag_col).isNull()
-    parts = []
-    for dim in dimensions:
-        rows = df.filter(F.col(dim).isNotNull()).select(
-            F.col(dim).cast("string").alias("category"), flag.alias("_flag")
-        )
-        per_category = rows.groupBy("category").agg(
-            F.count_if(F.col("_flag")).alias("_t"), F.count_if(~F.col("_flag")).alias("_f")
+    missing = F.col(flag_col).isNull()
+    values = F.array(
+        *[
+            F.struct(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("category"))
+            for dim in dimensions
+        ]
+    )
+    counts = (
+        df.select(missing.alias("_missing"), F.explode(values).alias("_value"))
+        .select("_missing", "_value.*")
+        .filter(F.col("category").isNotNull())
+        .groupBy("dimension", "category")
+        .agg(F.count_if("_missing").alias("_t"), F.count_if(~F.col("_missing")).alias("_f"))
+    )
+    whole = Window.partitionBy("dimension")
+
+    def cell(flag: bool, count: str) -> Column:
+        return F.struct(
+            F.lit(flag).alias("flag"),
+            F.col(count).alias("n"),
+            F.sum(count).over(whole).alias("total"),
         )
-        flagged_total = per_category.agg(F.sum("_t")).scalar()
-        other_total = per_category.agg(F.sum("_f")).scalar()
-        long = per_category.select(
+
+    return (
+        counts.select("dimension", "category", F.array(cell(True, "_t"), cell(False, "_f")).alias("_c"))
+        .select("dimension", "category", F.explode("_c").alias("_cell"))
+        .filter(F.col("_cell.total") > 0)
+        .select(
+            "dimension",
+            F.col("_cell.flag").alias(flag_name),
             "category",
-            F.explode(
-                F.array(
-                    F.struct(F.lit(True).alias("flag"), F.col("_t").alias("n"), flagged_total.alias("total")),
-                    F.struct(F.lit(False).alias("flag"), F.col("_f").alias("n"), other_total.alias("total")),
-                )
-            ).alias("_cell"),
-        )
-        parts.append(
-            long.filter(F.col("_cell.total") > 0).select(
-                F.lit(dim).alias("dimension"),
-                F.col("_cell.flag").alias(flag_name),
-                "category",
-                half_even_pct("_cell.n", "_cell.total").alias("pct"),
-            )
+            half_even_pct("_cell.n", "_cell.total").alias("pct"),
         )
-    return reduce(DataFrame.unionByName, parts)
+    )
 
 
 def daily_gap(

@@ -149,3 +149,10 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 def session_channel_mix(spark: SparkSession, root: str) -> DataFrame:
     """Web sessions and converting sessions per day and acquisition channel."""
     return reports.session_channel_mix(read_source(spark, root, "web_sessions"))
+
+
+def locate_identifier_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Where orders without an affiliate session lost it, and what can be recovered."""
+    raw = read_sources(spark, root, ["checkouts", "touches"])
+    conversions = attr.latest_conversions(staging.stage_checkouts(raw["checkouts"]))
+    return reports.locate_identifier_loss(conversions, raw["touches"])

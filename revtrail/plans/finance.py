@@ -227,3 +227,14 @@ def refresh_reconciliation_dates(
     path = output_path(spark, "reconciliation_store", None)
     store_reconciliation(reconciliation_from(spark, root), path)
     return refresh_stored_reconciliation(spark, root, path, first, last)
+
+
+def reconciliation_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run of successive mismatches of a firm."""
+    return freports.reconciliation_incidents(reconciliation_from(spark, root))
+
+
+def commission_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly commission per firm at month end against what is left of it now."""
+    staged = staging.stage_checkouts(read_source(spark, root, "checkouts"))
+    return freports.commission_restatements(staged)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from revtrail.operators import identity_graph as graph
 from revtrail.plans.common import attribution_models
-from tests.builders import order, table, touch, web_session
+from tests.builders import order, table, touch, ts, web_session
 
 
 def union_find(rows):
@@ -65,20 +65,8 @@ def test_components_match_union_find_on_a_long_chain(spark):
     assert got["affsession:ß-session"] == ("affsession:ß-session", 1)
 
 
-def test_graph_attribution_credits_the_latest_earlier_session(spark):
-    checkouts = [
-        order("o_graph", "2026-05-03 12:00", user="u1"),
-        order("o_direct", "2026-05-03 12:00", click="c1"),
-        order("o_alone", "2026-05-03 12:00", user="u_nobody"),
-    ]
-    touches = [touch("e1", "2026-05-01 09:00", click="c1", session="s_direct", visitor="v2")]
-    sessions = [
-        web_session("s_early", visitor="v1", day="2026-05-01", utm_source="Bing"),
-        web_session("s_same_day", visitor="v1", day="2026-05-03", utm_source="Newsletter"),
-        web_session("s_after", visitor="v1", day="2026-05-04"),
-        web_session("s_direct", visitor="v2", day="2026-05-01"),
-    ]
-    links = [{"tracknow_user_id": "u1", "posthog_distinct_id": "v1", "link_source": "login"}]
+def credited(spark, checkouts, touches, sessions, links):
+    """Method and session of each order."""
     raw = {
         "checkouts": table(spark, "checkouts", checkouts),
         "touches": table(spark, "touches", touches),
@@ -86,16 +74,78 @@ def test_graph_attribution_credits_the_latest_earlier_session(spark):
         "firms": table(spark, "firms", [{"id": "f1", "name": "Firm One"}]),
     }
     m = attribution_models(raw)
-    out = {
-        r.tracknow_order_id: r
-        for r in graph.graph_attribution(
-            m["conversion_facts"], m["conversions"], raw["touches"], raw["web_sessions"],
-            table(spark, "identity_links", links),
-        ).collect()
+    rows = graph.graph_attribution(
+        m["conversion_facts"], m["conversions"], raw["touches"], raw["web_sessions"],
+        table(spark, "identity_links", links),
+    ).collect()
+    assert len(rows) == len(checkouts)
+    return {r.tracknow_order_id: (r.attribution_method, r.posthog_session_id) for r in rows}
+
+
+def link(user, visitor, at="2026-05-01 00:00"):
+    return {
+        "tracknow_user_id": user, "posthog_distinct_id": visitor, "link_source": "login",
+        "linked_at": ts(at),
+    }
+
+
+def test_graph_attribution_keeps_direct_matches_and_credits_the_latest_earlier_session(spark):
+    got = credited(
+        spark,
+        [
+            order("o_graph", "2026-05-03 12:00", user="u1"),
+            order("o_before", "2026-04-03 12:00", user="u1"),
+            order("o_direct", "2026-05-03 12:00", click="c1", user="u1"),
+            order("o_alone", "2026-05-03 12:00", user="u_nobody"),
+            order("o_nothing", "2026-05-03 12:00"),
+        ],
+        [touch("e1", "2026-05-01 09:00", click="c1", session="s_direct", visitor="v2")],
+        [
+            web_session("s_early", visitor="v1", day="2026-05-01"),
+            web_session("s_tie_a", visitor="v1", day="2026-05-03"),
+            web_session("s_tie_b", visitor="v1", day="2026-05-03"),
+            web_session("s_after", visitor="v1", day="2026-05-04"),
+            web_session("s_direct", visitor="v2", day="2026-05-01"),
+        ],
+        [link("u1", "v1")],
+    )
+    assert got == {
+        "o_graph": ("linked_visitor", "s_tie_b"),
+        "o_before": (None, None),
+        "o_direct": ("exact_click_id", "s_direct"),
+        "o_alone": (None, None),
+        "o_nothing": (None, None),
     }
-    assert out["o_graph"].attribution_method == "identity_graph"
-    assert out["o_graph"].graph_session_id == "s_same_day"
-    assert out["o_graph"].graph_channel == "newsletter"
-    assert out["o_direct"].attribution_method == "exact_click_id"
-    assert out["o_alone"].attribution_status == "unattributed"
-    assert out["o_alone"].graph_session_id is None
+
+
+def test_own_sessions_come_before_those_of_strangers_behind_a_shared_visitor(spark):
+    # a monitor's visitor is linked to everyone; its last link is to u3
+    got = credited(
+        spark,
+        [order(f"o{k}", "2026-05-05 12:00", user=f"u{k}") for k in (1, 2, 3)],
+        [],
+        [
+            web_session("s1", visitor="v1", day="2026-05-01"),
+            web_session("s2", visitor="v2", day="2026-05-03"),
+            web_session("s_monitor", visitor="monitor", day="2026-05-04"),
+        ],
+        [link("u1", "v1"), link("u2", "v2")]
+        + [link(f"u{k}", "monitor", f"2026-05-02 0{k}:00") for k in (1, 2, 3)],
+    )
+    assert got == {
+        "o1": ("linked_visitor", "s1"),
+        "o2": ("linked_visitor", "s2"),
+        "o3": ("linked_visitor", "s_monitor"),
+    }
+
+
+def test_other_orders_take_the_latest_session_of_their_identity_group(spark):
+    # u1 has no session of its own, but shares a visitor with u2
+    got = credited(
+        spark,
+        [order("o1", "2026-05-05 12:00", user="u1")],
+        [],
+        [web_session("s2", visitor="v2", day="2026-05-03")],
+        [link("u1", "shared"), link("u2", "shared", "2026-05-02 00:00"), link("u2", "v2")],
+    )
+    assert got == {"o1": ("identity_group", "s2")}
