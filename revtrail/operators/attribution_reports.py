@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.columns import (
     acquisition_channel,
+    any_present,
     hours_between,
     safe_ratio,
     sum_or_zero,
@@ -305,3 +306,43 @@ def locate_identifier_loss(conversions: DataFrame, touches: DataFrame) -> DataFr
             "recovered_session_id"
         ),
     )
+
+
+def rebuild_sessions(touches: DataFrame, web_sessions: DataFrame) -> DataFrame:
+    """Web sessions that tracking saw but the session export lacks.
+
+    Each is built from all its events, copies counted once: its span, its first
+    visitor, and the campaign of the first event that carries any ad click ID or
+    UTM value.
+    """
+    campaign = ["fbclid", "gclid", "utm_source", "utm_medium", "utm_campaign", "utm_content"]
+    place = F.struct("event_at", "event_id")
+    in_campaign = F.when(any_present(*campaign), place)
+    first, last = F.min("event_at"), F.max("event_at")
+    started = F.lower("event_type") == "checkout_started"
+    seen = (
+        touches.filter(F.col("posthog_session_id").isNotNull())
+        .groupBy(F.col("posthog_session_id").alias("session_id"))
+        .agg(
+            F.min_by(
+                "posthog_distinct_id", F.when(F.col("posthog_distinct_id").isNotNull(), place)
+            ).alias("distinct_id"),
+            first.alias("session_start_at"),
+            F.floor((F.unix_micros(last) - F.unix_micros(first)) / 1_000_000).alias(
+                "session_duration_seconds"
+            ),
+            F.min_by(F.struct(*campaign), in_campaign).alias("campaign"),
+            F.bool_or(started).alias("has_checkout_started"),
+            F.count_distinct("event_id").alias("events_in_session"),
+        )
+    )
+    return seen.join(web_sessions.select("session_id"), "session_id", "left_anti").select(
+        "session_id",
+        "distinct_id",
+        utc_date("session_start_at").alias("session_date"),
+        "session_start_at",
+        "session_duration_seconds",
+        "campaign.*",
+        "has_checkout_started",
+        "events_in_session",
+    )

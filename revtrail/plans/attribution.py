@@ -156,3 +156,14 @@ def locate_identifier_loss(spark: SparkSession, root: str) -> DataFrame:
     raw = read_sources(spark, root, ["checkouts", "touches"])
     conversions = attr.latest_conversions(staging.stage_checkouts(raw["checkouts"]))
     return reports.locate_identifier_loss(conversions, raw["touches"])
+
+
+def backfill_missing_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the web sessions that tracking saw but the session export lacks.
+
+    The columns are named and typed as in ``web_sessions``, so attribution can
+    read both tables as one with ``unionByName(..., allowMissingColumns=True)``.
+    """
+    raw = read_sources(spark, root, ["touches", "web_sessions"])
+    rebuilt = reports.rebuild_sessions(raw["touches"], raw["web_sessions"])
+    return publish(rebuilt, output_path(spark, "backfilled_sessions", out))

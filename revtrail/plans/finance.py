@@ -238,3 +238,10 @@ def commission_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Monthly commission per firm at month end against what is left of it now."""
     staged = staging.stage_checkouts(read_source(spark, root, "checkouts"))
     return freports.commission_restatements(staged)
+
+
+def explain_reconciliation_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Which known data fault would settle each reconciliation mismatch."""
+    return freports.explain_mismatches(
+        reconciliation_from(spark, root), read_source(spark, root, "invoices")
+    )
