@@ -15,6 +15,11 @@ only to the text that they come from, and that text meets more of them than they
 do.  Proposed links are confirmed on the full shingle sets, and documents joined
 by confirmed links form a group.
 
+Documents that share a template meet in one bucket without being near its centre,
+and may still be near to each other.  So wherever a bucket's documents are in
+several groups after that, all its pairs across groups are compared too: first by
+their signatures, which rule out most of them, then on the full sets.
+
 Documents with equal shingle sets are one node of the search, so thousands of
 copies cost no more than one document after the first aggregate.
 """
@@ -34,6 +39,11 @@ from revtrail.sources.sinks import ensure_checkpoint_dir
 
 BINS = 128
 BAND_BINS = 4
+#: Most documents of a bucket that one task compares with as many others.
+BLOCK = 1024
+#: Percent of the bins by which signatures may fall short of the overlap asked for.
+#: Sets that overlap enough fall further short about once in a billion times.
+SLACK = 25
 
 _random = np.random.default_rng(7)
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
@@ -74,12 +84,14 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, low, high, bands = [], [], [], []
+            sizes, low, high, bands, sketches = [], [], [], [], []
             pending: list[np.ndarray] = []
 
             def flush() -> None:
                 if pending:
-                    bands.append(band_keys(signatures(pending)))
+                    values = signatures(pending)
+                    bands.append(band_keys(values))
+                    sketches.extend(row.tobytes() for row in values.astype(np.uint8))
                     pending.clear()
 
             for shingles in _shingle_sets(batch.column(1), width):
@@ -93,6 +105,7 @@ def _describe(width: int):
             flush()
             count = np.where(np.array(sizes, dtype=np.int64) > 0, BINS // BAND_BINS, 0)
             keys = np.concatenate(bands).ravel() if bands else np.zeros(0, np.uint64)
+            sketch = iter(sketches)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -103,13 +116,39 @@ def _describe(width: int):
                         pa.array(np.append(0, np.cumsum(count)), pa.int32()),
                         pa.array(keys.view(np.int64)),
                     ),
+                    pa.array([next(sketch) if size else None for size in sizes], pa.binary()),
                 ],
-                ["id", "n_shingles", "low", "high", "bands"],
+                ["id", "n_shingles", "low", "high", "bands", "sketch"],
             )
 
     return run
 
 
+def _compare(percent: int):
+    """Pairs of a block, or across two, that may be near and are in different groups."""
+    least = BINS * (percent - SLACK) / 100
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, sizes, groups, own = (
+            rows[name].to_numpy() for name in ("id", "n_shingles", "component", "own")
+        )
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
+        across = own.min() != own.max()
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k in range(len(ids)):
+            fits = (ids > ids[k]) & (groups != groups[k])
+            fits &= np.minimum(sizes, sizes[k]) * 100 >= np.maximum(sizes, sizes[k]) * percent
+            if across:
+                fits &= own != own[k]
+            at = np.flatnonzero(fits)
+            at = at[np.count_nonzero(sketches[at] == sketches[k], axis=1) >= least]
+            left.append(np.full(len(at), ids[k]))
+            right.append(ids[at])
+        return pa.table({"u": np.concatenate(left), "v": np.concatenate(right)})
+
+    return run
+
+
 def _confirm(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,13 +187,29 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     described = texts.mapInArrow(
         _describe(width),
-        "id long, n_shingles long, low long, high long, bands array<long>",
+        "id long, n_shingles long, low long, high long, bands array<long>, sketch binary",
     ).checkpoint()
 
+    def confirmed(proposed: DataFrame) -> DataFrame:
+        one_text = texts.join(
+            proposed.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "id", "left_semi"
+        )
+        return (
+            proposed.join(
+                one_text.select(F.col("id").alias("v"), F.col("text").alias("centre")), "v"
+            )
+            .join(one_text.select(F.col("id").alias("u"), "text"), "u")
+            .select("u", "v", "centre", "text")
+            .mapInArrow(_confirm(width, percent), "u long, v long")
+        )
+
     same_set = ["n_shingles", "low", "high"]
     usable = described.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    # Copies have equal bands, so any row's will do.
-    sets = usable.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    # Copies have equal bands and sketches, so any row's will do.
+    sets = usable.groupBy(*same_set).agg(
+        F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+    )
+    nodes = sets.select(F.col("id").alias("node"))
     placed = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
     crowds = placed.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     shared = placed.join(crowds, "band").checkpoint()
@@ -164,11 +219,10 @@ def near_duplicates(
         .groupBy("band")
         .agg(F.min(F.struct(-F.col("reach"), "id", "n_shingles")).alias("centre"))
     )
+    others = shared.join(centres, "band").filter("id != centre.id")
     # A smaller set than `percent` of the larger can't overlap it by that much.
     proposed = (
-        shared.join(centres, "band")
-        .filter("id != centre.id")
-        .filter(
+        others.filter(
             F.least("n_shingles", "centre.n_shingles") * 100
             >= F.greatest("n_shingles", "centre.n_shingles") * percent
         )
@@ -176,19 +230,40 @@ def near_duplicates(
         .distinct()
         .checkpoint()
     )
-    one_text = texts.join(
-        proposed.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "id", "left_semi"
+    stars = connected_components(confirmed(proposed), nodes).checkpoint()
+
+    # The centre has been compared with all others of its bucket.
+    apart = others.filter("members > 2").join(stars.withColumnRenamed("node", "id"), "id")
+    unsettled = (
+        apart.groupBy("band")
+        .agg(
+            F.ceil(F.count("*") / BLOCK).alias("blocks"),
+            F.min("component").alias("first"),
+            F.max("component").alias("last"),
+        )
+        .filter("first != last")
+        .select("band", "blocks")
+    )
+    across = (
+        apart.select("band", "id", "n_shingles", "component")
+        .join(unsettled, "band")
+        .join(sets.select("id", "sketch"), "id")
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("band", F.least("own", "other"), F.greatest("own", "other"))
+        .applyInArrow(_compare(percent), "u long, v long")
+        .distinct()
+        .checkpoint()
     )
-    links = (
-        proposed.join(one_text.select(F.col("id").alias("v"), F.col("text").alias("centre")), "v")
-        .join(one_text.select(F.col("id").alias("u"), "text"), "u")
-        .select("u", "v", "centre", "text")
-        .mapInArrow(_confirm(width, percent), "u long, v long")
+    groups = connected_components(
+        stars.select(F.col("node").alias("u"), F.col("component").alias("v")).union(
+            confirmed(across)
+        ),
+        nodes,
     )
-    groups = connected_components(links, sets.select(F.col("id").alias("node")))
     labelled = sets.select(*same_set, F.col("id").alias("node")).join(groups, "node")
     return (
-        described.drop("bands")
+        described.drop("bands", "sketch")
         .join(labelled.select(*same_set, "component"), same_set, "left")
         .select(
             F.col("id").alias(id_column),

@@ -68,6 +68,34 @@ def test_copies_that_are_near_to_their_original_alone_are_found(spark):
     assert {r["component_id"] for r in found.values()} == {0}
 
 
+@pytest.mark.parametrize("block", [1024, 64])
+def test_near_copies_among_texts_of_one_template_are_found(spark, monkeypatch, block):
+    import revtrail.llm.near_duplicates as module
+
+    monkeypatch.setattr(module, "BLOCK", block, raising=False)
+    phrases = [words(k, 10) for k in range(40)]
+    texts = []
+    for k in range(100):
+        # Twenty phrases that all share, and ten chosen from two each.
+        chosen = random.Random(k)
+        filled = sum(phrases[:20], [])
+        for slot in range(20, 40, 2):
+            filled += phrases[slot + chosen.randrange(2)]
+        copy = list(filled)
+        for place in chosen.sample(range(5, 295, 10), 3):
+            copy[place] = f"edit{k}"
+        texts += [" ".join(filled), " ".join(copy)]
+    sets = [shingles(t, 5) for t in texts]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    expected = components(range(len(sets)), links)
+    found = by_id(near_duplicates(documents(spark, texts)))
+    assert {i: r["component_id"] for i, r in found.items()} == expected
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     text = "the same few words in a row"
     rows = near_duplicates(documents(spark, [text] * 4, [None, 7, 5, 5])).collect()
