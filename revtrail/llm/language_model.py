@@ -3,13 +3,14 @@
 The filter holds word pairs with the logarithm of their count: a pair seen c
 times is entered at the levels 0, 1, ... up to log2(c).  Looking up a pair probes
 level after level until one is missing, which gives its count to within a factor
-of two.  The filter has a fixed size, whatever the corpus, and goes to every
-executor; each of its segments is built by a task of its own from the pairs that
-fall there.
+of two.  The filter is cut into segments by the pairs' hashes.  Each is built by a
+task of its own and gets bits in proportion to the pairs that fall there, so unseen
+pairs pass for seen as rarely in a large corpus as in a small one.  No task needs
+the whole filter: pairs are sent to their segment, and their levels come back.
 
 Single words are counted exactly.  Documents are dealt to chunks, each chunk asks
-once for the counts of the words it uses, and gets them back together with its
-texts.
+once for the counts of the words and the levels of the pairs it uses, and gets them
+back together with its texts.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ from revtrail.sources.sinks import run_folder
 
 #: Hash that stands for the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
-SEGMENTS = 1024
 PROBES = 3
+#: Bits for each entry; one unseen pair in thirty is then taken for seen.
+ENTRY_BITS = 8
 #: Weight of the single-word model, in occurrences of the word before.
 PRIOR = 200.0
 
@@ -53,79 +55,123 @@ def _places(pairs: np.ndarray, level: np.ndarray | int, bits: int) -> Iterator[n
     h = mix(pairs + np.asarray(level, dtype=np.uint64) * _PAIR + np.uint64(1))
     step = (h >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
-        yield ((h + np.uint64(k) * step) & np.uint64(bits - 1)).astype(np.int64)
+        yield ((h + np.uint64(k) * step) % np.uint64(bits)).astype(np.int64)
 
 
-def _segment(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(54)).astype(np.int64)
-
-
-def pair_levels(pairs: np.ndarray, filter_bits: np.ndarray, bits: int) -> np.ndarray:
+def pair_levels(pairs: np.ndarray, segment: np.ndarray) -> np.ndarray:
     """Levels at which each pair is present: 0 for unseen, else 1 + log2(count)."""
-    levels = np.zeros(len(pairs), dtype=np.int64)
+    levels = np.zeros(len(pairs), dtype=np.uint8)
     live = np.arange(len(pairs))
+    level = 0
     while len(live):
-        here = pairs[live]
         found = np.ones(len(live), dtype=bool)
-        for place in _places(here, int(levels[live[0]]), bits):
-            at = _segment(here) * bits + place
-            found &= (filter_bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        for place in _places(pairs[live], level, 8 * len(segment)):
+            found &= (segment[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
         live = live[found]
-        levels[live] += 1
+        level += 1
+        levels[live] = level
     return levels
 
 
-def _pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs of a batch with their counts, one row for each segment."""
-    for batch in batches:
-        found = [np.zeros(0, dtype=np.uint64)]
-        for _, hashes, bounds in hashed_words(batch.column(0)):
-            found.append(word_pairs(*with_ends(hashes, bounds)))
-        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-        cuts = np.searchsorted(_segment(pairs), np.arange(SEGMENTS + 1))
-        used = np.flatnonzero(np.diff(cuts))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(used, pa.int32()),
-                pa.array([pairs[cuts[s] : cuts[s + 1]].tobytes() for s in used], pa.binary()),
-                pa.array(
-                    [counts[cuts[s] : cuts[s + 1]].astype(np.uint32).tobytes() for s in used],
-                    pa.binary(),
-                ),
-            ],
-            ["segment", "pairs", "counts"],
-        )
+def _by_segment(pairs: np.ndarray, segments: int) -> tuple[np.ndarray, list[slice]]:
+    """Segments that sorted pairs fall into, and where in the array each one's are."""
+    shift = np.uint64(64 - (segments.bit_length() - 1))
+    cuts = np.searchsorted(pairs >> shift, np.arange(segments + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(cuts))
+    return used, [slice(cuts[s], cuts[s + 1]) for s in used]
 
 
-def _build(bits: int):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.frombuffer(b"".join(rows["pairs"]), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.uint32)
-        pairs, each = np.unique(pairs, return_inverse=True)
-        top = np.log2(np.bincount(each, counts)).astype(np.int64)
-        segment = np.zeros(bits, dtype=bool)
-        for level in range(int(top.max()) + 1):
-            for place in _places(pairs[top >= level], level, bits):
-                segment[place] = True
-        filled = np.packbits(segment, bitorder="little").tobytes()
-        return pd.DataFrame({"segment": rows["segment"][:1], "bits": [filled]})
+def _pack_pairs(segments: int):
+    """Distinct pairs of a batch with their counts, one row for each segment."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, dtype=np.uint64)]
+            for _, hashes, bounds in hashed_words(batch.column(0)):
+                found.append(word_pairs(*with_ends(hashes, bounds)))
+            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+            used, parts = _by_segment(pairs, segments)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(used, pa.int32()),
+                    pa.array([pairs[part].tobytes() for part in parts], pa.binary()),
+                    pa.array(
+                        [counts[part].astype(np.uint32).tobytes() for part in parts], pa.binary()
+                    ),
+                ],
+                ["segment", "pairs", "counts"],
+            )
 
     return run
 
 
-def pair_filter(texts: DataFrame, megabytes: int) -> np.ndarray:
-    """The filter over the word pairs of a one-column frame of texts."""
-    bits = megabytes * 2**23 // SEGMENTS
-    rows = (
-        texts.mapInArrow(_pack_pairs, "segment int, pairs binary, counts binary")
+def build_segment(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The filter's bytes for pairs that may repeat, each time with a count."""
+    pairs, each = np.unique(pairs, return_inverse=True)
+    top = np.log2(np.bincount(each, counts)).astype(np.int64)
+    entries = int(top.sum()) + len(top)
+    segment = np.zeros(8 * -(-max(entries, 8) * ENTRY_BITS // 8), dtype=bool)
+    for level in range(int(top.max()) + 1):
+        for place in _places(pairs[top >= level], level, len(segment)):
+            segment[place] = True
+    return np.packbits(segment, bitorder="little")
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def _build(rows: pa.Table) -> pa.Table:
+    filled = build_segment(_joined(rows["pairs"], np.uint64), _joined(rows["counts"], np.uint32))
+    return pa.table(
+        {"segment": rows["segment"][:1], "bits": pa.array([filled.tobytes()], pa.binary())}
+    )
+
+
+def pair_filter(texts: DataFrame, segments: int) -> DataFrame:
+    """The filter over the word pairs of a one-column frame of texts, by segment."""
+    return (
+        texts.mapInArrow(_pack_pairs(segments), "segment int, pairs binary, counts binary")
         .groupBy("segment")
-        .applyInPandas(_build(bits), "segment int, bits binary")
-        .toArrow()
+        .applyInArrow(_build, "segment int, bits binary")
+    )
+
+
+def _chunk_pairs(segments: int):
+    """Distinct pairs of a chunk, one row for each segment."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        found = [
+            word_pairs(*with_ends(hashes, bounds))
+            for _, hashes, bounds in hashed_words(_one_array(rows["text"]))
+        ]
+        pairs = np.unique(np.concatenate(found))
+        used, parts = _by_segment(pairs, segments)
+        return pa.table(
+            {
+                "chunk": pa.array(np.full(len(used), rows["chunk"][0].as_py()), pa.int64()),
+                "segment": pa.array(used, pa.int32()),
+                "pairs": pa.array([pairs[part].tobytes() for part in parts], pa.binary()),
+            }
+        )
+
+    return run
+
+
+def _look_up(asked: pa.Table, built: pa.Table) -> pa.Table:
+    """Levels of the pairs that chunks ask for, a byte each, in the order of the pairs."""
+    segment = _joined(built["bits"], np.uint8) if built.num_rows else np.zeros(8, np.uint8)
+    levels = [
+        pair_levels(np.frombuffer(pairs.as_buffer(), np.uint64), segment).tobytes()
+        for pairs in asked["pairs"]
+    ]
+    return pa.table(
+        {
+            "chunk": asked["chunk"],
+            "segment": asked["segment"],
+            "levels": pa.array(levels, pa.binary()),
+        }
     )
-    whole = np.zeros((SEGMENTS, bits // 8), dtype=np.uint8)
-    for segment, filled in zip(rows["segment"].to_pylist(), rows["bits"]):
-        whole[segment] = np.frombuffer(filled.as_buffer(), dtype=np.uint8)
-    return whole.ravel()
 
 
 def _chunk_words(rows: pa.Table) -> pa.Table:
@@ -146,24 +192,30 @@ def _one_array(column: pa.ChunkedArray) -> pa.Array:
     return pa.concat_arrays(column.cast(pa.large_string()).chunks)
 
 
-def _score(pairs, bits: int, total: int, distinct: int):
+def _score(total: int, distinct: int):
     scale = np.log10(total + 0.5 * (distinct + 1))
 
     def run(rows: pa.Table, known: pa.Table) -> pa.Table:
         size = rows.num_rows
+        answers = known.filter(pc.is_valid(known["levels"])).sort_by("segment")
+        known = known.filter(pc.is_valid(known["word"]))
         order = np.argsort(known["word"].to_numpy())
         words = known["word"].to_numpy()[order]
         counts = known["n"].to_numpy()[order]
         n_tokens, n_known = np.zeros(size, np.int64), np.zeros(size, np.int64)
         base_score, score = np.zeros(size), np.zeros(size)
         texts = _one_array(rows["text"]) if size else pa.array([], pa.large_string())
-        for row, hashes, bounds in hashed_words(texts):
-            tokens, bounds = with_ends(hashes, bounds)
+        slices = [(row, *with_ends(*words)) for row, *words in hashed_words(texts)]
+        # Segments are ranges of sorted pairs, so the levels of all are in that order.
+        found = [np.zeros(0, np.uint64), *(word_pairs(*words) for _, *words in slices)]
+        pairs = np.unique(np.concatenate(found))
+        pair_level = _joined(answers["levels"], np.uint8).astype(np.int64)
+        for row, tokens, bounds in slices:
             count = counts[np.searchsorted(words, tokens.view(np.int64))]
             alone = np.log10(count + 0.5) - scale
             before = np.append(0, count[:-1])
             before[bounds[:-1]] = count[bounds[1:] - 1]
-            levels = pair_levels(word_pairs(tokens, bounds), pairs.value, bits)
+            levels = pair_level[np.searchsorted(pairs, word_pairs(tokens, bounds))]
             # A level stands for counts from 2^(level-1) on; no pair is more frequent
             # than either of its words.
             together = np.minimum(np.where(levels > 0, 1.4 * 2.0 ** (levels - 1), 0), before)
@@ -200,10 +252,8 @@ def language_model_scores(
     """Log10 probability of every whole text under a model of the training texts.
 
     ``training`` is a condition on a document's row; NULL counts as false.  A
-    text's tokens are its lower-cased words and one end.  ``filter_megabytes``, a
-    power of two, is the size of the filter on every executor: a byte for each
-    distinct word pair keeps false counts near one in twenty, and a fuller filter
-    makes the scores vaguer without losing a pair.
+    text's tokens are its lower-cased words and one end.  The filter grows with the
+    corpus; ``filter_megabytes`` is the most of it that a task holds at a time.
 
     Returns one row per input row: the id column, ``training``, ``n_tokens``,
     ``n_known`` (tokens that the training texts use), ``train_tokens`` (their
@@ -219,9 +269,8 @@ def language_model_scores(
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     chunks = size // chunk_characters + 1
-    pairs = documents.sparkSession.sparkContext.broadcast(
-        pair_filter(texts.filter("training").select("text"), filter_megabytes)
-    )
+    # A text has fewer bytes of filter than of its own; its unpacked pairs take more.
+    segments = max(16, 1 << (4 * size // (filter_megabytes << 20)).bit_length())
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
     asked = dealt.groupBy("chunk").applyInArrow(_chunk_words, "chunk long, word long, n long")
     # One row for each chunk that uses the word, however often it does.
@@ -236,11 +285,23 @@ def language_model_scores(
         .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"))
         .first()
     )
-    run = _score(pairs, filter_megabytes * 2**23 // SEGMENTS, sums[0], sums[1])
+    built = pair_filter(texts.filter("training").select("text"), segments)
+    levels_folder = run_folder(documents.sparkSession, "pair-levels")
+    (
+        dealt.groupBy("chunk")
+        .applyInArrow(_chunk_pairs(segments), "chunk long, segment int, pairs binary")
+        .groupBy("segment")
+        .cogroup(built.groupBy("segment"))
+        .applyInArrow(_look_up, "chunk long, segment int, levels binary")
+        .write.parquet(levels_folder)
+    )
+    levels = documents.sparkSession.read.parquet(levels_folder)
+    answers = known.unionByName(levels, allowMissingColumns=True)
+    run = _score(sums[0], sums[1])
     kind = documents.schema[id_column].dataType.simpleString()
     return (
         dealt.groupBy("chunk")
-        .cogroup(known.groupBy("chunk"))
+        .cogroup(answers.groupBy("chunk"))
         .applyInArrow(
             run,
             f"id {kind}, training boolean, n_tokens long, n_known long, "

@@ -8,13 +8,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus import by_id, documents, odd_texts, varied_texts, words
 from revtrail.llm import jobs
-from revtrail.llm.language_model import language_model_scores
+from revtrail.llm.language_model import build_segment, language_model_scores, pair_levels
 from revtrail.llm.source_mixing import mix_sources, repeat_texts, water_fill
 from revtrail.llm.toxicity import toxicity_scores
 
@@ -63,6 +64,15 @@ def test_word_order_matters_to_the_model(spark):
     assert better > 0.95
 
 
+@pytest.mark.parametrize("size", [1_000, 1_000_000])
+def test_unseen_pairs_are_as_rarely_taken_for_seen_in_any_corpus(size):
+    pairs = np.random.default_rng(size).integers(0, 2**64, 2 * size, dtype=np.uint64)
+    counts = np.arange(size, dtype=np.uint32) % 5 + 1
+    segment = build_segment(pairs[:size], counts)
+    assert (pair_levels(pairs[:size], segment) >= 1 + np.floor(np.log2(counts))).all()
+    assert 0.01 < (pair_levels(pairs[size:], segment) > 0).mean() < 0.06
+
+
 def test_scores_without_rows_or_training_texts(spark):
     assert language_model_scores(documents(spark, []), F.lit(True), filter_megabytes=1).collect() == []
     rows = language_model_scores(
