@@ -1,11 +1,11 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find addresses and numbers that name a person: the protected entities.
-A word near one of them may reveal it too, even where the entity itself is gone.
+A word used in the same texts may reveal it too, even where the entity itself is gone.
 How strongly is estimated over the whole corpus: of the texts that use the word,
-what share has the entity beside it?  A word that mostly occurs with one entity,
-and far more often than chance would have it, exceeds the threshold and is
-removed with it.
+what share has the entity?  A word that mostly occurs with one entity, and far more
+often than chance would have it, exceeds the threshold and is removed wherever it
+stands, also in texts without the entity.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.spans import find_spans, replace_spans
-from revtrail.sources.sinks import ensure_checkpoint_dir
+from revtrail.sources.sinks import ensure_checkpoint_dir, run_folder
 
 #: Kinds that patterns alone decide, in the order in which they are listed.
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -28,11 +28,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters on either side of an entity in which words are looked at.
-REACH = 60
-#: Words that lie in these characters in full.
-_BEFORE = r"(?<=\P{L})\p{L}{3,}+"
-_AFTER = r"\p{L}{3,}+(?=\P{L})"
+WORD = r"\p{L}{3,}+"
 _OUTSIDE = r"\P{L}+"
 
 
@@ -58,25 +54,12 @@ def personal_spans(text: Column) -> Column:
     )
 
 
-def nearby_words(text: Column, entity: Column) -> Column:
-    """Spans of the words within reach of an entity."""
-
-    def within(start: Column, length: Column, pattern: str) -> Column:
-        part = F.substring(text, start + 1, length)
-        return F.transform(
-            find_spans(part, TERM, pattern),
-            lambda s: F.struct(
-                s["kind"].alias("kind"),
-                (s["start"] + start).alias("start"),
-                (s["end"] + start).alias("end"),
-                F.lower(s["value"]).alias("value"),
-            ),
-        )
-
-    first = F.greatest(entity["start"] - REACH, F.lit(0))
-    return F.concat(
-        within(first, entity["start"] - first, _BEFORE), within(entity["end"], F.lit(REACH), _AFTER)
-    )
+def used_words(text: Column) -> Column:
+    """Distinct lower-cased words of a text, without those inside its entities."""
+    # Of all entities, only e-mail addresses have letters.
+    bare = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    words = F.filter(F.split(bare, _OUTSIDE), lambda w: F.char_length(w) >= 3)
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def find_personal_data(
@@ -89,9 +72,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Find personal data in whole texts, and the words that reveal it.
 
-    A word near an entity is reported if the two occur together in ``support``
-    texts or more, if at least ``share`` of the texts with the word have the entity
-    beside it, and if their pointwise mutual information reaches ``information``
+    A word is reported, wherever it occurs, if it and an entity occur together in
+    ``support`` texts or more, if at least ``share`` of the texts with the word have
+    the entity, and if their pointwise mutual information reaches ``information``
     bits.  Returns one row per input row: the id column and ``spans``, an array of
     structs with ``kind``, ``start``, ``end`` and ``value``.
 
@@ -105,64 +88,64 @@ def find_personal_data(
     )
     found = (
         given.withColumn("base", personal_spans(F.col("text")))
-        .withColumn(
-            "near",
-            F.transform(
-                "base",
-                lambda e: F.struct(
-                    e["value"].alias("entity"), nearby_words(F.col("text"), e).alias("words")
-                ),
-            ),
-        )
-        .select("id", "of_text", "base", "near")
+        .withColumn("terms", F.when(F.size("base") > 0, used_words(F.col("text"))))
+        .select("id", "of_text", "base", "terms")
         .checkpoint()
     )
-    beside = found.select("id", "of_text", F.explode("near").alias("near")).select(
-        "id", "of_text", F.col("near.entity").alias("entity"), F.explode("near.words").alias("word")
+    holders = found.select(F.explode(F.array_distinct("base.value")).alias("entity"), "terms")
+    entities = (
+        holders.groupBy("entity").agg(F.count("*").alias("texts")).filter(F.col("texts") >= support)
     )
-    row = ["id", "of_text"]
     together = (
-        beside.select(*row, "entity", F.col("word.value").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
+        holders.join(entities, "entity")
+        .select("entity", "texts", F.explode("terms").alias("term"))
+        .groupBy("entity", "texts", "term")
         .agg(F.count("*").alias("together"))
         .filter(F.col("together") >= support)
     )
-    uses = (
-        given.select(F.explode(F.array_distinct(F.split(F.lower("text"), _OUTSIDE))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"))
-    )
-    entities = (
-        found.select(F.explode(F.array_distinct("near.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.count("*").alias("texts"))
-    )
+    words = given.select("id", "of_text", F.explode(used_words(F.col("text"))).alias("term"))
+    uses = words.groupBy("term").agg(F.count("*").alias("uses"))
     every = found.count()
-    revealing = (
+    # Read from files, a short list of terms has a known size and is sent to every task.
+    folder = run_folder(documents.sparkSession, "revealing-terms")
+    (
         together.join(uses, "term")
-        .join(entities, "entity")
         .filter(F.col("together") >= F.col("uses") * share)
         .filter(
             F.log2(F.col("together") / F.col("uses") * every / F.col("texts")) >= information
         )
-        .select("entity", "term")
+        .select("term")
+        .distinct()
+        .write.parquet(folder)
     )
+    revealing = documents.sparkSession.read.parquet(folder)
+    concerned = (
+        words.join(revealing, "term")
+        .groupBy(F.col("id").alias("with_id"), F.col("of_text").alias("with_text"))
+        .agg(F.collect_set("term").alias("revealing"))
+    )
+    same_row = F.col("id").eqNullSafe(F.col("with_id")) & (F.col("of_text") == F.col("with_text"))
     added = (
-        beside.withColumn("term", F.col("word.value"))
-        .join(revealing, ["entity", "term"])
-        .groupBy(*row)
-        .agg(F.collect_set("word").alias("terms"))
-        .select(F.col("id").alias("with_id"), F.col("of_text").alias("with_text"), "terms")
+        given.join(concerned, same_row)
+        .dropDuplicates(["with_id", "with_text"])
+        .select(
+            "with_id",
+            "with_text",
+            F.filter(
+                find_spans(F.col("text"), TERM, WORD),
+                lambda s: F.array_contains("revealing", F.lower(s["value"])),
+            ).alias("added"),
+        )
+    )
+    # Words inside an entity go with it.
+    outside = F.filter(
+        "added",
+        lambda t: ~F.exists("base", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])),
     )
-    return found.join(
-        added,
-        F.col("id").eqNullSafe(F.col("with_id")) & (F.col("of_text") == F.col("with_text")),
-        "left",
-    ).select(
+    return found.join(added, same_row, "left").select(
         F.col("id").alias(id_column),
-        F.when(F.col("terms").isNull(), F.col("base"))
-        .otherwise(F.concat("base", "terms"))
+        F.when(F.col("added").isNull(), F.col("base"))
+        .otherwise(F.concat("base", outside))
         .alias("spans"),
     )
 
