@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from revtrail.llm import exact_duplicates as exact
 from revtrail.llm import near_duplicates as near
-from revtrail.llm import language_model, near_vectors, packing, source_mixing, toxicity
+from revtrail.llm import alignment, best_fit, language_model, near_vectors, packing
+from revtrail.llm import ranked_search, source_mixing, toxicity
 from revtrail.llm import credential_scan as credentials
 from revtrail.llm import personal_data as personal
 from revtrail.llm import token_counts as tokens
@@ -124,3 +125,29 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document cut and packed into sequences of 1,024 tokens."""
     return packing.pack_documents(read(spark, root, "documents")).drop("ids")
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to every benchmark item by the terms that they share."""
+    return ranked_search.ranked_search(
+        read(spark, root, "documents"), read(spark, root, "benchmark"), limit=10
+    )
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document.
+
+    The groups of aligned tokens are given as a checksum, empty without tokens.
+    """
+    groups = F.col("groups")
+    aligned = alignment.align_tokens(read(spark, root, "documents")).withColumn(
+        "groups_sha256", F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+    )
+    return alignment.score_links(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def pack_whole_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document packed whole, where it fits, into few sequences of 2,048 tokens."""
+    return best_fit.best_fit_packing(read(spark, root, "documents"), length=2048).drop("ids")

@@ -30,6 +30,9 @@ _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _VALUES = np.arange(1, 257, dtype=np.uint64)
 _VALUES[ord("A") + 0 : ord("Z") + 1] += np.uint64(32)
 _VALUES[_BLANK] = 0
+#: The same for terms: runs of ASCII letters and digits and of all other characters.
+ASCII_TERMS = _VALUES.copy()
+ASCII_TERMS[[b for b in range(128) if not chr(b).isalnum()]] = 0
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -47,8 +50,8 @@ def ragged_positions(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - firsts, counts)
 
 
-def _hash_slice(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    blank = _BLANK[data]
+def _hash_slice(data: np.ndarray, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    blank = (values == 0)[data]
     starts = ~blank
     fresh = np.zeros(len(data) + 1, dtype=bool)
     fresh[rows] = True  # a text's first byte never continues the text before
@@ -61,13 +64,17 @@ def _hash_slice(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     weight = _WEIGHTS[place % _PERIOD]
     if lengths.max() > _PERIOD:
         weight = weight + (place // _PERIOD).astype(np.uint64) * _STEP * np.uint64(2)
-    sums = np.add.reduceat(_VALUES[data[first[0] :]] * weight, first - first[0])
+    sums = np.add.reduceat(values[data[first[0] :]] * weight, first - first[0])
     return mix(sums), np.searchsorted(first, rows)
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(
+    texts: pa.Array, values: np.ndarray = _VALUES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word hashes of an Arrow string column; NULL counts as an empty text.
 
+    ``values`` gives each byte its value, 0 for those between words.
+
     Yields ``(row, hashes, bounds)`` for consecutive slices of rows, the first
     of them ``row``: the words of the slice's text ``i`` are
     ``hashes[bounds[i]:bounds[i + 1]]``.
@@ -83,7 +90,7 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         last = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, row + 1), len(column))
         hashes, bounds = _hash_slice(
-            every[ends[row] : ends[last]], ends[row : last + 1] - ends[row]
+            every[ends[row] : ends[last]], ends[row : last + 1] - ends[row], values
         )
         yield row, hashes, bounds
         row = last
