@@ -26,24 +26,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.packing import byte_tokenizer
-from revtrail.llm.words import ragged_positions
+from revtrail.llm.words import SLICE_BYTES, ragged_positions
 from revtrail.sources.sinks import run_folder
 
-#: Characters aligned at once, unless one document alone has more.
-SLICE_CHARACTERS = 1 << 20
 #: Units remembered by each worker process; beyond them it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 100_000
 #: Entries of a product made at once, unless one row alone has more.
 PRODUCT_BLOCK = 1 << 21
 #: Most id pairs broadcast.  Every other pair is in less than this part of all links.
 COMMON_PAIRS = 1_000_000
 
 _UNITS = re.compile(r"(?<=\S)(?= \s*\S)").split
+#: Where splitting at every space would not do.
+_SPACES = re.compile(r"\s |^ | \Z").search
 
 
 class Rows(NamedTuple):
@@ -150,10 +151,22 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
 
 
+def cut_units(text: str | None) -> list[str]:
+    """Words with the white space before each, but for one space.
+
+    Joined by spaces they are the text again.
+    """
+    if not text:
+        return []
+    if not _SPACES(text):
+        return text.split(" ")
+    return [unit[1:] for unit in _UNITS(" " + text)]
+
+
 class Aligner:
     """Aligns texts unit by unit, and remembers the units that it has met.
 
-    A unit is a word with the white space before it.  Both tokenizers end a token before
+    A unit is a word with the white space before it, of which one space is left out.  Both tokenizers end a token before
     a space that follows a word, so units can be aligned on their own.
     """
 
@@ -187,13 +200,13 @@ class Aligner:
         """Align units not met before."""
         none = np.zeros(0, dtype=np.int64)
         n = len(units)
-        # The model adds a space of its own, which a unit has already.
-        b, n_right = _flat(self.model.encode([u[1:] for u in units], num_threads=1))
+        # The model adds the space itself.
+        b, n_right = _flat(self.model.encode(units, num_threads=1))
         same = self.spelled_alike(units, b, n_right)
         b, n_right = b[np.repeat(same, n_right)], n_right * same
         # Bytes are the other side's alphabet, so it always spells the unit itself.
         encode = self.encoding.encode_ordinary
-        a, n_left = _flat([encode(u) if ok else [] for u, ok in zip(units, same.tolist())])
+        a, n_left = _flat([encode(" " + u) if ok else [] for u, ok in zip(units, same.tolist())])
         written, links = [""] * n, Rows(np.zeros(n + 1, np.int64), none, none)
         n_groups = np.zeros(n, dtype=np.int64)
         if len(a):
@@ -214,7 +227,7 @@ class Aligner:
     def spelled_alike(self, units: list[str], ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether the ids spell each unit's own bytes."""
         n = len(units)
-        whole = [u.encode() for u in units]
+        whole = [b" " + u.encode() for u in units]
         size = np.array([len(w) for w in whole])
         same = np.bincount(np.repeat(np.arange(n), tokens), self.right.lengths[ids], n) == size
         mine = self.right.spell(ids[np.repeat(same, tokens)])
@@ -255,7 +268,7 @@ class Aligner:
         """Columns ``n_a, n_b, n_groups, n_links, groups, links`` of whole texts."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        cut = [_UNITS(" " + t) if t else [] for t in texts]
+        cut = [cut_units(t) for t in texts]
         new = list({u for units in cut for u in units if u not in self.known})
         for k in range(0, len(new), 20_000):
             self.learn(new[k : k + 20_000])
@@ -335,16 +348,13 @@ def align_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(ranks, model)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            first = 0
-            while first < len(texts):
-                stop, size = first + 1, len(texts[first])
-                while stop < len(texts) and size + len(texts[stop]) <= SLICE_CHARACTERS:
-                    size += len(texts[stop])
-                    stop += 1
-                ids = batch.column(0).slice(first, stop - first)
-                yield pa.RecordBatch.from_arrays([ids, *both.align(texts[first:stop])], names)
-                first = stop
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
+            first = size = 0
+            while first < batch.num_rows:
+                stop = max(int(np.searchsorted(ends, size + SLICE_BYTES, side="right")), first + 1)
+                ids, texts = (column.slice(first, stop - first) for column in batch.columns)
+                yield pa.RecordBatch.from_arrays([ids, *both.align(texts.to_pylist())], names)
+                first, size = stop, ends[stop - 1]
 
     kind = documents.schema[id_column].dataType.simpleString()
     return (
