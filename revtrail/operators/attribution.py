@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.functions.ordering import pick_one
+from revtrail.functions.skew import splittable_join
 
 #: Bridge labels and priorities, strongest identifier first.
 MATCH_LABELS = {
@@ -245,7 +246,7 @@ def user_fallback_links(best: DataFrame, identity_links: DataFrame) -> DataFrame
         .distinct()
     )
     per_user = pick_one(
-        links.join(visitors, "posthog_distinct_id").drop("posthog_distinct_id"),
+        splittable_join(links, visitors, ["posthog_distinct_id"]).drop("posthog_distinct_id"),
         ["tracknow_user_id"],
         _NEWEST_FIRST,
     )
@@ -293,13 +294,15 @@ def winners_from_best(
     """Conversions with ``winner``: the best link of their lowest matching tier.
 
     ``best`` holds one row per ``(tier, key)`` (``best_links``).  All probes of
-    all orders meet it in a single equi-join.
+    all orders meet it in a single equi-join, which lets Spark split the orders of a
+    click, session or user that holds many of them.
     """
     order_cols = conversions.columns
     method = F.lit(None).cast("string")
     for t, label, _ in reversed(_tiers(with_users)):
         method = F.when(F.col("tier") == t, F.lit(label)).otherwise(method)
-    hits = order_probes(conversions, with_users).join(best, ["tier", "key"], "left").select(
+    probes = order_probes(conversions, with_users)
+    hits = splittable_join(probes, best, ["tier", "key"], "left").select(
         *order_cols,
         F.when(
             F.col("event_id").isNotNull(),
@@ -361,7 +364,8 @@ def lookup_by_key(
 
     A NULL ``left_key`` never matches.  Such rows join on ``spread`` (a unique
     column of ``left``) under a flag no right row carries, so they hash across
-    all tasks instead of piling into the NULL bucket.  Returns ``left``'s
+    all tasks instead of piling into the NULL bucket; Spark can split those of a
+    key that holds many.  Returns ``left``'s
     columns plus ``right``'s non-key columns.
     """
     flag, key = "_lookup_null", "_lookup_key"
@@ -373,7 +377,7 @@ def lookup_by_key(
         .withColumnRenamed(right_key, key)
         .withColumn(flag, F.lit(False))
     )
-    return lhs.join(rhs, [flag, key], "left").drop(flag, key)
+    return splittable_join(lhs, rhs, [flag, key], "left").drop(flag, key)
 
 
 def session_lookup(session_attrs: DataFrame) -> DataFrame:

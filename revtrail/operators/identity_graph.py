@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.columns import acquisition_channel
+from revtrail.functions.skew import splittable_join
 from revtrail.sources.sinks import ensure_checkpoint_dir
 
 #: Node prefixes by identifier kind.
@@ -33,9 +34,6 @@ PREFIXES = {
     "user": "user:",
 }
 
-#: Keys over which the edges of each node are dealt in joins.
-SPREAD = 8
-
 
 def node(kind: str, c: str | Column) -> Column:
     """Typed node text of an identifier column; NULL when the ID is NULL."""
@@ -93,17 +91,6 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def spread_join(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Join ``rows`` (``u``, ``v``) with ``values``, one row per ``u``.
-
-    One ``u`` can hold a large share of all rows, so the rows of each are dealt
-    by ``v`` over ``SPREAD`` keys and its one value is sent to all of them.
-    """
-    spread = rows.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)))
-    everywhere = values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return spread.join(everywhere.withColumn("part", F.col("part").cast("long")), ["u", "part"])
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the node's neighbourhood minimum."""
     adjacent = edges.select("u", "v").unionByName(
@@ -111,7 +98,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     lowest = adjacent.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     return (
-        spread_join(adjacent.filter(F.col("v") > F.col("u")), lowest)
+        splittable_join(adjacent.filter(F.col("v") > F.col("u")), lowest, ["u"])
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
@@ -122,7 +109,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
     own = lowest.select("u", F.col("m").alias("v"))
     others = (
-        spread_join(edges, lowest)
+        splittable_join(edges, lowest, ["u"])
         .filter(F.col("v") != F.col("m"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -162,7 +149,7 @@ def with_component_size(labels: DataFrame) -> DataFrame:
     """Add ``component_size``: the number of nodes sharing the component."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     members = labels.select(F.col("component").alias("u"), F.col("node").alias("v"))
-    return spread_join(members, sizes.withColumnRenamed("component", "u")).select(
+    return splittable_join(members, sizes.withColumnRenamed("component", "u"), ["u"]).select(
         F.col("v").alias("node"), F.col("u").alias("component"), "component_size"
     )
 
@@ -264,7 +251,7 @@ def graph_attribution(
     )
     own = F.struct(F.lit(1).alias("tier"), F.col("user").alias("component")).alias("group")
     orders = (
-        spread_join(open_orders, labels)
+        splittable_join(open_orders, labels, ["u"])
         .select("group", "ts", F.col("v").alias("tracknow_order_id"))
         .unionByName(
             open_orders.filter(F.col("user").isNotNull()).select(
@@ -299,7 +286,7 @@ def graph_attribution(
         sessions.withColumn("u", node("session", "v"))
         .join(labels, "u")
         .select("group", "ts", "session")
-        .unionByName(spread_join(sessions, owners).select(own, "ts", "session"))
+        .unionByName(splittable_join(sessions, owners, ["u"]).select(own, "ts", "session"))
     )
     credited = (
         latest_sessions(orders, grouped)

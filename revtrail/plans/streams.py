@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.sources.sinks import run_folder
 from revtrail.sources.tables import read_source, source_path
-from revtrail.streaming import jobs
+from revtrail.streaming import identity, jobs
 
 
 def stream_identity_bridge(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +70,14 @@ def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.anomaly_alert_stream(
         spark, source_path(root, "ledger"), run_folder(spark, "stream_anomalies")
     )
+
+
+def stream_identity_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Identity groups maintained from touch, web session and identity link streams."""
+    return identity.identity_groups_stream(
+        spark,
+        source_path(root, "touches"),
+        source_path(root, "web_sessions"),
+        source_path(root, "identity_links"),
+        run_folder(spark, "stream_identity_groups"),
+    )

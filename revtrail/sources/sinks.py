@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list:
+    """Statuses of the files and folders that match a pattern; empty if there are none."""
+    fs, hpath = _filesystem(spark, pattern)
+    return list(fs.globStatus(hpath) or [])
+
+
 def _versions_folder(path: str, version: str) -> str:
     return posixpath.join(path, "_versions", version)
 

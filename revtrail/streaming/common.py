@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revtrail.functions.ordering import pick_one
 from revtrail.sources.sinks import (
     current_version,
+    matching_files,
     new_version_id,
     path_exists,
     publish_table,
@@ -111,7 +112,8 @@ class KeyedTable:
     newest batch, so late rows, replays and resent copies all converge.
 
     ``compact`` publishes the merged rows as a new version; later reads start
-    from it and skip the batches it covers.  Rows are spread over partitions by
+    from it and skip the batches it covers.  A batch that was under way when its
+    stream stopped is never covered, as the next run writes it again.  Rows are spread over partitions by
     ``partition``: a hash bucket of the key, or any column that is a function of
     the key, such as the day of an event.
     """
@@ -126,6 +128,7 @@ class KeyedTable:
         partition_type: T.DataType = T.IntegerType(),
         buckets: int = DEFAULT_BUCKETS,
     ):
+        self.base = posixpath.dirname(path)
         self.log = posixpath.join(path, "batches")
         self.compacted = posixpath.join(path, "compacted")
         self.schema = schema
@@ -181,8 +184,12 @@ class KeyedTable:
         return [row[0] for row in added.select(BUCKET).distinct().collect()]
 
     def stored_matching(self, batch: DataFrame, before: int) -> DataFrame:
-        """Rows as of just before a batch whose key (NULL-safe) appears in ``batch``."""
-        stored = self.read_partitions(batch.sparkSession, None, before)
+        """Rows as of just before a batch whose key (NULL-safe) appears in ``batch``.
+
+        Reads only the partitions that the batch's keys fall into.
+        """
+        partitions = batch.select(self.partition.alias(BUCKET)).distinct().collect()
+        stored = self.read_partitions(batch.sparkSession, [row[0] for row in partitions], before)
         same_key = reduce(Column.__and__, (stored[k].eqNullSafe(batch[k]) for k in self.keys))
         return stored.join(batch.select(*self.keys), same_key, "left_semi")
 
@@ -192,19 +199,38 @@ class KeyedTable:
         return 0 if newest is None else newest + 1
 
     def compact(self, spark: SparkSession) -> None:
-        """Merge all batches into a new version.  Run it between runs of the stream.
+        """Merge the finished batches into a new version.  Run it between runs of the stream.
 
-        Batches stay in place; the owner may remove those that a version covers.
+        A batch is finished once the stream whose checkpoint lies beside the table has
+        committed it; rows that come from no stream are finished when written.  Batches
+        stay in place; the owner may remove those that a version covers.
         """
         through = self.next_batch(spark) - 1
+        committed = last_committed(spark, self.base)
+        if committed is not None:
+            through = min(through, committed)
         if through >= 0:
             publish_table(
-                self._merged(self._stored(spark, None)),
+                self._merged(self._stored(spark, through + 1)),
                 self.compacted,
                 version=f"{through:020d}-{new_version_id()}",
             )
 
 
+def last_committed(spark: SparkSession, base: str) -> int | None:
+    """Last batch committed by the stream that keeps its checkpoint in ``base``.
+
+    -1 when it has committed none, None when there is no checkpoint.
+    """
+    found = [
+        int(name) if (name := status.getPath().getName()).isdigit() else -1
+        for status in matching_files(spark, posixpath.join(base, "_checkpoint*", "commits", "*"))
+    ]
+    if found:
+        return max(found)
+    return -1 if matching_files(spark, posixpath.join(base, "_checkpoint*")) else None
+
+
 def partition_filter(values: list) -> Column:
     """Filter on the partition column matching ``values`` (NULL included when listed)."""
     present = [v for v in values if v is not None]

@@ -249,6 +249,20 @@ def _hour_of(ts: str) -> F.Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
+def event_log_table(base: str) -> KeyedTable:
+    """Tracking events, one row per event ID, partitioned by day."""
+    return KeyedTable(
+        posixpath.join(base, "event_log"),
+        _EVENT_LOG_SCHEMA,
+        ["event_id"],
+        [("event_at", "desc"), ("event_type", "asc"), ("posthog_distinct_id", "asc")],
+        partition=F.date_from_unix_date(
+            (F.unix_micros("window_start") / F.lit(86_400_000_000)).cast("int")
+        ),
+        partition_type=T.DateType(),
+    )
+
+
 def touch_counts_stream(
     spark: SparkSession, touches_path: str, base: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -259,16 +273,7 @@ def touch_counts_stream(
     The counts of every day a batch touches are then recomputed from that day's
     log, so late events count in their own hour and resent copies count once.
     """
-    log = KeyedTable(
-        posixpath.join(base, "event_log"),
-        _EVENT_LOG_SCHEMA,
-        ["event_id"],
-        [("event_at", "desc"), ("event_type", "asc"), ("posthog_distinct_id", "asc")],
-        partition=F.date_from_unix_date(
-            (F.unix_micros("window_start") / F.lit(86_400_000_000)).cast("int")
-        ),
-        partition_type=T.DateType(),
-    )
+    log = event_log_table(base)
     counts_path = posixpath.join(base, "hourly_counts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -502,6 +507,37 @@ def _buckets(df: DataFrame, cols: list[str]) -> list:
     return [r[0] for r in df.select(bucket_of(cols, DEFAULT_BUCKETS).alias("b")).distinct().collect()]
 
 
+def attribution_tables(spark: SparkSession, base: str) -> tuple[KeyedTable, ...]:
+    """Tables of the attribution stream, each of which may be compacted.
+
+    Conversions, the bridge, credits (the winning touch of each order), and the indexes
+    from match keys to bridge rows and to orders.
+    """
+    unmatched = attr.winners_from_best(
+        spark.createDataFrame([], CONVERSION_SCHEMA), spark.createDataFrame([], LINK_INDEX_SCHEMA)
+    )
+    key_bucket = bucket_of(["tier", "key"], DEFAULT_BUCKETS)
+    return (
+        conversions_table(base),
+        bridge_table(base),
+        KeyedTable(posixpath.join(base, "credits"), unmatched.schema, ["tracknow_order_id"]),
+        KeyedTable(
+            posixpath.join(base, "link_index"),
+            LINK_INDEX_SCHEMA,
+            ["tier", "key", "affiliate_click_id", "posthog_session_id", "event_id"],
+            [("event_at", "desc")],
+            partition=key_bucket,
+        ),
+        KeyedTable(
+            posixpath.join(base, "order_index"),
+            ORDER_INDEX_SCHEMA,
+            ["tier", "key", "tracknow_order_id"],
+            [("tracknow_order_id", "asc")],
+            partition=key_bucket,
+        ),
+    )
+
+
 def conversion_attribution_stream(
     spark: SparkSession,
     checkouts_path: str,
@@ -528,26 +564,7 @@ def conversion_attribution_stream(
     of displaced rows are ignored rather than deleted.  The work per batch is
     therefore bounded by the keys the batch touches, not by the tables' size.
     """
-    conversions = conversions_table(base)
-    bridge = bridge_table(base)
-    unmatched = attr.winners_from_best(
-        spark.createDataFrame([], CONVERSION_SCHEMA), spark.createDataFrame([], LINK_INDEX_SCHEMA)
-    )
-    credits = KeyedTable(posixpath.join(base, "credits"), unmatched.schema, ["tracknow_order_id"])
-    links = KeyedTable(
-        posixpath.join(base, "link_index"),
-        LINK_INDEX_SCHEMA,
-        ["tier", "key", "affiliate_click_id", "posthog_session_id", "event_id"],
-        [("event_at", "desc")],
-        partition=bucket_of(["tier", "key"], DEFAULT_BUCKETS),
-    )
-    order_keys = KeyedTable(
-        posixpath.join(base, "order_index"),
-        ORDER_INDEX_SCHEMA,
-        ["tier", "key", "tracknow_order_id"],
-        [("tracknow_order_id", "asc")],
-        partition=bucket_of(["tier", "key"], DEFAULT_BUCKETS),
-    )
+    conversions, bridge, credits, links, order_keys = attribution_tables(spark, base)
 
     order_stream = stream_source(spark, checkouts_path, CHECKOUTS, files_per_batch).select(
         F.struct(*CHECKOUTS.fieldNames()).alias("order"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revtrail.plans import reference_sql
 from revtrail.sources.tables import read_source
-from revtrail.streaming import jobs
+from revtrail.streaming import identity, jobs
 from revtrail.streaming.common import SLICES_SETTING, KeyedTable
 from tests.conftest import data_dir
 from tests.support import assert_same_rows, duck_rows, spark_rows
@@ -165,6 +165,8 @@ def test_displaced_bridge_row_uncredits_an_order(spark, scratch, monkeypatch):
         if writes < 5:
             with pytest.raises(Exception, match="stopped"):
                 jobs.conversion_attribution_stream(spark, orders, touches, sessions, firms, base)
+            for stored in jobs.attribution_tables(spark, base):
+                stored.compact(spark)
     monkeypatch.setattr(KeyedTable, "append", append)
     after = jobs.conversion_attribution_stream(spark, orders, touches, sessions, firms, base).first()
     assert after.attribution_status == "unattributed"
@@ -199,3 +201,60 @@ def test_compaction_changes_nothing(spark, odd, scratch):
     land(spark, odd, "touches", "event_id", landing, range(3, PARTS))
     got = jobs.identity_bridge_stream(spark, landing, base, files_per_batch=1)
     assert_same_rows(spark_rows(got), expected(odd, "identity_bridge"))
+
+
+KEYED_STREAMS = [
+    ("identity_bridge", ["touches"], jobs.identity_bridge_stream, jobs.bridge_table, 1),
+    ("canonical_conversions", ["checkouts"], jobs.conversion_updates_stream, jobs.conversions_table, 1),
+    ("current_invoices", ["invoices"], jobs.invoice_upsert_stream, jobs.current_invoices_table, 1),
+    ("touch_counts_hourly", ["touches"], jobs.touch_counts_stream, jobs.event_log_table, 1),
+    (
+        "identity_components",
+        ["touches", "web_sessions", "identity_links"],
+        identity.identity_groups_stream,
+        identity.IdentityGroups,
+        3,
+    ),
+]
+
+
+@pytest.mark.parametrize("name,sources,stream,stored,appends", KEYED_STREAMS, ids=[k[0] for k in KEYED_STREAMS])
+def test_compacting_after_a_stop_loses_nothing(
+    spark, odd, scratch, monkeypatch, name, sources, stream, stored, appends
+):
+    """The second run stops in the middle of each of its writes in turn, and the tables
+    are compacted every time before it goes on."""
+    landing = [os.path.join(scratch, source) for source in sources]
+    base = os.path.join(scratch, "job")
+    keys = [read_source(spark, odd, source).columns[0] for source in sources]
+    for source, key, folder in zip(sources, keys, landing):
+        land(spark, odd, source, key, folder, range(0, 2))
+    stream(spark, *landing, base)
+    for source, key, folder in zip(sources, keys, landing):
+        land(spark, odd, source, key, folder, range(2, PARTS))
+    append = KeyedTable.append
+    for writes in range(appends):
+        left = [writes]
+
+        def stopping(self, batch, batch_id):
+            if not left[0]:
+                half = F.pmod(F.xxhash64(*batch.columns), F.lit(2)) == 0
+                append(self, batch.filter(half), batch_id)
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            append(self, batch, batch_id)
+
+        monkeypatch.setattr(KeyedTable, "append", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            stream(spark, *landing, base)
+        stored(base).compact(spark)
+    monkeypatch.setattr(KeyedTable, "append", append)
+    assert_same_rows(spark_rows(stream(spark, *landing, base)), expected(odd, name))
+
+
+def test_identity_groups_in_small_batches(spark, odd, scratch):
+    """One file of each source a batch; links between groups arrive last."""
+    sources = {"touches": "event_id", "web_sessions": "session_id", "identity_links": "linked_at"}
+    landing = [land(spark, odd, s, key, os.path.join(scratch, s)) for s, key in sources.items()]
+    got = identity.identity_groups_stream(spark, *landing, os.path.join(scratch, "job"), 1)
+    assert_same_rows(spark_rows(got), expected(odd, "identity_components"))
