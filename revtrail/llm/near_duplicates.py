@@ -7,9 +7,9 @@ of a bin that is not empty, taken in an order of its own (optimal
 densification), so short texts get full signatures too.
 
 Signatures are cut into bands.  Documents that agree on a band share a bucket,
-and every bucket proposes links from one of its documents to each of the others:
-a star, whose size is that of the bucket however many copies it holds.  The
-centre is the document that meets the most others over all its buckets.  Copies
+and every bucket has a centre: the document that meets the most others over all its
+buckets.  Each document is compared with one of its centres, the one that meets the
+most, so there are no more comparisons than documents however many copies there are.  Copies
 edited in different places are often too far from each other and near enough
 only to the text that they come from, and that text meets more of them than they
 do.  Proposed links are confirmed on the full shingle sets, and documents joined
@@ -37,16 +37,19 @@ from revtrail.llm.words import hashed_words, mix, word_sequences
 from revtrail.operators.identity_graph import connected_components
 from revtrail.sources.sinks import ensure_checkpoint_dir
 
-BINS = 128
-BAND_BINS = 4
+BINS = 256
+#: Bins of a band.  Sets that overlap by 80% agree on one of the 36 bands all but once in
+#: 4,000 times, by 85% once in a million; those that share half meet one time in four.
+BAND_BINS = 7
 #: Most documents of a bucket that one task compares with as many others.
 BLOCK = 1024
 #: Percent of the bins by which signatures may fall short of the overlap asked for.
 #: Sets that overlap enough fall further short about once in a billion times.
-SLACK = 25
+SLACK = 15
 
 _random = np.random.default_rng(7)
-_BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
+_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
+_BIN_STARTS = np.arange(BINS, dtype=np.uint64) << _SHIFT
 #: For each bin, the order in which it looks for another bin's value.
 _BORROW = np.stack([_random.permutation(BINS) for _ in range(BINS)])
 _BAND_WEIGHTS = _random.integers(1, 2**63, BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,7 +63,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         first = np.searchsorted(hashes, _BIN_STARTS)
         own = first < len(hashes)
         found = hashes[np.where(own, first, 0)]
-        filled[row] = own & (found >> np.uint64(57) == np.arange(BINS, dtype=np.uint64))
+        filled[row] = own & (found >> _SHIFT == np.arange(BINS, dtype=np.uint64))
         values[row] = found
     for row in np.flatnonzero(~filled.all(axis=1)):
         lender = _BORROW[np.arange(BINS), filled[row][_BORROW].argmax(axis=1)]
@@ -70,7 +73,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(values: np.ndarray) -> np.ndarray:
     """A 64-bit key for each band of each signature; keys of different bands differ."""
-    weighted = (values * _BAND_WEIGHTS).reshape(len(values), -1, BAND_BINS)
+    weighted = (values * _BAND_WEIGHTS)[:, : BINS // BAND_BINS * BAND_BINS]
+    weighted = weighted.reshape(len(values), -1, BAND_BINS)
     return mix(weighted.sum(axis=2, dtype=np.uint64))
 
 
@@ -226,14 +230,14 @@ def near_duplicates(
             F.least("n_shingles", "centre.n_shingles") * 100
             >= F.greatest("n_shingles", "centre.n_shingles") * percent
         )
-        .select(F.col("id").alias("u"), F.col("centre.id").alias("v"))
-        .distinct()
+        .groupBy(F.col("id").alias("u"))
+        .agg(F.min("centre").alias("centre"))
+        .select("u", F.col("centre.id").alias("v"))
         .checkpoint()
     )
     stars = connected_components(confirmed(proposed), nodes).checkpoint()
 
-    # The centre has been compared with all others of its bucket.
-    apart = others.filter("members > 2").join(stars.withColumnRenamed("node", "id"), "id")
+    apart = shared.join(stars.withColumnRenamed("node", "id"), "id")
     unsettled = (
         apart.groupBy("band")
         .agg(
