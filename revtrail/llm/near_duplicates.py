@@ -17,8 +17,10 @@ by confirmed links form a group.
 
 Documents that share a template meet in one bucket without being near its centre,
 and may still be near to each other.  So wherever a bucket's documents are in
-several groups after that, all its pairs across groups are compared too: first by
-their signatures, which rule out most of them, then on the full sets.
+several groups after that, its pairs across groups are compared too: first by their
+signatures, to find the documents that may have a partner, then on these documents'
+full sets.  Both happen inside the bucket, which gives out documents and links but never
+pairs; a pair that shares several buckets is compared in the first alone.
 
 Documents with equal shingle sets are one node of the search, so thousands of
 copies cost no more than one document after the first aggregate.
@@ -43,6 +45,8 @@ BINS = 256
 BAND_BINS = 7
 #: Most documents of a bucket that one task compares with as many others.
 BLOCK = 1024
+#: Most shingles of a block, unless one document alone has more.
+BLOCK_SHINGLES = 1 << 21
 #: Percent of the bins by which signatures may fall short of the overlap asked for.
 #: Sets that overlap enough fall further short about once in a billion times.
 SLACK = 15
@@ -128,27 +132,78 @@ def _describe(width: int):
     return run
 
 
-def _compare(percent: int):
-    """Pairs of a block, or across two, that may be near and are in different groups."""
-    least = BINS * (percent - SLACK) / 100
+#: What a bucket's documents carry into its comparisons.
+_BLOCK_KEYS = ["band", "low_block", "high_block"]
+_MEMBER = ["id", "n_shingles", "component", "own", "bands", "sketch"]
+_MEMBER_TYPES = (
+    "band long, low_block long, high_block long, "
+    "id long, n_shingles long, component long, own long, bands array<long>, sketch binary"
+)
 
-    def run(rows: pa.Table) -> pa.Table:
-        ids, sizes, groups, own = (
+
+class Bucket:
+    """Documents of one or two blocks of a bucket."""
+
+    def __init__(self, rows: pa.Table, percent: int):
+        self.ids, self.sizes, self.groups, self.own = (
             rows[name].to_numpy() for name in ("id", "n_shingles", "component", "own")
         )
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
-        across = own.min() != own.max()
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k in range(len(ids)):
-            fits = (ids > ids[k]) & (groups != groups[k])
-            fits &= np.minimum(sizes, sizes[k]) * 100 >= np.maximum(sizes, sizes[k]) * percent
-            if across:
-                fits &= own != own[k]
-            at = np.flatnonzero(fits)
-            at = at[np.count_nonzero(sketches[at] == sketches[k], axis=1) >= least]
-            left.append(np.full(len(at), ids[k]))
-            right.append(ids[at])
-        return pa.table({"u": np.concatenate(left), "v": np.concatenate(right)})
+        self.groups = self.groups.copy()  # changes as links are found
+        self.percent = percent
+        self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8)
+        self.sketches = self.sketches.reshape(-1, BINS)
+        self.bands = rows["bands"].combine_chunks().flatten().to_numpy()
+        self.bands = self.bands.reshape(-1, BINS // BAND_BINS)
+        self.band = int(np.flatnonzero(self.bands[0] == rows["band"][0].as_py())[0])
+        self.across = rows["low_block"][0] != rows["high_block"][0]
+
+    def partners(self, k: int) -> np.ndarray:
+        """Later documents that may be near to the ``k``-th and are in other groups."""
+        fits = self.groups != self.groups[k]
+        fits[: k + 1] = False
+        smaller, larger = np.minimum(self.sizes, self.sizes[k]), np.maximum(self.sizes, self.sizes[k])
+        fits &= smaller * 100 >= larger * self.percent
+        if self.across:
+            fits &= self.own != self.own[k]
+        at = np.flatnonzero(fits)
+        alike = np.count_nonzero(self.sketches[at] == self.sketches[k], axis=1)
+        at = at[alike >= BINS * (self.percent - SLACK) / 100]
+        # Every pair belongs to the first band that it shares.
+        return at[(self.bands[at] == self.bands[k]).argmax(axis=1) == self.band]
+
+
+def _may_have_partners(percent: int):
+    """Documents of a bucket that the signatures don't rule out."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        bucket = Bucket(rows, percent)
+        found = np.zeros(len(bucket.ids), dtype=bool)
+        for k in range(len(bucket.ids)):
+            partners = bucket.partners(k)
+            found[partners] = True
+            found[k] |= len(partners) > 0
+        return rows.filter(pa.array(found))
+
+    return run
+
+
+def _link(width: int, percent: int):
+    """Links between groups of a bucket, confirmed on full sets; enough to join them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        bucket = Bucket(rows, percent)
+        sets = list(_shingle_sets(rows["text"].combine_chunks(), width))
+        links = []
+        for k in range(len(sets)):
+            for other in bucket.partners(k).tolist():
+                if bucket.groups[other] == bucket.groups[k]:
+                    continue
+                shared = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
+                if 100 * shared >= percent * (len(sets[k]) + len(sets[other]) - shared):
+                    links.append((bucket.ids[k], bucket.ids[other]))
+                    bucket.groups[bucket.groups == bucket.groups[other]] = bucket.groups[k]
+        u, v = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"u": u, "v": v})
 
     return run
 
@@ -241,28 +296,35 @@ def near_duplicates(
     unsettled = (
         apart.groupBy("band")
         .agg(
-            F.ceil(F.count("*") / BLOCK).alias("blocks"),
+            F.greatest(
+                F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+            ).alias("blocks"),
             F.min("component").alias("first"),
             F.max("component").alias("last"),
         )
         .filter("first != last")
         .select("band", "blocks")
     )
-    across = (
+    members = (
         apart.select("band", "id", "n_shingles", "component")
         .join(unsettled, "band")
-        .join(sets.select("id", "sketch"), "id")
+        .join(sets.select("id", "bands", "sketch"), "id")
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("band", F.least("own", "other"), F.greatest("own", "other"))
-        .applyInArrow(_compare(percent), "u long, v long")
-        .distinct()
+        .withColumn("low_block", F.least("own", "other"))
+        .withColumn("high_block", F.greatest("own", "other"))
+        .select(*_BLOCK_KEYS, *_MEMBER)
+        .groupBy(*_BLOCK_KEYS)
+        .applyInArrow(_may_have_partners(percent), _MEMBER_TYPES)
         .checkpoint()
     )
+    across = (
+        members.join(texts, "id")
+        .groupBy(*_BLOCK_KEYS)
+        .applyInArrow(_link(width, percent), "u long, v long")
+    )
     groups = connected_components(
-        stars.select(F.col("node").alias("u"), F.col("component").alias("v")).union(
-            confirmed(across)
-        ),
+        stars.select(F.col("node").alias("u"), F.col("component").alias("v")).union(across),
         nodes,
     )
     labelled = sets.select(*same_set, F.col("id").alias("node")).join(groups, "node")
