@@ -75,7 +75,12 @@ def mean_differences(texts: pa.Array, difference: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(bins: np.ndarray, toxic: np.ndarray, every: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through shares of toxic texts by bin."""
+    """Slope and offset of a logistic curve through shares of toxic texts by bin.
+
+    Without texts of both classes nothing tells them apart, and all count as ordinary.
+    """
+    if not 0 < toxic.sum() < every.sum():
+        return 0.0, -1.0
     x = np.stack([bins, np.ones_like(bins)], 1)
     slope = np.zeros(2)
     for _ in range(50):

@@ -167,3 +167,30 @@ def test_pipeline_keeps_clean_documents(spark):
     once = corpus_pipeline.drop_exact_copies(spark, docs, root)
     bare = F.translate("text", " \t\n\x0b\x0c\r", "")
     assert once.count() == docs.select(bare).distinct().count()
+
+
+def test_pipeline_judges_rows_not_ids(spark, tmp_path):
+    """Made-up rows: copies under one id, under none, and different texts under one id."""
+    copy, other, third = " ".join(words(1, 80)), " ".join(words(2, 80)), " ".join(words(3, 80))
+    near = copy + " more"
+    texts = [copy, copy, copy, near, other, third, third, None, ""]
+    docs = documents(spark, texts, [7, 7, None, 8, 8, None, None, 3, 3])
+    once = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert once.columns == docs.columns
+    kept = sorted(r["text"] or "" for r in once.collect())
+    assert kept == sorted(["", copy, near, other, third])
+    apart = corpus_pipeline.drop_near_copies(spark, once, "")
+    rows = [(r["doc_id"], r["text"]) for r in apart.collect() if r["text"]]
+    assert len(rows) == 3 and (8, other) in rows and (None, third) in rows
+
+    curse = " ".join(["vile"] * 30)
+    labelled = [(k, curse if k % 2 else other, k % 2) for k in range(100, 140)]
+    labels = spark.createDataFrame([(k, 1, t) for k, _, t in labelled], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(
+        spark, [t for _, t, _ in labelled] + [curse, third, curse],
+        [k for k, _, _ in labelled] + [7, 7, None],
+    )
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert {r["text"] for r in left} == {other, third}
+    assert [r["doc_id"] for r in left if r["text"] == third] == [7]
