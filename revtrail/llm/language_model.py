@@ -1,26 +1,26 @@
 """Scoring texts with a language model held in a Bloom filter.
 
-The filter holds word pairs with the logarithm of their count: a pair seen c
-times is entered at the levels 0, 1, ... up to log2(c).  Looking up a pair probes
-level after level until one is missing, which gives its count to within a factor
-of two.  The filter is cut into segments by the pairs' hashes.  Each is built by a
-task of its own and gets bits in proportion to the pairs that fall there, so unseen
-pairs pass for seen as rarely in a large corpus as in a small one.  No task needs
-the whole filter: pairs are sent to their segment, and their levels come back.
-
-Single words are counted exactly.  Documents are dealt to chunks, each chunk asks
-once for the counts of the words and the levels of the pairs it uses, and gets them
-back together with its texts.
+The filter holds word pairs with their rounded count: a pair is entered at every level
+up to the one that stands for its count, and looking it up probes level after level
+until one is missing.  Counts keep three significant bits and are rounded up or down at
+random, so that those of a word's followers still add up to the word's own.  A pair that
+was never seen is taken for seen so rarely that all such errors over the vocabulary stay
+a hundredth of the weight of single words: the model's probabilities sum to 1.
+
+The model is a table of segments, cut by hash.  Each holds its words with exact counts
+and its part of the filter, and is built by a task of its own.  No task needs the whole
+model: documents are dealt to chunks, each chunk sends its distinct words and pairs to
+their segments once, and the answers come back to its texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.words import hashed_words, mix
@@ -28,13 +28,17 @@ from revtrail.sources.sinks import run_folder
 
 #: Hash that stands for the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
-PROBES = 3
-#: Bits for each entry; one unseen pair in thirty is then taken for seen.
-ENTRY_BITS = 8
+#: Count that each level stands for: three significant bits.
+LEVEL_COUNTS = np.array([0, 1, 2, 3, *(m << e for e in range(30) for m in (4, 5, 6, 7))], float)
+#: Probes for each level above the first: one pair in 64 passes for one level more.
+STEP_PROBES = 6
 #: Weight of the single-word model, in occurrences of the word before.
 PRIOR = 200.0
+#: Share of that weight that pairs taken for seen by mistake may add.
+FALSE_SHARE = 0.01
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
 
 
 def with_ends(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,177 +54,241 @@ def word_pairs(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + tokens)
 
 
-def _places(pairs: np.ndarray, level: np.ndarray | int, bits: int) -> Iterator[np.ndarray]:
-    """Bits of a segment that a pair sets at a level."""
-    h = mix(pairs + np.asarray(level, dtype=np.uint64) * _PAIR + np.uint64(1))
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield ((h + np.uint64(k) * step) % np.uint64(bits)).astype(np.int64)
+def _starts(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each pair at a level and the step to its next ones, as fractions."""
+    first = mix(pairs + np.full(1, level + 1, np.uint64) * _PAIR)
+    return first, mix(first ^ _PAIR) | np.uint64(1)
 
 
-def pair_levels(pairs: np.ndarray, segment: np.ndarray) -> np.ndarray:
-    """Levels at which each pair is present: 0 for unseen, else 1 + log2(count)."""
+def _place(fraction: np.ndarray, bits: int) -> np.ndarray:
+    return (((fraction >> _HALF) * np.uint64(bits)) >> _HALF).astype(np.int64)
+
+
+def first_probes(vocabulary: int) -> int:
+    """Probes that keep false pairs over a whole vocabulary below their share."""
+    return max(STEP_PROBES, math.ceil(math.log2(max(vocabulary, 1) / (FALSE_SHARE * PRIOR))))
+
+
+def rounded_levels(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Level of each pair, whose count is on average that of the pair."""
+    level = np.searchsorted(LEVEL_COUNTS, counts, side="right") - 1
+    level = np.minimum(level, len(LEVEL_COUNTS) - 2)
+    below, above = LEVEL_COUNTS[level], LEVEL_COUNTS[level + 1]
+    chance = (mix(pairs ^ _PAIR) >> np.uint64(11)) * 2.0**-53
+    return level + (chance < (counts - below) / (above - below))
+
+
+def build_filter(pairs: np.ndarray, counts: np.ndarray, probes: int) -> np.ndarray:
+    """The filter's bytes for distinct pairs; half of its bits are set."""
+    top = rounded_levels(pairs, counts)
+    entered = len(pairs) * probes + int((top - 1).sum()) * STEP_PROBES
+    filled = np.zeros(8 * math.ceil((entered / math.log(2) + 64) / 8), dtype=bool)
+    for level in range(int(top.max(initial=0))):
+        at, step = _starts(pairs[top > level], level)
+        for _ in range(STEP_PROBES if level else probes):
+            filled[_place(at, len(filled))] = True
+            at += step
+    return np.packbits(filled, bitorder="little")
+
+
+def pair_levels(pairs: np.ndarray, built: np.ndarray, probes: int) -> np.ndarray:
+    """Highest level up to which each pair is present: 0 for unseen."""
     levels = np.zeros(len(pairs), dtype=np.uint8)
     live = np.arange(len(pairs))
-    level = 0
-    while len(live):
-        found = np.ones(len(live), dtype=bool)
-        for place in _places(pairs[live], level, 8 * len(segment)):
-            found &= (segment[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-        live = live[found]
-        level += 1
-        levels[live] = level
+    for level in range(len(LEVEL_COUNTS) - 1):
+        at, step = _starts(pairs[live], level)
+        for _ in range(STEP_PROBES if level else probes):
+            place = _place(at, 8 * len(built))
+            found = (built[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+            live, at, step = live[found], at[found] + step[found], step[found]
+        if not len(live):
+            break
+        levels[live] = level + 1
     return levels
 
 
-def _by_segment(pairs: np.ndarray, segments: int) -> tuple[np.ndarray, list[slice]]:
-    """Segments that sorted pairs fall into, and where in the array each one's are."""
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the bytes of their gaps, high bytes apart, so that they compress."""
+    gaps = np.diff(hashes, prepend=np.uint64(0))
+    return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The hashes that ``pack`` wrote."""
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _cuts(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment begins and ends in sorted hashes."""
     shift = np.uint64(64 - (segments.bit_length() - 1))
-    cuts = np.searchsorted(pairs >> shift, np.arange(segments + 1, dtype=np.uint64))
-    used = np.flatnonzero(np.diff(cuts))
-    return used, [slice(cuts[s], cuts[s + 1]) for s in used]
+    return np.searchsorted(hashes >> shift, np.arange(segments + 1, dtype=np.uint64))
 
 
-def _pack_pairs(segments: int):
-    """Distinct pairs of a batch with their counts, one row for each segment."""
+def _binary(parts: list[bytes]) -> pa.Array:
+    return pa.array(parts, pa.binary())
+
+
+def _tokens_and_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    tokens, pairs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for _, hashes, bounds in hashed_words(texts):
+        ended, bounds = with_ends(hashes, bounds)
+        tokens.append(ended)
+        pairs.append(word_pairs(ended, bounds))
+    return np.concatenate(tokens), np.concatenate(pairs)
+
+
+def _counted(segments: int):
+    """Distinct words and pairs of a batch with their counts, one row for each segment."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, dtype=np.uint64)]
-            for _, hashes, bounds in hashed_words(batch.column(0)):
-                found.append(word_pairs(*with_ends(hashes, bounds)))
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-            used, parts = _by_segment(pairs, segments)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(used, pa.int32()),
-                    pa.array([pairs[part].tobytes() for part in parts], pa.binary()),
-                    pa.array(
-                        [counts[part].astype(np.uint32).tobytes() for part in parts], pa.binary()
-                    ),
-                ],
-                ["segment", "pairs", "counts"],
-            )
+            columns = {"segment": pa.array(range(segments), pa.int32())}
+            for name, found in zip(("words", "pairs"), _tokens_and_pairs(batch.column(0))):
+                hashes, counts = np.unique(found, return_counts=True)
+                cuts = _cuts(hashes, segments)
+                parts = [slice(*ends) for ends in zip(cuts[:-1], cuts[1:])]
+                columns[name] = _binary([pack(hashes[part]) for part in parts])
+                columns[f"{name}_n"] = _binary([counts[part].tobytes() for part in parts])
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def build_segment(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The filter's bytes for pairs that may repeat, each time with a count."""
-    pairs, each = np.unique(pairs, return_inverse=True)
-    top = np.log2(np.bincount(each, counts)).astype(np.int64)
-    entries = int(top.sum()) + len(top)
-    segment = np.zeros(8 * -(-max(entries, 8) * ENTRY_BITS // 8), dtype=bool)
-    for level in range(int(top.max()) + 1):
-        for place in _places(pairs[top >= level], level, len(segment)):
-            segment[place] = True
-    return np.packbits(segment, bitorder="little")
+def _summed(hashes: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, each = np.unique(
+        np.concatenate([unpack(part.as_py()) for part in hashes]), return_inverse=True
+    )
+    every = np.frombuffer(b"".join(counts.to_pylist()), np.int64)
+    return distinct, np.bincount(each, every, len(distinct)).astype(np.int64)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+def _build(segments: int):
+    def run(rows: pa.Table) -> pa.Table:
+        words, counts = _summed(rows["words"], rows["words_n"])
+        # Hashes fall evenly, so a segment's words tell the size of the vocabulary.
+        probes = first_probes(len(words) * segments)
+        return pa.table(
+            {
+                "segment": rows["segment"][:1],
+                "tokens": [int(counts.sum())],
+                "vocabulary": [len(words)],
+                "words": _binary([pack(words)]),
+                "counts": _binary([counts.tobytes()]),
+                "probes": pa.array([probes], pa.int32()),
+                "filter": _binary(
+                    [build_filter(*_summed(rows["pairs"], rows["pairs_n"]), probes).tobytes()]
+                ),
+            }
+        )
 
+    return run
 
-def _build(rows: pa.Table) -> pa.Table:
-    filled = build_segment(_joined(rows["pairs"], np.uint64), _joined(rows["counts"], np.uint32))
-    return pa.table(
-        {"segment": rows["segment"][:1], "bits": pa.array([filled.tobytes()], pa.binary())}
-    )
 
+def language_model(texts: DataFrame, segments: int) -> DataFrame:
+    """The model of a one-column frame of texts, one row for each segment.
 
-def pair_filter(texts: DataFrame, segments: int) -> DataFrame:
-    """The filter over the word pairs of a one-column frame of texts, by segment."""
+    ``segments`` is a power of two.  Without texts the model has no rows.
+    """
     return (
-        texts.mapInArrow(_pack_pairs(segments), "segment int, pairs binary, counts binary")
+        texts.mapInArrow(
+            _counted(segments),
+            "segment int, words binary, words_n binary, pairs binary, pairs_n binary",
+        )
         .groupBy("segment")
-        .applyInArrow(_build, "segment int, bits binary")
+        .applyInArrow(
+            _build(segments),
+            "segment int, tokens long, vocabulary long, words binary, counts binary, "
+            "probes int, filter binary",
+        )
     )
 
 
-def _chunk_pairs(segments: int):
-    """Distinct pairs of a chunk, one row for each segment."""
+def _one_array(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.cast(pa.large_string()).chunks)
+
+
+def _asked(segments: int):
+    """Distinct words and pairs of a chunk, one row for each segment."""
 
     def run(rows: pa.Table) -> pa.Table:
-        found = [
-            word_pairs(*with_ends(hashes, bounds))
-            for _, hashes, bounds in hashed_words(_one_array(rows["text"]))
-        ]
-        pairs = np.unique(np.concatenate(found))
-        used, parts = _by_segment(pairs, segments)
-        return pa.table(
-            {
-                "chunk": pa.array(np.full(len(used), rows["chunk"][0].as_py()), pa.int64()),
-                "segment": pa.array(used, pa.int32()),
-                "pairs": pa.array([pairs[part].tobytes() for part in parts], pa.binary()),
-            }
-        )
+        columns = {
+            "chunk": pa.array([rows["chunk"][0].as_py()] * segments, pa.int64()),
+            "segment": pa.array(range(segments), pa.int32()),
+        }
+        for name, found in zip(("words", "pairs"), _tokens_and_pairs(_one_array(rows["text"]))):
+            hashes = np.unique(found)
+            cuts = _cuts(hashes, segments)
+            columns[name] = _binary([pack(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
+        return pa.table(columns)
 
     return run
 
 
-def _look_up(asked: pa.Table, built: pa.Table) -> pa.Table:
-    """Levels of the pairs that chunks ask for, a byte each, in the order of the pairs."""
-    segment = _joined(built["bits"], np.uint8) if built.num_rows else np.zeros(8, np.uint8)
-    levels = [
-        pair_levels(np.frombuffer(pairs.as_buffer(), np.uint64), segment).tobytes()
-        for pairs in asked["pairs"]
-    ]
+def word_counts(asked: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Exact counts of the asked words among sorted ones, 0 for others."""
+    if not len(words):
+        return np.zeros(len(asked), np.int64)
+    at = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+    return np.where(words[at] == asked, counts[at], 0)
+
+
+def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Counts of the words and levels of the pairs that chunks ask for, in their order."""
+    words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    built, probes = np.zeros(8, np.uint8), 1
+    if model.num_rows:
+        words = unpack(model["words"][0].as_py())
+        counts = np.frombuffer(model["counts"][0].as_py(), np.int64)
+        built = np.frombuffer(model["filter"][0].as_py(), np.uint8)
+        probes = model["probes"][0].as_py()
     return pa.table(
         {
             "chunk": asked["chunk"],
             "segment": asked["segment"],
-            "levels": pa.array(levels, pa.binary()),
+            "counts": _binary(
+                [word_counts(unpack(w.as_py()), words, counts).tobytes() for w in asked["words"]]
+            ),
+            "levels": _binary(
+                [pair_levels(unpack(p.as_py()), built, probes).tobytes() for p in asked["pairs"]]
+            ),
         }
     )
 
 
-def _chunk_words(rows: pa.Table) -> pa.Table:
-    """Distinct tokens of a chunk and how often its training texts use them."""
-    training = rows["training"].combine_chunks().to_numpy(zero_copy_only=False)
-    words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row, hashes, bounds in hashed_words(_one_array(rows["text"])):
-        tokens, bounds = with_ends(hashes, bounds)
-        counts.append(np.repeat(training[row : row + len(bounds) - 1], np.diff(bounds)))
-        words.append(tokens)
-    distinct, each = np.unique(np.concatenate(words), return_inverse=True)
-    used = np.bincount(each, np.concatenate(counts), len(distinct)).astype(np.int64)
-    chunk = pa.array(np.full(len(distinct), rows["chunk"][0].as_py()), pa.int64())
-    return pa.table({"chunk": chunk, "word": distinct.view(np.int64), "n": used})
+def pair_probability(
+    together: np.ndarray, before: np.ndarray, count: np.ndarray, alone: np.ndarray
+) -> np.ndarray:
+    """Probability of a word after another.
 
-
-def _one_array(column: pa.ChunkedArray) -> pa.Array:
-    return pa.concat_arrays(column.cast(pa.large_string()).chunks)
+    ``together`` counts the pair, ``before`` and ``count`` its words; ``alone`` is the
+    second word's probability by itself.  No pair is more frequent than its words.
+    """
+    together = np.minimum(together, np.minimum(before, count))
+    return (together + PRIOR * alone) / (before + PRIOR)
 
 
 def _score(total: int, distinct: int):
     scale = np.log10(total + 0.5 * (distinct + 1))
 
-    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+    def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         size = rows.num_rows
-        answers = known.filter(pc.is_valid(known["levels"])).sort_by("segment")
-        known = known.filter(pc.is_valid(known["word"]))
-        order = np.argsort(known["word"].to_numpy())
-        words = known["word"].to_numpy()[order]
-        counts = known["n"].to_numpy()[order]
         n_tokens, n_known = np.zeros(size, np.int64), np.zeros(size, np.int64)
         base_score, score = np.zeros(size), np.zeros(size)
-        texts = _one_array(rows["text"]) if size else pa.array([], pa.large_string())
-        slices = [(row, *with_ends(*words)) for row, *words in hashed_words(texts)]
-        # Segments are ranges of sorted pairs, so the levels of all are in that order.
-        found = [np.zeros(0, np.uint64), *(word_pairs(*words) for _, *words in slices)]
-        pairs = np.unique(np.concatenate(found))
-        pair_level = _joined(answers["levels"], np.uint8).astype(np.int64)
-        for row, tokens, bounds in slices:
-            count = counts[np.searchsorted(words, tokens.view(np.int64))]
+        texts = _one_array(rows["text"])
+        words, pairs = map(np.unique, _tokens_and_pairs(texts))
+        # Segments are ranges of sorted hashes, so their answers follow in that order.
+        answers = answers.sort_by("segment")
+        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
+        levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
+        for row, hashes, bounds in hashed_words(texts):
+            tokens, bounds = with_ends(hashes, bounds)
+            count = counts[np.searchsorted(words, tokens)]
             alone = np.log10(count + 0.5) - scale
             before = np.append(0, count[:-1])
             before[bounds[:-1]] = count[bounds[1:] - 1]
-            levels = pair_level[np.searchsorted(pairs, word_pairs(tokens, bounds))]
-            # A level stands for counts from 2^(level-1) on; no pair is more frequent
-            # than either of its words.
-            together = np.minimum(np.where(levels > 0, 1.4 * 2.0 ** (levels - 1), 0), before)
-            together = np.minimum(together, count)
-            likely = np.log10((together + PRIOR * 10**alone) / (before + PRIOR))
+            together = LEVEL_COUNTS[levels[np.searchsorted(pairs, word_pairs(tokens, bounds))]]
+            likely = np.log10(pair_probability(together, before, count, 10**alone))
             here = slice(row, row + len(bounds) - 1)
             firsts = bounds[:-1]
             n_tokens[here] = np.diff(bounds)
@@ -246,22 +314,25 @@ def language_model_scores(
     training: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
-    filter_megabytes: int = 64,
+    segment_megabytes: int = 16,
     chunk_characters: int = 16_000_000,
 ) -> DataFrame:
     """Log10 probability of every whole text under a model of the training texts.
 
     ``training`` is a condition on a document's row; NULL counts as false.  A
-    text's tokens are its lower-cased words and one end.  The filter grows with the
-    corpus; ``filter_megabytes`` is the most of it that a task holds at a time.
+    text's tokens are its lower-cased words and one end.  The model grows with the
+    corpus; a task holds the part that ``segment_megabytes`` of text give, and the
+    texts of one chunk, of about ``chunk_characters`` or one longer text.
 
     Returns one row per input row: the id column, ``training``, ``n_tokens``,
     ``n_known`` (tokens that the training texts use), ``train_tokens`` (their
     number in all training texts), ``base_score`` (single words only, half an
     occurrence added to each) and ``score`` (word pairs, falling back on single
     words).  NULL and empty texts are a lone end.  Ids may be NULL or repeat;
-    other columns are ignored; without training texts every word is unknown.
+    other columns are ignored; without training texts every word is unknown, and an
+    empty table gives no rows.
     """
+    spark = documents.sparkSession
     texts = documents.select(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
@@ -269,41 +340,28 @@ def language_model_scores(
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     chunks = size // chunk_characters + 1
-    # A text has fewer bytes of filter than of its own; its unpacked pairs take more.
-    segments = max(16, 1 << (4 * size // (filter_megabytes << 20)).bit_length())
+    segments = max(16, 1 << (size // (segment_megabytes << 20)).bit_length())
+    folder = run_folder(spark, "language-model")
+    language_model(texts.filter("training").select("text"), segments).write.parquet(folder)
+    model = spark.read.parquet(folder)
+    total, distinct = model.agg(
+        F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))
+    ).first()
+    # Both uses of the dealt texts read one shuffle.
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
-    asked = dealt.groupBy("chunk").applyInArrow(_chunk_words, "chunk long, word long, n long")
-    # One row for each chunk that uses the word, however often it does.
-    everywhere = Window.partitionBy("word")
-    folder = run_folder(documents.sparkSession, "word-counts")
-    asked.withColumn("n", F.sum("n").over(everywhere)).write.parquet(folder)
-    known = documents.sparkSession.read.parquet(folder)
-    sums = (
-        known.filter("n > 0")
-        .groupBy("word")
-        .agg(F.first("n").alias("n"))
-        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"))
-        .first()
-    )
-    built = pair_filter(texts.filter("training").select("text"), segments)
-    levels_folder = run_folder(documents.sparkSession, "pair-levels")
-    (
+    answers = (
         dealt.groupBy("chunk")
-        .applyInArrow(_chunk_pairs(segments), "chunk long, segment int, pairs binary")
+        .applyInArrow(_asked(segments), "chunk long, segment int, words binary, pairs binary")
         .groupBy("segment")
-        .cogroup(built.groupBy("segment"))
-        .applyInArrow(_look_up, "chunk long, segment int, levels binary")
-        .write.parquet(levels_folder)
+        .cogroup(model.select("segment", "words", "counts", "probes", "filter").groupBy("segment"))
+        .applyInArrow(_look_up, "chunk long, segment int, counts binary, levels binary")
     )
-    levels = documents.sparkSession.read.parquet(levels_folder)
-    answers = known.unionByName(levels, allowMissingColumns=True)
-    run = _score(sums[0], sums[1])
     kind = documents.schema[id_column].dataType.simpleString()
     return (
         dealt.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
         .applyInArrow(
-            run,
+            _score(total, distinct),
             f"id {kind}, training boolean, n_tokens long, n_known long, "
             "base_score double, score double",
         )
@@ -312,7 +370,7 @@ def language_model_scores(
             "training",
             "n_tokens",
             "n_known",
-            F.lit(sums[0]).cast("long").alias("train_tokens"),
+            F.lit(total).cast("long").alias("train_tokens"),
             "base_score",
             "score",
         )

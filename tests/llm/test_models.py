@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus import by_id, documents, odd_texts, varied_texts, words
 from revtrail.llm import jobs
-from revtrail.llm.language_model import build_segment, language_model_scores, pair_levels
+from revtrail.llm import language_model as lm
+from revtrail.llm.language_model import language_model_scores
 from revtrail.llm.source_mixing import mix_sources, repeat_texts, water_fill
 from revtrail.llm.toxicity import toxicity_scores
 
@@ -32,7 +33,7 @@ def test_base_scores_are_exact(spark):
     total, distinct = sum(counts.values()), len(counts)
     found = by_id(
         language_model_scores(
-            documents(spark, texts), F.col("doc_id") % 4 != 0, filter_megabytes=1,
+            documents(spark, texts), F.col("doc_id") % 4 != 0, segment_megabytes=1,
             chunk_characters=50_000,
         )
     )
@@ -58,25 +59,69 @@ def test_word_order_matters_to_the_model(spark):
 
     texts = [text() for _ in range(240)]
     scores = language_model_scores(
-        documents(spark, texts), F.col("doc_id") % 6 != 0, filter_megabytes=1
+        documents(spark, texts), F.col("doc_id") % 6 != 0, segment_megabytes=1
     ).filter("not training")
     better = scores.select(F.avg((F.col("score") > F.col("base_score") + 5).cast("int"))).first()[0]
     assert better > 0.95
 
 
-@pytest.mark.parametrize("size", [1_000, 1_000_000])
-def test_unseen_pairs_are_as_rarely_taken_for_seen_in_any_corpus(size):
-    pairs = np.random.default_rng(size).integers(0, 2**64, 2 * size, dtype=np.uint64)
-    counts = np.arange(size, dtype=np.uint32) % 5 + 1
-    segment = build_segment(pairs[:size], counts)
-    assert (pair_levels(pairs[:size], segment) >= 1 + np.floor(np.log2(counts))).all()
-    assert 0.01 < (pair_levels(pairs[size:], segment) > 0).mean() < 0.06
+@pytest.mark.parametrize("size", [1_000, 300_000])
+def test_unseen_pairs_weigh_as_little_in_any_vocabulary(size):
+    pairs = np.unique(np.random.default_rng(size).integers(0, 2**64, 2 * size, dtype=np.uint64))
+    np.random.default_rng(1).shuffle(pairs)
+    counts = np.arange(size) % 50 + 1
+    probes = lm.first_probes(size)
+    built = lm.build_filter(pairs[:size], counts, probes)
+    seen = lm.LEVEL_COUNTS[lm.pair_levels(pairs[:size], built, probes)]
+    assert (seen >= counts * 0.75).all() and (seen[counts < 4] >= counts[counts < 4]).all()
+    assert seen.sum() == pytest.approx(counts.sum(), rel=0.03)
+    unseen = lm.LEVEL_COUNTS[lm.pair_levels(pairs[size:], built, probes)]
+    assert unseen.sum() < 4 * lm.FALSE_SHARE * lm.PRIOR
+
+
+def test_packed_hashes_come_back():
+    hashes = np.sort(np.random.default_rng(2).integers(0, 2**64, 999, dtype=np.uint64))
+    for part in (hashes, hashes[:1], hashes[:0]):
+        assert (lm.unpack(lm.pack(part)) == part).all()
+
+
+def test_scores_are_probabilities_that_sum_to_one(spark):
+    # Texts of one word after "lead": their probabilities after it, with that of any unknown
+    # word, are all there is.
+    rng = random.Random(8)
+    vocabulary = words(9, 300)
+    texts = ["lead " + rng.choice(vocabulary[: 1 + k % 300]) for k in range(3000)]
+    follows = Counter(t.split()[1] for t in texts)
+    asked = [f"lead {w}" for w in [*follows, "lead", "unheardof"]] + ["lead"]
+    found = by_id(
+        language_model_scores(documents(spark, texts + asked), F.col("doc_id") < len(texts))
+    )
+    count = Counter(w for t in texts for w in tokens(t))
+    total, distinct = sum(count.values()), len(count)
+
+    def alone(word):
+        return (count[word] + 0.5) / (total + 0.5 * (distinct + 1))
+
+    def after(before, word, together):
+        return (together + lm.PRIOR * alone(word)) / (count[before] + lm.PRIOR)
+
+    first = after("\n", "lead", len(texts))
+    ways = 0
+    for k, text in enumerate(asked):
+        score = found[len(texts) + k]["score"]
+        last = text.split()[1] if " " in text else "\n"
+        ended = 1 if last == "\n" else after(last, "\n", count[last] if last in follows else 0)
+        exact = first * ended * after("lead", last, follows[last])
+        # Counts keep three bits, so each of up to three factors may be a quarter off.
+        assert abs(score - math.log10(exact)) < 3 * math.log10(1.34)
+        ways += 10**score / (first * ended)
+    assert ways == pytest.approx(1, abs=0.15)
 
 
 def test_scores_without_rows_or_training_texts(spark):
-    assert language_model_scores(documents(spark, []), F.lit(True), filter_megabytes=1).collect() == []
+    assert language_model_scores(documents(spark, []), F.lit(True), segment_megabytes=1).collect() == []
     rows = language_model_scores(
-        documents(spark, ["a b", None], [None, None]), F.lit(None).cast("boolean"), filter_megabytes=1
+        documents(spark, ["a b", None], [None, None]), F.lit(None).cast("boolean"), segment_megabytes=1
     ).collect()
     assert sorted((r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows) == [
         (1, 0, 0), (3, 0, 0),
