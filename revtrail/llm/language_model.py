@@ -30,8 +30,13 @@ from revtrail.sources.sinks import run_folder
 END = np.uint64(0x5851F42D4C957F2D)
 #: Count that each level stands for: three significant bits.
 LEVEL_COUNTS = np.array([0, 1, 2, 3, *(m << e for e in range(30) for m in (4, 5, 6, 7))], float)
-#: Probes for each level above the first: one pair in 64 passes for one level more.
-STEP_PROBES = 6
+#: Probes for each level above the first: one pair in 150 passes for one level more.
+STEP_PROBES = 2
+#: A probe asks for four bits of one 64-bit word; each row here is a choice of four.
+_CHOICES = np.argsort(np.random.default_rng(20260601).random((4096, 64)), axis=1)[:, :4]
+_MASKS = np.bitwise_or.reduce(np.uint64(1) << _CHOICES.astype(np.uint64), axis=1)
+#: Bits of information that a probe gives when half of the filter is set.
+_PROBE_BITS = 3.5
 #: Weight of the single-word model, in occurrences of the word before.
 PRIOR = 200.0
 #: Share of that weight that pairs taken for seen by mistake may add.
@@ -39,6 +44,9 @@ FALSE_SHARE = 0.01
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+_ANSWERS = pa.schema(
+    {"chunk": pa.int64(), "segment": pa.int32(), "counts": pa.binary(), "levels": pa.binary()}
+)
 
 
 def with_ends(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,13 +68,16 @@ def _starts(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(first ^ _PAIR) | np.uint64(1)
 
 
-def _place(fraction: np.ndarray, bits: int) -> np.ndarray:
-    return (((fraction >> _HALF) * np.uint64(bits)) >> _HALF).astype(np.int64)
+def _place(fraction: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word of the filter that a probe reads, and its choice of bits there."""
+    place = ((fraction >> _HALF) * np.uint64(words)) >> _HALF
+    return place.view(np.int64), (fraction & np.uint64(4095)).view(np.int64)
 
 
 def first_probes(vocabulary: int) -> int:
     """Probes that keep false pairs over a whole vocabulary below their share."""
-    return max(STEP_PROBES, math.ceil(math.log2(max(vocabulary, 1) / (FALSE_SHARE * PRIOR))))
+    needed = math.log2(max(vocabulary, 1) / (FALSE_SHARE * PRIOR))
+    return max(STEP_PROBES, math.ceil(needed / _PROBE_BITS))
 
 
 def rounded_levels(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -79,16 +90,19 @@ def rounded_levels(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def build_filter(pairs: np.ndarray, counts: np.ndarray, probes: int) -> np.ndarray:
-    """The filter's bytes for distinct pairs; half of its bits are set."""
+    """The filter's 64-bit words for distinct pairs; half of their bits are set."""
     top = rounded_levels(pairs, counts)
-    entered = len(pairs) * probes + int((top - 1).sum()) * STEP_PROBES
-    filled = np.zeros(8 * math.ceil((entered / math.log(2) + 64) / 8), dtype=bool)
+    entered = 4 * (len(pairs) * probes + int((top - 1).sum()) * STEP_PROBES)
+    size = math.ceil(entered / math.log(2) / 64) + 1
+    filled = np.zeros(64 * size, dtype=bool)
     for level in range(int(top.max(initial=0))):
         at, step = _starts(pairs[top > level], level)
         for _ in range(STEP_PROBES if level else probes):
-            filled[_place(at, len(filled))] = True
+            place, choice = _place(at, size)
+            for bit in _CHOICES.T:
+                filled[place * 64 + bit[choice]] = True
             at += step
-    return np.packbits(filled, bitorder="little")
+    return np.packbits(filled, bitorder="little").view(np.uint64)
 
 
 def pair_levels(pairs: np.ndarray, built: np.ndarray, probes: int) -> np.ndarray:
@@ -97,16 +111,25 @@ def pair_levels(pairs: np.ndarray, built: np.ndarray, probes: int) -> np.ndarray
     live = np.arange(len(pairs))
     for level in range(len(LEVEL_COUNTS) - 1):
         at, step = _starts(pairs[live], level)
+        found = np.ones(len(live), dtype=bool)
         for _ in range(STEP_PROBES if level else probes):
-            place = _place(at, 8 * len(built))
-            found = (built[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-            live, at, step = live[found], at[found] + step[found], step[found]
+            place, choice = _place(at, len(built))
+            asked = _MASKS[choice]
+            found &= built[place] & asked == asked
+            at += step
+        live = live[found]
         if not len(live):
             break
         levels[live] = level + 1
     return levels
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Sorted distinct hashes; ``np.unique`` takes a slower way for integers."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]]
+
+
 def pack(hashes: np.ndarray) -> bytes:
     """Sorted hashes as the bytes of their gaps, high bytes apart, so that they compress."""
     gaps = np.diff(hashes, prepend=np.uint64(0))
@@ -130,6 +153,7 @@ def _binary(parts: list[bytes]) -> pa.Array:
 
 
 def _tokens_and_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every token of the texts, and the pair it ends."""
     tokens, pairs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for _, hashes, bounds in hashed_words(texts):
         ended, bounds = with_ends(hashes, bounds)
@@ -217,7 +241,7 @@ def _asked(segments: int):
             "segment": pa.array(range(segments), pa.int32()),
         }
         for name, found in zip(("words", "pairs"), _tokens_and_pairs(_one_array(rows["text"]))):
-            hashes = np.unique(found)
+            hashes = distinct(found)
             cuts = _cuts(hashes, segments)
             columns[name] = _binary([pack(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
         return pa.table(columns)
@@ -233,27 +257,32 @@ def word_counts(asked: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.
     return np.where(words[at] == asked, counts[at], 0)
 
 
+def _answered(asked: pa.ChunkedArray, answer) -> pa.Array:
+    """Answers for the hashes of all rows at once, given back row by row."""
+    hashes = [unpack(part.as_py()) for part in asked]
+    answers = answer(np.concatenate(hashes))
+    ends = np.cumsum([len(part) for part in hashes])
+    return _binary([part.tobytes() for part in np.split(answers, ends[:-1])])
+
+
 def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
     """Counts of the words and levels of the pairs that chunks ask for, in their order."""
+    if not asked.num_rows:
+        return _ANSWERS.empty_table()
     words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    built, probes = np.zeros(8, np.uint8), 1
+    built, probes = np.zeros(1, np.uint64), 1
     if model.num_rows:
         words = unpack(model["words"][0].as_py())
         counts = np.frombuffer(model["counts"][0].as_py(), np.int64)
-        built = np.frombuffer(model["filter"][0].as_py(), np.uint8)
+        built = np.frombuffer(model["filter"][0].as_py(), np.uint64)
         probes = model["probes"][0].as_py()
-    return pa.table(
-        {
-            "chunk": asked["chunk"],
-            "segment": asked["segment"],
-            "counts": _binary(
-                [word_counts(unpack(w.as_py()), words, counts).tobytes() for w in asked["words"]]
-            ),
-            "levels": _binary(
-                [pair_levels(unpack(p.as_py()), built, probes).tobytes() for p in asked["pairs"]]
-            ),
-        }
-    )
+    columns = [
+        asked["chunk"],
+        asked["segment"],
+        _answered(asked["words"], lambda w: word_counts(w, words, counts)),
+        _answered(asked["pairs"], lambda p: pair_levels(p, built, probes)),
+    ]
+    return pa.table(columns, schema=_ANSWERS)
 
 
 def pair_probability(
@@ -272,29 +301,23 @@ def _score(total: int, distinct: int):
     scale = np.log10(total + 0.5 * (distinct + 1))
 
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        size = rows.num_rows
-        n_tokens, n_known = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        base_score, score = np.zeros(size), np.zeros(size)
-        texts = _one_array(rows["text"])
-        words, pairs = map(np.unique, _tokens_and_pairs(texts))
+        tokens, pairs = _tokens_and_pairs(_one_array(rows["text"]))
         # Segments are ranges of sorted hashes, so their answers follow in that order.
         answers = answers.sort_by("segment")
         counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
         levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
-        for row, hashes, bounds in hashed_words(texts):
-            tokens, bounds = with_ends(hashes, bounds)
-            count = counts[np.searchsorted(words, tokens)]
-            alone = np.log10(count + 0.5) - scale
-            before = np.append(0, count[:-1])
-            before[bounds[:-1]] = count[bounds[1:] - 1]
-            together = LEVEL_COUNTS[levels[np.searchsorted(pairs, word_pairs(tokens, bounds))]]
-            likely = np.log10(pair_probability(together, before, count, 10**alone))
-            here = slice(row, row + len(bounds) - 1)
-            firsts = bounds[:-1]
-            n_tokens[here] = np.diff(bounds)
-            n_known[here] = np.add.reduceat(count > 0, firsts, dtype=np.int64)
-            base_score[here] = np.add.reduceat(alone, firsts)
-            score[here] = np.add.reduceat(likely, firsts)
+        count = counts[np.unique(tokens, return_inverse=True)[1]]
+        together = LEVEL_COUNTS[levels[np.unique(pairs, return_inverse=True)[1]]]
+        # Every text closes with an end, and begins after one.
+        ends = np.flatnonzero(tokens == END)
+        firsts = np.append(0, ends[:-1] + 1)
+        before = np.append(0, count[:-1])
+        before[firsts] = count[ends]
+        alone = np.log10(count + 0.5) - scale
+        likely = np.log10(pair_probability(together, before, count, 10**alone))
+        n_tokens = np.diff(ends, prepend=-1)
+        n_known = np.add.reduceat(count > 0, firsts, dtype=np.int64)
+        base_score, score = np.add.reduceat(alone, firsts), np.add.reduceat(likely, firsts)
         return pa.table(
             {
                 "id": rows["id"],
