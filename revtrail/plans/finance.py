@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revtrail.operators import anomalies as anom
 from revtrail.operators import finance_reports as freports
+from revtrail.operators import invoice_periods
 from revtrail.operators import reconciliation as recon
 from revtrail.operators import staging
 from revtrail.plans.common import (
@@ -245,3 +246,8 @@ def explain_reconciliation_mismatches(spark: SparkSession, root: str) -> DataFra
     return freports.explain_mismatches(
         reconciliation_from(spark, root), read_source(spark, root, "invoices")
     )
+
+
+def reconcile_invoice_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a firm's ledger and its invoices even out."""
+    return invoice_periods.reconcile_invoice_periods(_daily(spark, root), _invoices(spark, root))
