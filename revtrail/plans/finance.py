@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtrail.operators import anomalies as anom
+from revtrail.operators import commission_levels, invoice_periods
 from revtrail.operators import finance_reports as freports
-from revtrail.operators import invoice_periods
 from revtrail.operators import reconciliation as recon
 from revtrail.operators import staging
 from revtrail.plans.common import (
@@ -251,3 +251,8 @@ def explain_reconciliation_mismatches(spark: SparkSession, root: str) -> DataFra
 def reconcile_invoice_periods(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which a firm's ledger and its invoices even out."""
     return invoice_periods.reconcile_invoice_periods(_daily(spark, root), _invoices(spark, root))
+
+
+def commission_level_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each firm's commission history as periods of steady level."""
+    return commission_levels.commission_level_periods(_daily(spark, root))
