@@ -2,12 +2,14 @@
 
 Every identifier is a typed node (``click:``, ``affsession:``, ``session:``,
 ``visitor:``, ``user:`` followed by the exact ID text); every row of a source
-links the identifiers it carries.  Connected components are found with the
-alternating large-star / small-star algorithm (Kiveris et al., "Connected
-Components in MapReduce and Beyond", SoCC 2014), written as DataFrame joins and
-aggregates.  It converges in O(log^2 n) rounds whatever the graph's diameter;
-each round's edge list is checkpointed to the shared checkpoint folder so
-lineage stays short and a lost executor only recomputes one round.
+links the identifiers it carries.  Connected components are found by contraction:
+in each round every node merges with the smallest node next to it, then with the one
+that this merges with, and only edges between merged nodes go on to the next round.
+Nodes are compared by hashed numbers, so their order is random whatever the IDs are
+and each round leaves a fraction of the nodes: all rounds together move little more
+than the first.  ID texts are moved only to number the nodes and to name the groups.
+Each round is stored in the shared workspace, so lineage stays short and a lost
+executor only recomputes one round.
 
 A row's identifiers are linked as a star to the row's smallest node rather than
 as all pairs, which gives the same components with one edge per identifier.
@@ -15,6 +17,7 @@ as all pairs, which gives the same components with one edge per identifier.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.columns import acquisition_channel
 from revtrail.functions.skew import splittable_join
-from revtrail.sources.sinks import ensure_checkpoint_dir
+from revtrail.sources.sinks import run_folder
 
 #: Node prefixes by identifier kind.
 PREFIXES = {
@@ -72,77 +75,118 @@ def identity_rows(
 
 
 def edges_and_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Star edges (``u`` > ``v``) and the distinct nodes of a frame of node arrays."""
+    """Star edges (``u`` > ``v``, with repeats) and the distinct nodes of a frame of node arrays."""
     anchored = rows.select(F.array_min("nodes").alias("anchor"), F.explode("nodes").alias("n"))
-    edges = (
-        anchored.filter(F.col("n") != F.col("anchor"))
-        .select(F.col("n").alias("u"), F.col("anchor").alias("v"))
-        .distinct()
+    edges = anchored.filter(F.col("n") != F.col("anchor")).select(
+        F.col("n").alias("u"), F.col("anchor").alias("v")
     )
     nodes = anchored.select(F.col("n").alias("node")).distinct()
     return edges, nodes
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.bit_xor(F.xxhash64("u", "v")), F.lit(0)).alias("h"),
-    ).first()
-    return (row["n"], row["h"])
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written to ``folder`` and read again, so that it is computed once."""
+    path = posixpath.join(folder, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the node's neighbourhood minimum."""
-    adjacent = edges.select("u", "v").unionByName(
-        edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    )
+def _number(salt: int, c: str | Column) -> Column:
+    """64-bit number of a node."""
+    return F.xxhash64(F.lit(salt), c)
+
+
+def _numbers_clash(numbered: DataFrame) -> bool:
+    """Whether two different nodes have one number."""
+    shared = numbered.groupBy("id").count().filter("count > 1").select("id")
+    if shared.isEmpty():
+        return False
+    nodes = numbered.join(shared, "id", "left_semi").distinct()
+    return not nodes.groupBy("id").count().filter("count > 1").isEmpty()
+
+
+def _merged_into(edges: DataFrame) -> DataFrame:
+    """For each node with an edge, the node to merge it with: two steps towards the smallest."""
+    adjacent = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = adjacent.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    following = lowest.select(F.col("u").alias("m"), F.col("m").alias("root"))
+    return splittable_join(lowest, following, ["m"]).select(F.col("u").alias("id"), "root")
+
+
+def _renamed(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """``edges`` between the roots of their ends, without those inside one root."""
+    for _ in range(2):  # one end, then the other
+        edges = splittable_join(edges, roots.withColumnRenamed("id", "u"), ["u"]).select(
+            F.col("v").alias("u"), F.col("root").alias("v")
+        )
+    return _once(edges)
+
+
+def _once(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, without loops."""
     return (
-        splittable_join(adjacent.filter(F.col("v") > F.col("u")), lowest, ["u"])
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges.filter(F.col("u") != F.col("v"))
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    own = lowest.select("u", F.col("m").alias("v"))
-    others = (
-        splittable_join(edges, lowest, ["u"])
-        .filter(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+def group_numbers(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``node`` and ``group``, a number that the nodes of one component share.
+
+    Takes what ``connected_components`` takes.  The numbers are arbitrary.
+    """
+    folder = run_folder(edges.sparkSession, "components")
+    for salt in range(max_rounds):
+        numbered = _stored(
+            nodes.select("node", _number(salt, "node").alias("id")), folder, f"nodes-{salt}"
+        )
+        if not _numbers_clash(numbered):
+            break
+    else:
+        raise RuntimeError(f"nodes share numbers under each of {max_rounds} salts")
+
+    ends = edges.filter(F.col("u") != F.col("v")).select(
+        _number(salt, "u").alias("u"), _number(salt, "v").alias("v")
+    )
+    current = _stored(_once(ends), folder, "edges")
+    merged = []
+    while not current.isEmpty():
+        if len(merged) == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        merged.append(_stored(_merged_into(current), folder, f"roots-{len(merged)}"))
+        current = _stored(_renamed(current, merged[-1]), folder, f"edges-{len(merged)}")
+
+    roots = merged.pop() if merged else current.select(F.col("u").alias("id"), F.col("v").alias("root"))
+    while merged:
+        later = roots.select(F.col("id").alias("root"), F.col("root").alias("last"))
+        roots = splittable_join(merged.pop(), later, ["root"], "left").select(
+            "id", F.coalesce("last", "root").alias("root")
+        )
+    return _stored(
+        numbered.join(roots, "id", "left").select("node", F.coalesce("root", "id").alias("group")),
+        folder,
+        "groups",
+    )
+
+
+def sized_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``connected_components`` with ``component_size``, the number of nodes in each."""
+    groups = group_numbers(edges, nodes)
+    named = groups.groupBy("group").agg(
+        F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size")
     )
-    return own.unionByName(others).distinct()
+    return splittable_join(groups, named, ["group"]).select("node", "component", "component_size")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest node) of every node.
 
-    ``edges`` holds undirected edges as ``u``, ``v``; ``nodes`` the node list,
-    isolated nodes included.  Nodes may be of any type that has an order.  Returns
-    ``node`` and ``component``.
+    ``edges`` holds undirected edges as ``u``, ``v``, in any number of copies; ``nodes``
+    the node list, isolated nodes included.  Nodes may be of any type that has an order.
+    Returns ``node`` and ``component``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    current = (
-        edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-        .checkpoint()
-    )
-    mark = _fingerprint(current)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        new_mark = _fingerprint(current)
-        if new_mark == mark:
-            break
-        mark = new_mark
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    roots = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.join(roots, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
-    )
+    return sized_components(edges, nodes).drop("component_size")
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
@@ -158,8 +202,9 @@ def identity_components(
     touches: DataFrame, web_sessions: DataFrame, identity_links: DataFrame
 ) -> DataFrame:
     """Connected identity groups: ``node``, ``component``, ``component_size``."""
-    edges, nodes = edges_and_nodes(identity_rows(touches, web_sessions, identity_links))
-    return with_component_size(connected_components(edges, nodes))
+    return sized_components(
+        *edges_and_nodes(identity_rows(touches, web_sessions, identity_links))
+    )
 
 
 def latest_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -235,8 +280,9 @@ def graph_attribution(
     rows = identity_rows(touches, web_sessions, identity_links).unionByName(
         row_nodes(conversions, order_nodes)
     )
-    labels = connected_components(*edges_and_nodes(rows)).select(
-        F.col("node").alias("u"), F.struct(F.lit(2).alias("tier"), "component").alias("group")
+    labels = group_numbers(*edges_and_nodes(rows)).select(
+        F.col("node").alias("u"),
+        F.struct(F.lit(2).alias("tier"), F.col("group").cast("string").alias("component")).alias("group"),
     )
 
     open_orders = conversions.join(

@@ -5,6 +5,8 @@ All identifiers are made up for the test.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from revtrail.operators import identity_graph as graph
 from revtrail.plans.common import attribution_models
 from tests.builders import order, table, touch, ts, web_session
@@ -65,6 +67,45 @@ def test_components_match_union_find_on_a_long_chain(spark):
     assert got["affsession:ß-session"] == ("affsession:ß-session", 1)
 
 
+def chain(spark, n):
+    """Edges and nodes of a chain of ``n`` text nodes."""
+    nodes = spark.range(n).select(F.format_string("n%05d", "id").alias("node"))
+    edges = spark.range(n - 1).select(
+        F.format_string("n%05d", "id").alias("u"), F.format_string("n%05d", F.col("id") + 1).alias("v")
+    )
+    return edges, nodes
+
+
+def test_later_rounds_together_have_fewer_edges_than_the_first(spark, monkeypatch):
+    sizes = []
+    stored = graph._stored
+
+    def counted(df, folder, name):
+        table = stored(df, folder, name)
+        if name.startswith("edges"):
+            sizes.append(table.count())
+            assert dict(table.dtypes) == {"u": "bigint", "v": "bigint"}
+        return table
+
+    monkeypatch.setattr(graph, "_stored", counted)
+    labels = graph.connected_components(*chain(spark, 2000))
+    assert labels.select("component").distinct().collect() == [("n00000",)]
+    assert labels.count() == 2000
+    assert sizes[0] == 1999 and sizes[-1] == 0
+    assert sum(sizes[1:]) < sizes[0]
+
+
+def test_nodes_that_share_a_hash_stay_apart(spark, monkeypatch):
+    number = graph._number
+    monkeypatch.setattr(
+        graph, "_number", lambda salt, c: number(salt, c) if salt else F.length(c).cast("long")
+    )
+    edges = spark.createDataFrame([("a1", "a2")], "u string, v string")
+    nodes = spark.createDataFrame([("a1",), ("a2",), ("b1",), ("b2",)], "node string")
+    got = {tuple(r) for r in graph.sized_components(edges, nodes).collect()}
+    assert got == {("a1", "a1", 2), ("a2", "a1", 2), ("b1", "b1", 1), ("b2", "b2", 1)}
+
+
 def credited(spark, checkouts, touches, sessions, links):
     """Method and session of each order."""
     raw = {
