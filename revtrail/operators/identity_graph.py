@@ -272,6 +272,34 @@ def graph_attribution(
     * ``identity_group`` - sessions anywhere in the order's identity component,
       where the order row itself links its click, affiliate session and user.
     """
+    # Several steps need the orders and their direct matches, with few of the columns.
+    folder = run_folder(facts.sparkSession, "graph_attribution")
+    web = {
+        "posthog_session_id": "session_id",
+        "channel": "channel",
+        "utm_source": "utm_source",
+        "utm_medium": "utm_medium",
+        "utm_campaign": "utm_campaign",
+    }
+    facts = _stored(
+        facts.select(
+            "tracknow_order_id",
+            "conversion_at",
+            "firm_id",
+            "commission_gbp",
+            "attribution_method",
+            *web,
+        ),
+        folder,
+        "facts",
+    )
+    conversions = _stored(
+        conversions.select(
+            "tracknow_order_id", "created_at", "click_id", "affiliate_session_id", "tracknow_user_id"
+        ),
+        folder,
+        "orders",
+    )
     order_nodes = [
         node("click", "click_id"),
         node("affsession", "affiliate_session_id"),
@@ -295,9 +323,10 @@ def graph_attribution(
         node("user", "tracknow_user_id").alias("user"),
         F.array_min(F.array_compact(F.array(*order_nodes))).alias("u"),
     )
+    of_session = F.col("u").startswith(PREFIXES["session"])
     own = F.struct(F.lit(1).alias("tier"), F.col("user").alias("component")).alias("group")
     orders = (
-        splittable_join(open_orders, labels, ["u"])
+        splittable_join(open_orders, labels.filter(~of_session), ["u"])
         .select("group", "ts", F.col("v").alias("tracknow_order_id"))
         .unionByName(
             open_orders.filter(F.col("user").isNotNull()).select(
@@ -330,7 +359,7 @@ def graph_attribution(
     )
     grouped = (
         sessions.withColumn("u", node("session", "v"))
-        .join(labels, "u")
+        .join(labels.filter(of_session), "u")
         .select("group", "ts", "session")
         .unionByName(splittable_join(sessions, owners, ["u"]).select(own, "ts", "session"))
     )
@@ -346,13 +375,6 @@ def graph_attribution(
             F.col("tier") == 2, F.lit("identity_group")
         ),
     )
-    web = {
-        "posthog_session_id": "session_id",
-        "channel": "channel",
-        "utm_source": "utm_source",
-        "utm_medium": "utm_medium",
-        "utm_campaign": "utm_campaign",
-    }
     joined = facts.join(credited, "tracknow_order_id", "left")
     return joined.select(
         "tracknow_order_id",
