@@ -55,11 +55,8 @@ class IdentityGroups:
         known = _stored_for(self.members, nodes, "node", batch_id)
         known = self._with_root(known, batch_id).select("node", "root").checkpoint()
         links = edges.unionByName(known.select(F.col("node").alias("u"), F.col("root").alias("v")))
-        # Planned on its own: Spark can't carry what it knows of a streamed batch's rows
-        # through the rounds that follow.
         groups = graph.connected_components(
-            links.checkpoint(),
-            nodes.union(known.select("root")).distinct(),
+            links, nodes.union(known.select("root")).distinct()
         ).checkpoint()
 
         new = groups.join(nodes, "node", "left_semi").join(known, "node", "left_anti")
