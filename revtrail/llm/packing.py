@@ -1,6 +1,6 @@
 """Packing documents into fixed-length training sequences, in order.
 
-The documents of an Arrow batch form one stream of tokens.  Dynamic programming
+Documents are packed a few megabytes of text at a time, which form one stream of tokens.  Dynamic programming
 chooses where to cut it: every sequence holds at most ``length`` tokens, padding
 costs one for each token, and a cut that parts a document costs a little at the
 end of a sentence and more inside one.  The cheapest cut before a place is the
@@ -17,9 +17,11 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,6 +39,8 @@ SENTENCE_CUT = 4
 INNER_CUT = 12
 #: Longest stretch without a place to cut.
 STRIDE = 32
+#: Bytes of text packed at once, unless one document alone has more.
+STREAM_BYTES = 1 << 22
 
 
 class ByteTokenizer:
@@ -109,6 +113,22 @@ def cut_places(ends: np.ndarray, sentences: np.ndarray, length: int) -> tuple:
     return every, penalties
 
 
+def split_batch(batch: pa.RecordBatch, size: int = STREAM_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch whose texts (column 1) have at most ``size`` bytes.
+
+    A longer text is a part of its own.
+    """
+    lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+    first = held = 0
+    for row, length in enumerate(lengths):
+        if row > first and held + length > size:
+            yield batch.slice(first, row - first)
+            first, held = row, 0
+        held += length
+    if first < len(lengths):
+        yield batch.slice(first)
+
+
 def pack_documents(
     documents: DataFrame,
     ranks_file: str | None = None,
@@ -137,9 +157,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(path)
         sequence = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in chain.from_iterable(map(split_batch, batches)):
             parts = [
                 np.array([*tokenizer.encode(t.as_py() or ""), SEPARATOR], dtype="<u4")
                 for t in batch.column(1)

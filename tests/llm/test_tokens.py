@@ -6,11 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from corpus import by_id, documents, odd_texts, varied_texts
-from revtrail.llm.packing import choose_cuts, pack_documents
+from revtrail.llm.packing import choose_cuts, pack_documents, split_batch
 from revtrail.llm.token_counts import token_counts
 
 
@@ -50,6 +51,14 @@ def test_packing_loses_no_token(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_large_batches_are_packed_in_parts():
+    texts = ["ab", None, "c" * 9, "", "é" * 2, "d", "e"]
+    batch = pa.RecordBatch.from_pydict({"id": range(7), "text": texts})
+    parts = [part.column(1).to_pylist() for part in split_batch(batch, 5)]
+    assert parts == [["ab", None], ["c" * 9], ["", "éé", "d"], ["e"]]
+    assert list(split_batch(batch.slice(0, 0))) == []
+
+
 def test_cuts_are_the_cheapest():
     random = np.random.default_rng(1)
     for _ in range(30):
